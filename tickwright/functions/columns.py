@@ -25,8 +25,10 @@ def units(col: Column, scale: int = UNIT_SCALE) -> Column:
 
 def from_units(col: Column, scale: int = UNIT_SCALE, precision: int = 20) -> Column:
     """Inverse of ``units``: integer units back to ``decimal(precision, scale)``."""
-    step = F.lit(Decimal(1).scaleb(-scale))
-    return (col.cast(f"decimal({38 - scale},0)") * step).cast(f"decimal({precision},{scale})")
+    # A product of decimal(p1,0) and decimal(s,s) has precision p1 + s + 1; keeping
+    # it within 38 digits keeps all ``scale`` places instead of letting Spark trim them.
+    step = F.lit(Decimal(1).scaleb(-scale)).cast(f"decimal({scale},{scale})")
+    return (col.cast(f"decimal({37 - scale},0)") * step).cast(f"decimal({precision},{scale})")
 
 
 def _floor_quotient(num: Column, den: Column) -> tuple[Column, Column]:

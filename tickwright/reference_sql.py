@@ -1,0 +1,381 @@
+"""Reference SQL for DuckDB stating what catalogue queries return.
+
+Each constant is a self-contained DuckDB query over the store's tables
+registered as views under their own names (``ticks``, ``candles_1m`` ...).
+The test suite runs them beside the Spark queries and compares the rows.
+They favour obviousness over speed: ranking windows instead of partial
+aggregation, integer arithmetic for exact half-up rounding (DuckDB's decimal
+division returns doubles), and a brute-force cross join of cycles for the
+repeated aggregation cycle.
+
+Half-up rounding of a non-negative ratio ``a / b`` to an integer is written
+``(2 * a + b) // (2 * b)``; prices are non-negative in the store.
+"""
+
+from __future__ import annotations
+
+# Mean price in integer units of 1e-8, rounded half-up, back to decimal(20,8).
+_MEAN = ("(((2 * (sum({c}) * 100000000)::HUGEINT + count({c})) // (2 * count({c})))::DECIMAL(38,0)"
+         " * 0.00000001)::DECIMAL(20,8)")
+
+# Window start in microseconds since the epoch for a width in microseconds.
+_BUCKET = "make_timestamp(epoch_us({t}) - (epoch_us({t}) % {w}))"
+
+# Current stored candle per (symbol, window_start) of a candle log.
+_CURRENT = """(SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol, window_start
+        ORDER BY created_at DESC NULLS LAST, id DESC) AS rn FROM {log}) WHERE rn = 1)"""
+
+
+def _candles(width_us: int, source: str = "ticks", extra_key: str = "") -> str:
+    key = f"{extra_key}, " if extra_key else ""
+    return f"""
+SELECT {key}symbol, ws AS window_start, ws + to_microseconds({width_us}) AS window_end,
+       arg_min(price, (epoch_us(event_time), id)) AS open_price,
+       arg_max(price, (epoch_us(event_time), id)) AS close_price,
+       max(price) AS high_price, min(price) AS low_price,
+       {_MEAN.format(c="price")} AS avg_price,
+       sum(volume)::DECIMAL(30,8) AS total_volume,
+       count(*) AS trade_count
+FROM (SELECT *, {_BUCKET.format(t="event_time", w=width_us)} AS ws FROM {source})
+GROUP BY ALL"""
+
+
+MINUTE_US = 60_000_000
+
+CANDLES_1MIN = _candles(MINUTE_US)
+CANDLES_5MIN = _candles(5 * MINUTE_US)
+CANDLES_15MIN = _candles(15 * MINUTE_US)
+
+MULTI_WIDTH_CANDLES = " UNION ALL ".join(
+    f"SELECT {w}::INTEGER AS width_minutes, * FROM ({_candles(w * MINUTE_US)})"
+    for w in (1, 5, 15, 60, 240, 1440))
+
+LATEST_PRICES = """
+SELECT symbol, id, price, "timestamp", event_time, volume FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY event_time DESC, id DESC) AS rn FROM ticks)
+WHERE rn = 1"""
+
+PRICE_AS_OF = """
+SELECT symbol, price AS hour_ago_price FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY event_time DESC, id DESC) AS rn
+    FROM ticks WHERE event_time <= TIMESTAMPTZ '2024-03-10 23:00:00+00')
+WHERE rn = 1"""
+
+
+def _change(cutoff: str, name: str) -> str:
+    return f"""
+WITH cur AS ({LATEST_PRICES}),
+old AS (SELECT symbol, price AS {name} FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY event_time DESC, id DESC) AS rn
+    FROM ticks WHERE event_time <= TIMESTAMPTZ '{cutoff}') WHERE rn = 1),
+u AS (SELECT cur.symbol, cur.price AS current_price, old.{name},
+             ((cur.price - old.{name}) * 100000000)::HUGEINT * 10000 AS num,
+             (old.{name} * 100000000)::HUGEINT AS den
+      FROM cur JOIN old USING (symbol))
+SELECT symbol, current_price, {name},
+       CASE WHEN den = 0 THEN NULL
+            ELSE (sign(num) * ((2 * abs(num) + den) // (2 * den)))::DOUBLE / 100 END AS change_percent
+FROM u ORDER BY change_percent DESC NULLS LAST, symbol"""
+
+
+PRICE_CHANGE_HOUR = _change("2024-03-10 23:00:00+00", "hour_ago_price")
+PRICE_CHANGE_24H = _change("2024-03-10 00:00:00+00", "day_ago_price")
+
+PRICE_STATS_LAST_HOUR = f"""
+SELECT symbol, count(*) AS trade_count, min(price) AS min_price, max(price) AS max_price,
+       {_MEAN.format(c="price")} AS avg_price
+FROM ticks WHERE event_time >= TIMESTAMPTZ '2024-03-10 23:00:00+00' GROUP BY symbol"""
+
+CURRENT_PRICE = """
+WITH p AS (SELECT arg_max(price, (epoch_us(event_time), id)) AS price FROM ticks WHERE symbol = 'ZARUSDT')
+SELECT 'ZARUSDT' AS symbol, price,
+       CASE WHEN price IS NULL THEN NULL ELSE '$' || format('{:,.2f}', round(price, 2)) END AS price_text
+FROM p"""
+
+DAILY_SUMMARY = """
+WITH d AS (
+  SELECT symbol, (event_time AT TIME ZONE 'UTC')::DATE AS day,
+         arg_min(price, (epoch_us(event_time), id)) AS open_price,
+         arg_max(price, (epoch_us(event_time), id)) AS close_price,
+         max(price) AS high_price, min(price) AS low_price, count(*) AS trade_count,
+         arg_max(volume, (epoch_us(event_time), id)) AS last_volume_raw,
+         arg_max(id, (epoch_us(event_time), id)) AS last_id
+  FROM ticks GROUP BY ALL),
+u AS (SELECT *, ((close_price - open_price) * 100000000)::HUGEINT * 10000 AS num,
+             (open_price * 100000000)::HUGEINT AS den FROM d)
+SELECT symbol, day, open_price, close_price, high_price, low_price, trade_count,
+       CASE WHEN den = 0 THEN NULL
+            ELSE (sign(num) * ((2 * abs(num) + den) // (2 * den)))::DOUBLE / 100 END AS change_percent,
+       (SELECT volume FROM ticks t WHERE t.id = u.last_id) AS last_volume
+FROM u"""
+
+DEDUP_TICKS = """
+SELECT id, symbol, price, "timestamp", event_time, volume, created_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol, "timestamp" ORDER BY id) AS rn FROM ticks)
+WHERE rn = 1"""
+
+SCAN_TICKS = """
+SELECT id, symbol, price, "timestamp", event_time, volume FROM ticks
+WHERE event_time >= TIMESTAMPTZ '2024-03-10 23:00:00+00' AND event_time < TIMESTAMPTZ '2024-03-11 00:00:00+00'"""
+
+TRAILING_RANGE_TICKS = """
+SELECT id, symbol, price, event_time FROM ticks WHERE event_time >= TIMESTAMPTZ '2024-03-10 00:00:00+00'"""
+
+DASHBOARD_FILTER = """
+SELECT id, symbol, price, event_time FROM ticks
+WHERE symbol IN ('ZARUSDT', 'MIRBTC')
+  AND event_time >= TIMESTAMPTZ '2024-03-10 18:00:00+00' AND event_time < TIMESTAMPTZ '2024-03-11 00:00:00+00'"""
+
+LAST_TICKS = """
+SELECT id, symbol, price, "timestamp", event_time, volume, created_at FROM ticks
+WHERE symbol = 'ZARUSDT' ORDER BY event_time DESC, id DESC LIMIT 100"""
+
+NEWEST_TICKS = """
+SELECT id, symbol, price, event_time FROM ticks ORDER BY event_time DESC, id DESC LIMIT 5"""
+
+CURRENT_CANDLES = f"SELECT * FROM {_CURRENT.format(log='candles_1m')}"
+
+NEWEST_CANDLES = f"""
+SELECT symbol, window_start, open_price, close_price FROM {_CURRENT.format(log='candles_1m')}
+ORDER BY window_start DESC, symbol LIMIT 5"""
+
+RECENT_CANDLES = f"""
+SELECT * FROM {_CURRENT.format(log='candles_1m')}
+WHERE symbol = 'ZARUSDT' AND window_start >= TIMESTAMPTZ '2024-03-10 23:00:00+00'
+ORDER BY window_start DESC"""
+
+PRICE_SERIES = f"""
+SELECT symbol, window_start AS bucket_start, {_MEAN.format(c="avg_price")} AS avg_price
+FROM {_CURRENT.format(log='candles_1m')}
+WHERE window_start >= TIMESTAMPTZ '2024-03-10 23:00:00+00' GROUP BY ALL"""
+
+VOLUME_SERIES = f"""
+SELECT symbol, window_start AS bucket_start, sum(total_volume)::DECIMAL(30,8) AS total_volume
+FROM {_CURRENT.format(log='candles_1m')}
+WHERE window_start >= TIMESTAMPTZ '2024-03-10 23:00:00+00' GROUP BY ALL"""
+
+CANDLESTICK_SERIES = f"""
+SELECT window_start AS bucket_start, {_MEAN.format(c="open_price")} AS open_price,
+       max(high_price) AS high_price, min(low_price) AS low_price,
+       {_MEAN.format(c="close_price")} AS close_price
+FROM {_CURRENT.format(log='candles_5m')}
+WHERE symbol = 'ZARUSDT' AND window_start >= TIMESTAMPTZ '2024-03-10 18:00:00+00' GROUP BY ALL"""
+
+ACTIVITY_HEATMAP = f"""
+SELECT symbol, make_timestamp(epoch_us(window_start) - epoch_us(window_start) % 3600000000) AS hour_start,
+       sum(trade_count) AS trade_count
+FROM {_CURRENT.format(log='candles_1m')}
+WHERE window_start >= TIMESTAMPTZ '2024-03-10 00:00:00+00' GROUP BY ALL"""
+
+ACTIVITY_HEATMAP_WIDE = "SELECT symbol, " + ", ".join(
+    f"sum(trade_count) FILTER (WHERE hour(window_start AT TIME ZONE 'UTC') = {h}) AS h{h:02d}" for h in range(24)
+) + f"""
+FROM {_CURRENT.format(log='candles_1m')}
+WHERE window_start >= TIMESTAMPTZ '2024-03-10 00:00:00+00' AND window_start < TIMESTAMPTZ '2024-03-11 00:00:00+00'
+GROUP BY symbol"""
+
+SYMBOL_ACTIVITY_RANK = """
+SELECT row_number() OVER (ORDER BY ticks DESC, symbol)::INTEGER AS rank, symbol, ticks FROM (
+    SELECT symbol, count(*) AS ticks FROM ticks
+    WHERE event_time >= TIMESTAMPTZ '2024-03-10 00:00:00+00' AND event_time < TIMESTAMPTZ '2024-03-11 00:00:00+00'
+    GROUP BY symbol)
+QUALIFY rank <= 10"""
+
+STALE_SYMBOLS = """
+SELECT symbol, max(event_time) AS last_event_time,
+       (epoch_us(TIMESTAMPTZ '2024-03-11 00:00:00+00') - epoch_us(max(event_time))) // 1000000 AS age_seconds
+FROM (SELECT symbol, event_time FROM ticks UNION ALL SELECT symbol, event_time FROM price_snapshot)
+GROUP BY symbol HAVING max(event_time) < TIMESTAMPTZ '2024-03-10 23:45:00+00'"""
+
+LATE_TICKS = """
+SELECT id, symbol, event_time, created_at, (epoch_us(created_at) - epoch_us(event_time)) // 1000000 AS delay_seconds
+FROM ticks WHERE created_at IS NOT NULL AND epoch_us(created_at) - epoch_us(event_time) > 600000000"""
+
+INGEST_RATE = """
+SELECT make_timestamp(epoch_us(created_at) - epoch_us(created_at) % 60000000) AS window_start,
+       count(*) AS ticks, count(*) / 60.0 AS per_second
+FROM ticks WHERE created_at IS NOT NULL GROUP BY 1"""
+
+INGEST_LAG = """
+SELECT symbol, count(*) AS ticks, avg(epoch_us(created_at) // 1000 - "timestamp")::DOUBLE AS avg_lag_ms,
+       max(epoch_us(created_at) // 1000 - "timestamp") AS max_lag_ms
+FROM ticks WHERE created_at IS NOT NULL GROUP BY symbol"""
+
+TABLE_COUNTS = """
+SELECT 'ticks' AS table_name, count(*) AS row_count, 'ticks: ' || count(*) AS label FROM ticks
+UNION ALL SELECT 'candles_1m', count(*), 'candles_1m: ' || count(*) FROM candles_1m
+UNION ALL SELECT 'candles_5m', count(*), 'candles_5m: ' || count(*) FROM candles_5m"""
+
+TOPIC_COUNTS = """
+SELECT sum(e)::BIGINT AS end_offsets, sum(n)::BIGINT AS records_held, count(*) AS partitions
+FROM (SELECT "partition", max("offset") + 1 AS e, count(*) AS n FROM topic_records GROUP BY 1)"""
+
+PEEK_MESSAGES = """
+SELECT "partition", "offset", record_ts, value FROM topic_records ORDER BY "partition", "offset" LIMIT 5"""
+
+PRICE_ALERTS = f"""
+WITH latest AS ({LATEST_PRICES})
+SELECT r.rule_id, upper(trim(r.symbol)) AS symbol, r.threshold, l.price, l.event_time
+FROM alert_rules r JOIN latest l ON l.symbol = upper(trim(r.symbol))
+WHERE r.threshold IS NOT NULL AND l.price > r.threshold"""
+
+ALERT_FIRST_CROSSINGS = """
+SELECT r.rule_id, upper(trim(r.symbol)) AS symbol, r.threshold,
+       arg_min(t.id, (epoch_us(t.event_time), t.id)) AS tick_id,
+       arg_min(t.event_time, (epoch_us(t.event_time), t.id)) AS event_time,
+       arg_min(t.price, (epoch_us(t.event_time), t.id)) AS price,
+       count(*) AS breach_ticks
+FROM alert_rules r JOIN ticks t ON t.symbol = upper(trim(r.symbol)) AND t.price > r.threshold
+WHERE r.threshold IS NOT NULL
+GROUP BY r.rule_id, r.symbol, r.threshold"""
+
+TICK_QUALITY_REPORT = """
+SELECT symbol, count(*) AS ticks,
+       count(*) FILTER (WHERE price = 0) AS zero_prices,
+       count(*) FILTER (WHERE volume IS NULL) AS null_volumes,
+       count(*) FILTER (WHERE created_at IS NULL) AS null_created_at,
+       count(*) - count(DISTINCT (price, "timestamp", event_time, volume)) AS repeated_ticks,
+       count(*) FILTER (WHERE epoch_us(event_time) <> "timestamp" * 1000) AS clock_mismatch,
+       count(*) FILTER (WHERE epoch_us(created_at) - epoch_us(event_time) > 600000000) AS late_ticks
+FROM ticks GROUP BY symbol"""
+
+ROLLUP_CANDLES = f"""
+WITH c AS {_CURRENT.format(log='candles_1m')},
+agg AS (
+  SELECT symbol, make_timestamp(epoch_us(window_start) - epoch_us(window_start) % 3600000000) AS ws,
+         arg_min(open_price, window_start) AS open_price, arg_max(close_price, window_start) AS close_price,
+         max(high_price) AS high_price, min(low_price) AS low_price,
+         sum((avg_price * 100000000)::HUGEINT * trade_count) FILTER (WHERE trade_count > 0) AS wsum,
+         sum(trade_count) FILTER (WHERE trade_count > 0) AS wn,
+         sum(total_volume)::DECIMAL(30,8) AS total_volume, sum(trade_count) AS trade_count
+  FROM c GROUP BY 1, 2)
+SELECT symbol, ws AS window_start, ws + INTERVAL 60 MINUTE AS window_end, open_price, close_price,
+       high_price, low_price,
+       (((2 * wsum + wn) // (2 * wn))::DECIMAL(38,0) * 0.00000001)::DECIMAL(20,8) AS avg_price,
+       total_volume, trade_count
+FROM agg"""
+
+_REBUILT_1MIN = _candles(MINUTE_US)
+
+CANDLE_CONSISTENCY_CHECK = f"""
+WITH s AS {_CURRENT.format(log='candles_1m')}, r AS ({_REBUILT_1MIN})
+SELECT coalesce(s.symbol, r.symbol) AS symbol, coalesce(s.window_start, r.window_start) AS window_start,
+       CASE WHEN s.symbol IS NULL THEN 'missing' WHEN r.symbol IS NULL THEN 'extra' ELSE 'different' END AS status,
+       s.trade_count AS stored_count, r.trade_count AS rebuilt_count
+FROM s FULL OUTER JOIN r ON s.symbol = r.symbol AND s.window_start = r.window_start
+WHERE s.symbol IS NULL OR r.symbol IS NULL
+   OR s.open_price IS DISTINCT FROM r.open_price OR s.close_price IS DISTINCT FROM r.close_price
+   OR s.high_price IS DISTINCT FROM r.high_price OR s.low_price IS DISTINCT FROM r.low_price
+   OR s.avg_price IS DISTINCT FROM r.avg_price OR s.total_volume IS DISTINCT FROM r.total_volume
+   OR s.trade_count IS DISTINCT FROM r.trade_count"""
+
+_STORED_AS_CANDLES = f"""(SELECT symbol, window_start, window_end, open_price, close_price, high_price, low_price,
+    avg_price, total_volume::DECIMAL(30,8) AS total_volume, trade_count FROM {_CURRENT.format(log='candles_1m')})"""
+
+UPSERT_CANDLES = f"""
+WITH fresh AS ({_candles(MINUTE_US, "(SELECT * FROM ticks WHERE event_time >= TIMESTAMPTZ '2024-03-10 23:50:00+00' AND event_time < TIMESTAMPTZ '2024-03-11 00:00:00+00')")})
+SELECT * FROM fresh
+UNION ALL
+SELECT * FROM {_STORED_AS_CANDLES} s
+WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.symbol = s.symbol AND f.window_start = s.window_start)"""
+
+BACKFILL_CANDLES = f"""
+SELECT * FROM ({_candles(MINUTE_US, "(SELECT * FROM ticks WHERE event_time >= TIMESTAMPTZ '2024-03-10 00:00:00+00' AND event_time < TIMESTAMPTZ '2024-03-11 00:00:00+00')")})
+UNION ALL
+SELECT * FROM {_STORED_AS_CANDLES} s
+WHERE s.window_start < TIMESTAMPTZ '2024-03-10 00:00:00+00' OR s.window_start >= TIMESTAMPTZ '2024-03-11 00:00:00+00'"""
+
+CHUNKED_BACKFILL = f"""
+WITH tick_days AS (SELECT DISTINCT (event_time AT TIME ZONE 'UTC')::DATE AS day FROM ticks)
+SELECT * FROM ({_REBUILT_1MIN})
+UNION ALL
+SELECT * FROM {_STORED_AS_CANDLES} s
+WHERE (s.window_start AT TIME ZONE 'UTC')::DATE NOT IN (SELECT day FROM tick_days)"""
+
+REFRESH_LATEST_SNAPSHOT = """
+SELECT id, symbol, price, "timestamp", event_time, volume FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY event_time DESC, id DESC) AS rn FROM (
+        SELECT id, symbol, price, "timestamp", event_time, volume FROM ticks
+        UNION ALL SELECT id, symbol, price, "timestamp", event_time, volume FROM price_snapshot))
+WHERE rn = 1"""
+
+PRICE_HISTOGRAM = """
+WITH t AS (SELECT price FROM ticks WHERE symbol = 'ZARUSDT' AND event_time >= TIMESTAMPTZ '2024-03-10 23:00:00+00'),
+b AS (SELECT min(price) AS lo, max(price) AS hi FROM t),
+x AS (SELECT CASE WHEN hi = lo THEN 1
+                  ELSE least(((price - lo) * 100000000)::HUGEINT * 20 // ((hi - lo) * 100000000)::HUGEINT + 1, 20)
+             END::INTEGER AS bin, lo, hi FROM t, b)
+SELECT bin, (lo + (hi - lo) * (bin - 1) / 20)::DOUBLE AS lower, (lo + (hi - lo) * bin / 20)::DOUBLE AS upper,
+       count(*) AS count
+FROM x GROUP BY bin, lo, hi"""
+
+# Brute force: every cycle minute against every tick it can see, then the
+# last cycle's row per key.
+REPEATED_CANDLE_CYCLES = f"""
+WITH cycles AS (SELECT c FROM range(TIMESTAMPTZ '2024-03-10 23:00:00+00', TIMESTAMPTZ '2024-03-11 00:01:00+00',
+                                   INTERVAL 1 MINUTE) r(c)),
+ranges AS (SELECT c, make_timestamp(epoch_us(c) - 600000000 - (epoch_us(c) - 600000000) % 300000000) AS lo FROM cycles),
+seen AS (SELECT r.c, t.* FROM ranges r JOIN ticks t
+         ON t.event_time >= r.lo AND t.event_time < r.c AND coalesce(t.created_at, t.event_time) <= r.c),
+widths AS (SELECT * FROM (VALUES (1), (5)) w(width_minutes)),
+cand AS (
+  SELECT width_minutes, c, symbol,
+         make_timestamp(epoch_us(event_time) - epoch_us(event_time) % (width_minutes * 60000000)) AS window_start,
+         arg_min(price, (epoch_us(event_time), id)) AS open_price,
+         arg_max(price, (epoch_us(event_time), id)) AS close_price,
+         max(price) AS high_price, min(price) AS low_price,
+         {_MEAN.format(c="price")} AS avg_price,
+         sum(volume)::DECIMAL(30,8) AS total_volume, count(*) AS trade_count
+  FROM seen, widths GROUP BY ALL)
+SELECT width_minutes::INTEGER AS width_minutes, symbol, window_start,
+       window_start + to_microseconds(width_minutes * 60000000) AS window_end,
+       open_price, close_price, high_price, low_price, avg_price, total_volume, trade_count
+FROM cand QUALIFY row_number() OVER (PARTITION BY width_minutes, symbol, window_start ORDER BY c DESC) = 1"""
+
+BY_QUERY = {
+    "candles_1min": CANDLES_1MIN,
+    "candles_5min": CANDLES_5MIN,
+    "candles_any_width": CANDLES_15MIN,
+    "multi_width_candles": MULTI_WIDTH_CANDLES,
+    "latest_prices": LATEST_PRICES,
+    "price_as_of": PRICE_AS_OF,
+    "price_change_hour": PRICE_CHANGE_HOUR,
+    "price_change_24h": PRICE_CHANGE_24H,
+    "price_stats_last_hour": PRICE_STATS_LAST_HOUR,
+    "current_price": CURRENT_PRICE,
+    "daily_summary": DAILY_SUMMARY,
+    "dedup_ticks": DEDUP_TICKS,
+    "scan_ticks": SCAN_TICKS,
+    "trailing_range_ticks": TRAILING_RANGE_TICKS,
+    "dashboard_filter": DASHBOARD_FILTER,
+    "last_ticks": LAST_TICKS,
+    "newest_ticks": NEWEST_TICKS,
+    "current_candles": CURRENT_CANDLES,
+    "newest_candles": NEWEST_CANDLES,
+    "recent_candles": RECENT_CANDLES,
+    "price_series": PRICE_SERIES,
+    "volume_series": VOLUME_SERIES,
+    "candlestick_series": CANDLESTICK_SERIES,
+    "activity_heatmap": ACTIVITY_HEATMAP,
+    "activity_heatmap_wide": ACTIVITY_HEATMAP_WIDE,
+    "symbol_activity_rank": SYMBOL_ACTIVITY_RANK,
+    "stale_symbols": STALE_SYMBOLS,
+    "late_ticks": LATE_TICKS,
+    "ingest_rate": INGEST_RATE,
+    "ingest_lag": INGEST_LAG,
+    "table_counts": TABLE_COUNTS,
+    "topic_counts": TOPIC_COUNTS,
+    "peek_messages": PEEK_MESSAGES,
+    "price_alerts": PRICE_ALERTS,
+    "alert_first_crossings": ALERT_FIRST_CROSSINGS,
+    "tick_quality_report": TICK_QUALITY_REPORT,
+    "rollup_candles": ROLLUP_CANDLES,
+    "candle_consistency_check": CANDLE_CONSISTENCY_CHECK,
+    "upsert_candles": UPSERT_CANDLES,
+    "backfill_candles": BACKFILL_CANDLES,
+    "chunked_backfill": CHUNKED_BACKFILL,
+    "refresh_latest_snapshot": REFRESH_LATEST_SNAPSHOT,
+    "price_histogram": PRICE_HISTOGRAM,
+    "repeated_candle_cycles": REPEATED_CANDLE_CYCLES,
+}
