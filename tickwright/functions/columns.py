@@ -133,3 +133,17 @@ def price_8(value: Column) -> Column:
     exact = value.try_cast("decimal(38,20)")
     rounded = F.round(exact, 8)
     return F.when(F.abs(rounded) < F.lit(PRICE_LIMIT), rounded).cast("decimal(20,8)")
+
+
+def compute_once(df, **exprs: Column):
+    """Add columns computed exactly once per row.
+
+    Catalyst's CollapseProject inlines a projected expression into every later
+    use that only extracts from it (a field or map item), which for a JSON
+    parse means parsing the same text once per extracted key and can push the
+    generated code past the JVM's 64 KB method limit.  Producing the values
+    through a one-element ``inline`` puts a Generate node between the parse
+    and its uses, which projections are never collapsed through.
+    """
+    fields = F.struct(*[e.alias(name) for name, e in exprs.items()])
+    return df.select("*", F.inline(F.array(fields)))

@@ -28,7 +28,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.functions.columns import iso_text_from_millis, price_8
+from tickwright.functions.columns import compute_once, iso_text_from_millis, price_8
 
 NUMBER_KEYS = ("c", "v", "h", "l", "o")
 INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
@@ -44,11 +44,12 @@ def parse_frames(frames: DataFrame) -> DataFrame:
     Adds ``root`` (the parsed object, null if the text is not a JSON object),
     ``wrapped`` (key ``data`` present) and ``p`` (the payload variant).
     """
-    root = F.try_parse_json(F.col("payload"))
-    parsed = frames.withColumn("root", F.when(_is_object(root), root))
+    parsed = compute_once(frames, json=F.try_parse_json(F.col("payload")))
+    root = F.when(_is_object(F.col("json")), F.col("json"))
+    parsed = compute_once(parsed, root=root).drop("json")
     data = F.variant_get(F.col("root"), "$.data", "variant")
-    return (parsed.withColumn("wrapped", data.isNotNull())
-            .withColumn("p", F.when(F.col("wrapped"), data).otherwise(F.col("root"))))
+    parsed = compute_once(parsed, wrapped=data.isNotNull(), data=data)
+    return compute_once(parsed, p=F.when(F.col("wrapped"), F.col("data")).otherwise(F.col("root"))).drop("data")
 
 
 def unwrap_frames(frames: DataFrame) -> DataFrame:
@@ -75,9 +76,18 @@ def select_symbols(frames: DataFrame, symbols: str | list[str]) -> DataFrame:
 
 
 def _frame_columns(parsed: DataFrame) -> DataFrame:
+    keys = (*NUMBER_KEYS, "E", "n", "s")
+    parsed = compute_once(
+        parsed,
+        **{f"raw_{k}": F.variant_get(F.col("p"), f"$.{k}", "variant") for k in keys},
+        **{f"num_{k}": F.try_variant_get(F.col("p"), f"$.{k}", "double") for k in NUMBER_KEYS},
+        e_long=F.try_variant_get(F.col("p"), "$.E", "bigint"),
+        n_long=F.try_variant_get(F.col("p"), "$.n", "bigint"),
+        sym=F.try_variant_get(F.col("p"), "$.s", "string"),
+        p_is_object=_is_object(F.col("p")))
     p = F.col("p")
-    raw = {k: F.variant_get(p, f"$.{k}", "variant") for k in (*NUMBER_KEYS, "E", "n", "s")}
-    as_double = {k: F.try_variant_get(p, f"$.{k}", "double") for k in NUMBER_KEYS}
+    raw = {k: F.col(f"raw_{k}") for k in keys}
+    as_double = {k: F.col(f"num_{k}") for k in NUMBER_KEYS}
     present_null = reduce(lambda a, b: a | b, [F.is_variant_null(raw[k]) for k in NUMBER_KEYS])
     bad_number = reduce(lambda a, b: a | b, [
         raw[k].isNotNull() & ~F.is_variant_null(raw[k])
@@ -86,19 +96,18 @@ def _frame_columns(parsed: DataFrame) -> DataFrame:
     e_type = F.schema_of_variant(raw["E"])
     e_is_int = e_type.isin(*INTEGER_TYPES) | e_type.rlike(r"^DECIMAL\(\d+,0\)$")
     bad_time = raw["E"].isNotNull() & ~F.is_variant_null(raw["E"]) & ~e_is_int
-    symbol = F.try_variant_get(p, "$.s", "string")
+    symbol = F.col("sym")
     skipped = raw["s"].isNull() | F.is_variant_null(raw["s"]) | (symbol == F.lit(""))
-    data_bad = F.col("wrapped") & (F.is_variant_null(p) | ~_is_object(p))
+    data_bad = F.col("wrapped") & (F.is_variant_null(p) | ~F.col("p_is_object"))
     reason = (F.when(F.col("root").isNull(), F.lit("invalid_json"))
               .when(data_bad, F.lit("null_payload"))
               .when(skipped, F.lit("skipped"))
               .when(present_null, F.lit("null_number"))
               .when(bad_number, F.lit("bad_number"))
               .when(bad_time, F.lit("bad_time")))
-    e = F.try_variant_get(p, "$.E", "bigint")
+    e = F.col("e_long")
     ts = F.when(e.isNull() | (e == 0), F.unix_millis("received_at")).otherwise(e)
-    trades = F.when(raw["n"].isNull(), F.lit(0).cast("bigint")).otherwise(
-        F.try_variant_get(p, "$.n", "bigint"))
+    trades = F.when(raw["n"].isNull(), F.lit(0).cast("bigint")).otherwise(F.col("n_long"))
     num = {k: F.coalesce(as_double[k], F.lit(0.0)) for k in NUMBER_KEYS}
     return parsed.select(
         "frame_id", "received_at", reason.alias("reason"),

@@ -25,7 +25,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.functions.columns import price_8
+from tickwright.functions.columns import compute_once, price_8
 
 REQUIRED = ("symbol", "price", "timestamp", "event_time", "volume")
 NOT_NULL = ("symbol", "price", "timestamp", "event_time")
@@ -47,9 +47,11 @@ def classify_messages(records: DataFrame) -> DataFrame:
     """Every record with its decoded columns and ``reason`` (null when accepted)."""
     text = F.when(F.is_valid_utf8(F.col("value")), F.col("value").cast("string"))
     m = F.from_json(text, "map<string,string>", {"allowNonNumericNumbers": "true"})
-    df = records.select("partition", "offset", m.alias("m"))
-    field = {k: F.col("m").getItem(k) for k in REQUIRED}
-    missing = reduce(lambda a, b: a | b, [~F.map_contains_key("m", k) for k in REQUIRED])
+    df = compute_once(records.select("partition", "offset", "value"), m=m).drop("value")
+    df = compute_once(df, **{f"f_{k}": F.col("m").getItem(k) for k in REQUIRED},
+                      **{f"has_{k}": F.map_contains_key("m", k) for k in REQUIRED})
+    field = {k: F.col(f"f_{k}") for k in REQUIRED}
+    missing = reduce(lambda a, b: a | b, [~F.col(f"has_{k}") for k in REQUIRED])
     null = reduce(lambda a, b: a | b, [field[k].isNull() for k in NOT_NULL])
     ts = field["timestamp"].try_cast("bigint")
     ts_ok = ts.isNotNull() & field["timestamp"].rlike(r"^\s*-?\d+\s*$")

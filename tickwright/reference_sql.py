@@ -333,6 +333,10 @@ SELECT width_minutes::INTEGER AS width_minutes, symbol, window_start,
        open_price, close_price, high_price, low_price, avg_price, total_volume, trade_count
 FROM cand QUALIFY row_number() OVER (PARTITION BY width_minutes, symbol, window_start ORDER BY c DESC) = 1"""
 
+# With every tick on time, the streamed tables equal the batch candles.
+STREAM_CANDLES = " UNION ALL ".join(
+    f"SELECT {w}::INTEGER AS width_minutes, * FROM ({_candles(w * MINUTE_US)})" for w in (1, 5))
+
 BY_QUERY = {
     "candles_1min": CANDLES_1MIN,
     "candles_5min": CANDLES_5MIN,
