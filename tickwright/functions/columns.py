@@ -31,34 +31,27 @@ def from_units(col: Column, scale: int = UNIT_SCALE, precision: int = 20) -> Col
     return (col.cast(f"decimal({37 - scale},0)") * step).cast(f"decimal({precision},{scale})")
 
 
-def _floor_quotient(num: Column, den: Column) -> tuple[Column, Column]:
-    """Exact ``floor(num / den)`` and remainder for integer decimals, den > 0.
+def floor_ratio(num: Column, den: Column) -> Column:
+    """Exact ``floor(num / den)`` of integer decimals with ``den > 0``.
 
-    The decimal quotient is only rounded at its last kept digit, so its floor
-    is at most one off; the remainder test corrects that.
+    ``pmod`` on decimals is exact, and ``num - pmod(num, den)`` divides evenly,
+    so the final division has nothing to round.
     """
-    q0 = F.floor(num / den).cast("decimal(38,0)")
-    r0 = (num - q0 * den).cast("decimal(38,0)")
-    q = (F.when(r0 < 0, q0 - 1).when(r0 >= den, q0 + 1).otherwise(q0)).cast("decimal(38,0)")
-    r = (num - q * den).cast("decimal(38,0)")
-    return q, r
-
-
-def floor_ratio(num: Column, den: Column) -> Column:
-    """Exact ``floor(num / den)`` of integer decimals with ``den > 0``."""
-    return _floor_quotient(num.cast("decimal(38,0)"), den.cast("decimal(38,0)"))[0]
+    n = num.cast("decimal(38,0)")
+    d = den.cast("decimal(38,0)")
+    return ((n - F.pmod(n, d)) / d).cast("decimal(38,0)")
 
 
 def round_half_up_ratio(num: Column, den: Column) -> Column:
     """``num / den`` rounded half away from zero to an integer, exactly.
 
-    Both arguments are integer decimals; ``den`` must be positive.
+    Both arguments are integer decimals; ``den`` must be positive.  For a
+    non-negative ratio, half-up rounding is ``floor((2 * num + den) / (2 * den))``.
     """
     n = num.cast("decimal(38,0)")
     d = den.cast("decimal(38,0)")
-    q, r = _floor_quotient(F.abs(n), d)
-    rounded = F.when(r * 2 >= d, q + 1).otherwise(q)
-    return F.when(n < 0, -rounded).otherwise(rounded).cast("decimal(38,0)")
+    magnitude = floor_ratio(F.abs(n) * 2 + d, d * 2)
+    return (F.signum(n).cast("decimal(1,0)") * magnitude).cast("decimal(38,0)")
 
 
 def mean_half_up(total: Column, count: Column, scale: int = UNIT_SCALE) -> Column:
