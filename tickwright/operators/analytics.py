@@ -276,15 +276,18 @@ def approx_price_quantiles(ticks: DataFrame, accuracy: int = 10_000) -> DataFram
                       F.col("q")[2].alias("p99"))
 
 
-def approx_unique_ticks_per_day(ticks: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_unique_ticks_per_day(ticks: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct ``(timestamp, price)`` pairs per symbol and UTC day.
 
-    HyperLogLog++ sketches merge before the shuffle; with a 1 % relative
-    standard deviation the estimate stays well within 5 %.  It is capped at
-    the exact row count.
+    Uses Spark's DataSketches HLL sketch: each task builds a sketch per group
+    and only sketches cross the shuffle, so a hot symbol costs no more than a
+    quiet one.  Small groups stay in the sketch's exact list mode; large ones
+    have a relative standard error of about 1.04 / sqrt(2^lg_config_k) (0.8 %
+    by default).  The estimate is capped at the exact row count.
     """
-    agg = (ticks.select("symbol", F.to_date("event_time").alias("day"), "timestamp", "price")
+    pair = F.concat_ws("|", F.col("timestamp").cast("string"), F.col("price").cast("string"))
+    agg = (ticks.select("symbol", F.to_date("event_time").alias("day"), pair.alias("pair"))
            .groupBy("symbol", "day")
            .agg(F.count(F.lit(1)).alias("ticks"),
-                F.approx_count_distinct(F.struct("timestamp", "price"), rsd).alias("est")))
+                F.hll_sketch_estimate(F.hll_sketch_agg("pair", lg_config_k)).alias("est")))
     return agg.select("symbol", "day", "ticks", F.least("est", "ticks").cast("bigint").alias("unique_estimate"))
