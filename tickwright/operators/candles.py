@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.functions.columns import (
-    bucket_start, current_row_key, from_units, mean_half_up, round_half_up_ratio, units,
+    bucket_start, current_row_key, from_units, mean_half_up, pct_change_half_up, round_half_up_ratio, units,
 )
 from tickwright.schemas import CANDLE_COLUMNS
 
@@ -138,10 +138,13 @@ def current_candles(log: DataFrame) -> DataFrame:
     This is one aggregation with map-side partial merging, not a window over
     whole symbols, so a hot symbol is never gathered into one task.
     """
+    keys = ["symbol", "window_start"]
     cols = log.columns
-    winner = F.max_by(F.struct(*cols), current_row_key())
-    return (log.groupBy("symbol", "window_start").agg(winner.alias("row"))
-            .select(*[F.col(f"row.{c}").alias(c) for c in cols]))
+    winner = F.max_by(F.struct(*[c for c in cols if c not in keys]), current_row_key())
+    # Key columns come from the grouping itself, so the result keeps the
+    # aggregate's hash partitioning and a join on the key needs no new shuffle.
+    return (log.groupBy(*keys).agg(winner.alias("row"))
+            .select(*[F.col(c) if c in keys else F.col(f"row.{c}").alias(c) for c in cols]))
 
 
 def stored_as_candles(stored: DataFrame) -> DataFrame:
@@ -191,7 +194,6 @@ def daily_summary(ticks: DataFrame) -> DataFrame:
     places (null for a zero open); ``last_volume`` is the closing tick's
     rolling 24-hour volume.
     """
-    from tickwright.functions.columns import pct_change_half_up
     point = F.struct("event_time", "id", "price", "volume")
     day = ticks.select("symbol", F.to_date("event_time").alias("day"), "event_time", "id", "price",
                        "volume", point.alias("point"))

@@ -21,8 +21,9 @@ SNAPSHOT_COLUMNS = ["symbol", "id", "price", "timestamp", "event_time", "volume"
 def latest_ticks(ticks: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Each symbol's newest tick, with ``columns`` (default: snapshot columns)."""
     cols = columns or SNAPSHOT_COLUMNS
-    row = F.max_by(F.struct(*cols), tick_key())
-    return ticks.groupBy("symbol").agg(row.alias("row")).select(*[F.col(f"row.{c}").alias(c) for c in cols])
+    row = F.max_by(F.struct(*[c for c in cols if c != "symbol"]), tick_key())
+    return ticks.groupBy("symbol").agg(row.alias("row")).select(
+        *[F.col(c) if c == "symbol" else F.col(f"row.{c}").alias(c) for c in cols])
 
 
 def refresh_snapshot(snapshot: DataFrame, ticks: DataFrame) -> DataFrame:

@@ -27,10 +27,11 @@ def dedup_ticks(ticks: DataFrame) -> DataFrame:
     one millisecond, which the rule also collapses.  One aggregation with
     partial merging, so a hot symbol is never gathered into one task.
     """
+    keys = ["symbol", "timestamp"]
     cols = ticks.columns
-    first = F.min_by(F.struct(*cols), F.col("id"))
-    return ticks.groupBy("symbol", "timestamp").agg(first.alias("row")).select(
-        *[F.col(f"row.{c}").alias(c) for c in cols])
+    first = F.min_by(F.struct(*[c for c in cols if c not in keys]), F.col("id"))
+    return ticks.groupBy(*keys).agg(first.alias("row")).select(
+        *[F.col(c) if c in keys else F.col(f"row.{c}").alias(c) for c in cols])
 
 
 def tick_quality_report(ticks: DataFrame, late_after: dt.timedelta = dt.timedelta(minutes=10)) -> DataFrame:

@@ -18,10 +18,12 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tickwright.functions.columns import mean_half_up
 from tickwright.operators import analytics, frames as FR, latest as L, messages as M
+from tickwright.operators.candles import candles
 from tickwright.plans.jobs import read_current, write_version
 from tickwright.session import fresh_folder
 from tickwright.sources.streams import BatchLog, file_stream
@@ -131,7 +133,6 @@ def _candle_stream(ticks: DataFrame, width_minutes: int) -> DataFrame:
 
 
 def _finish_stream_candles(states: DataFrame, width_minutes: int) -> DataFrame:
-    from tickwright.functions.columns import mean_half_up
     return states.select(
         F.lit(int(width_minutes)).alias("width_minutes"), "symbol",
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
@@ -286,8 +287,6 @@ def run_metrics(spark: SparkSession, root: str) -> DataFrame:
     for p in q.recentProgress:
         rows.append(("stream_ingest", int(p["batchId"]), int(p["numInputRows"]), -1,
                      int(p["durationMs"].get("triggerExecution", 0))))
-    from tickwright.operators.candles import candles
-    from pyspark.sql import Observation
     obs = Observation("candles_1m")
     started = time.time()
     built = candles(read_table(spark, root, "ticks"), 1).observe(obs, F.count(F.lit(1)).alias("rows"))
