@@ -100,7 +100,7 @@ def chunked_backfill(spark: SparkSession, stored_log: DataFrame, ticks: DataFram
     for day in days:
         if day in done:
             continue
-        start = dt.datetime(day.year, day.month, day.day)
+        start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
         end = start + dt.timedelta(days=1)
         fresh = candles(in_range(ticks, "event_time", start, end), 1).withColumn("day", F.lit(day))
         (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
