@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against brute force on the stores:
+"""Queries without DuckDB statements, checked against brute force on the stores:
 approximate quantiles and distinct counts, paging, symbol selection,
 envelope unwrapping and run metrics."""
 

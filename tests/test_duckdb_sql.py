@@ -1,4 +1,4 @@
-"""Each catalogue query against its DuckDB reference SQL on two stores: the
+"""Each catalogue query against its DuckDB statement on two stores: the
 sf0.01 store and the small store of nulls, repeats and repeated keys."""
 
 from __future__ import annotations
@@ -7,7 +7,7 @@ import pytest
 
 from tests.rows import assert_same_rows, duck, duck_rows, spark_rows
 from tickwright import queries
-from tickwright.reference_sql import BY_QUERY
+from tickwright.duckdb_sql import BY_QUERY
 
 ORDERED = {"price_change_hour", "price_change_24h", "last_ticks", "newest_ticks", "newest_candles",
            "recent_candles", "symbol_activity_rank", "peek_messages"}
@@ -15,7 +15,7 @@ ORDERED = {"price_change_hour", "price_change_24h", "last_ticks", "newest_ticks"
 
 @pytest.mark.parametrize("store", ["sf001", "odd"])
 @pytest.mark.parametrize("name", sorted(BY_QUERY))
-def test_matches_reference_sql(spark, request, store, name):
+def test_matches_duckdb_sql(spark, request, store, name):
     root = request.getfixturevalue(store)
     df = getattr(queries, name)(spark, root)
     cols, want = duck_rows(duck(root), BY_QUERY[name])

@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB stating what catalogue queries return.
+"""DuckDB SQL stating what catalogue queries return.
 
 Each constant is a self-contained DuckDB query over the store's tables
 registered as views under their own names (``ticks``, ``candles_1m`` ...).
