@@ -11,6 +11,7 @@ unique by upserting instead of appending, so overlapping cycles are harmless.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,10 +90,10 @@ def chunked_backfill(spark: SparkSession, stored_log: DataFrame, ticks: DataFram
     """
     data = f"{table}/data"
     done_path = f"{table}/_done"
-    fs_has = _exists(spark, f"{data}/_SUCCESS")
-    if not fs_has:
+    if not _exists(spark, f"{data}/_SUCCESS"):
+        # A folder left without its success marker is refused rather than cleared.
         seed = stored_as_candles(current_candles(stored_log)).withColumn("day", F.to_date("window_start"))
-        seed.write.mode("overwrite").partitionBy("day").parquet(data)
+        seed.write.mode("errorifexists").partitionBy("day").parquet(data)
     done = set()
     if _exists(spark, done_path):
         done = {r["day"] for r in spark.read.parquet(done_path).collect()}
@@ -143,8 +144,8 @@ def candle_cycle(spark: SparkSession, ticks: DataFrame, tables: dict[str, str],
     if window.isEmpty():
         return spark.createDataFrame([], multi_width_candles(window, [1, 5]).schema)
     fresh = multi_width_candles(window, [1, 5])
-    staged_path = f"{tables['candles_1m']}/_staged/{as_of:%Y%m%dT%H%M%S}"
-    fresh.write.mode("overwrite").parquet(staged_path)
+    staged_path = f"{tables['candles_1m']}/_staged/{as_of:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+    fresh.write.mode("errorifexists").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
     for width, name in ((1, "candles_1m"), (5, "candles_5m")):
         current = read_current(spark, tables[name])
