@@ -2,12 +2,42 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.llm import language, quality
+from tickwright.llm import bpe, language, mixing, quality, secrets
 from tickwright.sources.tables import read_table
 
+# The mix holds half as much again as the corpus; no source is repeated more than twice.
+SOURCE_WEIGHTS, MIX_VOLUME, MAX_REPEATS = [3, 1, 2], 1.5, 2
+
+
+def tokenizer_file(name: str) -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def source_mix(spark: SparkSession, store: str) -> DataFrame:
+    """How many words of every document a weighted mix of the sources takes."""
+    documents = read_table(spark, store, "documents", ["doc_id", "text", "source"])
+    plan = mixing.plan_mix(documents, SOURCE_WEIGHTS, MIX_VOLUME, MAX_REPEATS)
+    return (mixing.mix_plan_per_document(documents, plan)
+            .select("doc_id", "source", "size", "source_size", "target", "copies",
+                    (F.col("size") * F.col("copies")).alias("taken")))
+
+
+def document_secrets(spark: SparkSession, store: str) -> DataFrame:
+    """Find the credentials in every document."""
+    documents = read_table(spark, store, "documents", ["doc_id", "text"])
+    return secrets.scan(documents, secrets.learn_cutoffs(documents))
+
+
+def byte_pair_round_trip(spark: SparkSession, store: str) -> DataFrame:
+    """Encode every document with a byte-level vocabulary and decode it again."""
+    return bpe.round_trip(read_table(spark, store, "documents", ["doc_id", "text"]), tokenizer_file("byte_bpe_50k.json"))
+
 
 def document_quality(spark: SparkSession, store: str) -> DataFrame:
     """Judge every document by rules whose reliability is learnt from their votes."""
