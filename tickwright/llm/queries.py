@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.llm import bpe, language, mixing, quality, secrets
+from tickwright.llm import bpe, language, mixing, quality, secrets, token_files
+from tickwright.session import fresh_folder
 from tickwright.sources.tables import read_table
 
 # The mix holds half as much again as the corpus; no source is repeated more than twice.
@@ -28,6 +29,14 @@ def source_mix(spark: SparkSession, store: str) -> DataFrame:
                     (F.col("size") * F.col("copies")).alias("taken")))
 
 
+def token_file_index(spark: SparkSession, store: str) -> DataFrame:
+    """Write every document's token ids to binary files and list what the files hold."""
+    folder = fresh_folder(spark, "token-files")
+    documents = read_table(spark, store, "documents", ["doc_id", "text"])
+    token_files.write_token_files(documents, tokenizer_file("word_bpe_49k.json"), folder, end_id=1)
+    return token_files.read_token_files(spark, folder)
+
+
 def document_secrets(spark: SparkSession, store: str) -> DataFrame:
     """Find the credentials in every document."""
     documents = read_table(spark, store, "documents", ["doc_id", "text"])
