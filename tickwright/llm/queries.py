@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.llm import bpe, language, mixing, quality, secrets, token_files
+from tickwright.llm import bpe, language, mixing, nearest, quality, secrets, token_files
 from tickwright.session import fresh_folder
 from tickwright.sources.tables import read_table
 
@@ -48,6 +48,12 @@ def byte_pair_round_trip(spark: SparkSession, store: str) -> DataFrame:
     return bpe.round_trip(read_table(spark, store, "documents", ["doc_id", "text"]), tokenizer_file("byte_bpe_50k.json"))
 
 
+def nearest_vectors(spark: SparkSession, store: str) -> DataFrame:
+    """The ten nearest vectors, by inner product, of every hundredth vector."""
+    vectors = read_table(spark, store, "embeddings", ["vec_id", "embedding"])
+    return nearest.top_neighbours(vectors, F.col("vec_id") % 100 == 0)
+
+
 def document_quality(spark: SparkSession, store: str) -> DataFrame:
     """Judge every document by rules whose reliability is learnt from their votes."""
     documents = read_table(spark, store, "documents", ["doc_id", "text"])
