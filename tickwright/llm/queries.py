@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.llm import bpe, language, mixing, nearest, quality, secrets, token_files
+from tickwright.llm import bpe, language, mixing, near_duplicates, nearest, quality, secrets, token_files
 from tickwright.session import fresh_folder
 from tickwright.sources.tables import read_table
 
@@ -48,6 +48,11 @@ def byte_pair_round_trip(spark: SparkSession, store: str) -> DataFrame:
     return bpe.round_trip(read_table(spark, store, "documents", ["doc_id", "text"]), tokenizer_file("byte_bpe_50k.json"))
 
 
+def near_duplicate_groups(spark: SparkSession, store: str) -> DataFrame:
+    """Group the documents that share 85 % of their word sequences."""
+    return near_duplicates.group_near_duplicates(read_table(spark, store, "documents", ["doc_id", "text"]))
+
+
 def nearest_vectors(spark: SparkSession, store: str) -> DataFrame:
     """The ten nearest vectors, by inner product, of every hundredth vector."""
     vectors = read_table(spark, store, "embeddings", ["vec_id", "embedding"])
