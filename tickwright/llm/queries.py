@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.llm import bpe, language, mixing, near_duplicates, nearest, quality, secrets, token_files
+from tickwright.llm import bpe, language, mixing, near_duplicates, nearest, quality, repeated_passages, secrets, token_files
 from tickwright.session import fresh_folder
 from tickwright.sources.tables import read_table
 
@@ -59,6 +59,12 @@ def nearest_vectors(spark: SparkSession, store: str) -> DataFrame:
     return nearest.top_neighbours(vectors, F.col("vec_id") % 100 == 0)
 
 
+def repeated_passage_removal(spark: SparkSession, store: str) -> DataFrame:
+    """Remove from every document the passages that an earlier one has, and give a digest of what stays."""
+    kept = repeated_passages.remove_repeats(read_table(spark, store, "documents", ["doc_id", "text"]))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def document_quality(spark: SparkSession, store: str) -> DataFrame:
     """Judge every document by rules whose reliability is learnt from their votes."""
     documents = read_table(spark, store, "documents", ["doc_id", "text"])
