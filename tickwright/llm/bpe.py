@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from tickwright.llm.words import pieces
 
@@ -170,7 +171,7 @@ class BytePairs:
 
 
 def encode_documents(documents: DataFrame, path: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
-    """All columns of the documents, and the token ids of their texts as an array in column ``ids``."""
+    """The documents with their texts' token ids as an array in column ``ids``, which replaces any of that name."""
     pairs = documents.sparkSession.sparkContext.broadcast(BytePairs.from_file(path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,7 +185,7 @@ def encode_documents(documents: DataFrame, path: str, text: str = "text", ids: s
                                              [*(piece.schema.names[i] for i in keep), ids])
 
     kept = documents.drop(ids)
-    schema = kept.schema.add(ids, "array<int>")
+    schema = StructType([*kept.schema.fields, StructField(ids, ArrayType(IntegerType()))])
     return kept.mapInArrow(run, schema)
 
 

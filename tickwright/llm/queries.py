@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.llm import bpe, language, mixing, near_duplicates, nearest, quality, repeated_passages, secrets, token_files
+from tickwright.llm import bpe, language, licences, mixing, near_duplicates, nearest, quality, repeated_passages, secrets, token_files
 from tickwright.session import fresh_folder
 from tickwright.sources.tables import read_table
 
@@ -43,6 +43,11 @@ def document_secrets(spark: SparkSession, store: str) -> DataFrame:
     return secrets.scan(documents, secrets.learn_cutoffs(documents))
 
 
+def document_licences(spark: SparkSession, store: str) -> DataFrame:
+    """The licences that every document names."""
+    return licences.find_licences(read_table(spark, store, "documents", ["doc_id", "text"]))
+
+
 def byte_pair_round_trip(spark: SparkSession, store: str) -> DataFrame:
     """Encode every document with a byte-level vocabulary and decode it again."""
     return bpe.round_trip(read_table(spark, store, "documents", ["doc_id", "text"]), tokenizer_file("byte_bpe_50k.json"))

@@ -30,6 +30,7 @@ from tickwright.llm.words import offsets_and_bytes, pieces
 CACHED_WORDS = 1_000_000
 WORDS_PER_CALL = 100
 BLOCK_TOKENS = 1 << 20
+SEPARATORS = "|^~`"
 # For each control byte, the sizes of its four numbers.
 SIZES = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 PLACE = np.arange(4)
@@ -64,8 +65,9 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(self.content)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        special = [(i, t.content) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special]
-        self.mark_id, self.mark = special[-1] if special else (None, None)
+        # A character that is one token when it stands alone separates words encoded together.
+        self.mark = next((c for c in SEPARATORS if len(self._ids(c)) == 1), None)
+        self.mark_id = self._ids(self.mark)[0] if self.mark else None
         self.cache: dict[bytes, bytes] = {}
 
     def __getstate__(self) -> dict:
@@ -79,19 +81,19 @@ class WordEncoder:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
     def _learn(self, words: list[bytes]) -> None:
-        """Encode many words in one call, with a special token between them to tell them apart."""
+        """Encode many words in one call, told apart by a separator that none of them holds."""
         if self.mark is None:
             self.cache.update((w, self._ids(w.decode()).tobytes()) for w in words)
             return
         mark = self.mark.encode()
         self.cache.update((w, self._ids(w.decode()).tobytes()) for w in words if mark in w)
-        plain = [w for w in words if mark not in w]
+        plain, between = [w for w in words if mark not in w], b" " + mark + b" "
         for i in range(0, len(plain), WORDS_PER_CALL):
             own = plain[i:i + WORDS_PER_CALL]
-            ids = self._ids(mark.join(own).decode())
+            ids = self._ids(between.join(own).decode())
             cuts = np.flatnonzero(ids == self.mark_id)
             raw, starts, ends = ids.tobytes(), [0, *((cuts + 1) * 4).tolist()], [*(cuts * 4).tolist(), len(ids) * 4]
-            self.cache.update(zip(own, [raw[a:b] for a, b in zip(starts, ends)]))
+            self.cache.update(zip(own, [raw[a:b] for a, b in zip(starts, ends)], strict=True))
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Token ids of each text, as little-endian 32-bit integers."""
