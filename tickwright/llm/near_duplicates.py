@@ -10,7 +10,7 @@ a band share a bucket.  A bucket is compared in two stars, around its smallest a
 largest key: twice as many pairs as members at most, however large it is.  Every pair is
 then confirmed on the full sets.
 
-At the required likeness, two documents miss every bucket once in about 100,000 pairs.  In a
+At a likeness of four fifths, two documents miss every bucket once in about 40,000 pairs.  In a
 bucket of three or fewer each pair is compared; in a larger one, a link between two members
 that are both unlike the centres must come from another band or through other members.
 
@@ -32,7 +32,7 @@ from tickwright.llm.words import Words, mix, pieces
 from tickwright.session import fresh_folder, work_root
 
 SHINGLE_WORDS = 5
-BANDS, ROWS = 16, 4
+BANDS, ROWS = 20, 4
 BINS = BANDS * ROWS
 
 
