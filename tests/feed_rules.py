@@ -9,7 +9,6 @@ from __future__ import annotations
 import datetime as dt
 import json
 import math
-import re
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 NUMBER_KEYS = ("c", "v", "h", "l", "o")
@@ -24,7 +23,7 @@ def _strict_loads(text):
 
 def _as_float(v):
     if isinstance(v, bool):
-        return 1.0 if v else 0.0
+        return None
     if isinstance(v, (int, float)):
         return float(v)
     if isinstance(v, str):
@@ -76,7 +75,7 @@ def frame_outcome(payload: str, received_ms: int):
 def round8(value) -> Decimal | None:
     """Half-up to 8 places; None when not finite or at or above 10^12."""
     try:
-        d = Decimal(str(value).strip().strip('"'))
+        d = Decimal(str(value))
     except (InvalidOperation, ValueError):
         return None
     if not d.is_finite():
@@ -85,15 +84,11 @@ def round8(value) -> Decimal | None:
     return q if abs(q) < LIMIT else None
 
 
-ISO = re.compile(r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?)?$")
-
-
 def _parse_time(text):
-    if not isinstance(text, str) or not ISO.match(text.strip()):
+    if not isinstance(text, str):
         return None
-    t = text.strip()
     try:
-        v = dt.datetime.fromisoformat(t.replace("Z", "+00:00"))
+        v = dt.datetime.fromisoformat(text.strip())
     except ValueError:
         return None
     if v.tzinfo is not None:
@@ -101,8 +96,8 @@ def _parse_time(text):
     return v
 
 
-def _numberish(v):
-    return not isinstance(v, bool) and isinstance(v, (int, float, str))
+def _is_number(v):
+    return not isinstance(v, bool) and isinstance(v, (int, float, Decimal))
 
 
 def message_outcome(value: bytes | None):
@@ -110,7 +105,7 @@ def message_outcome(value: bytes | None):
     if value is None:
         return ("reject", "not_json")
     try:
-        obj = json.loads(bytes(value).decode("utf-8"))
+        obj = json.loads(bytes(value).decode("utf-8"), parse_float=Decimal)
     except (UnicodeDecodeError, ValueError):
         return ("reject", "not_json")
     if not isinstance(obj, dict):
@@ -123,11 +118,11 @@ def message_outcome(value: bytes | None):
     if len(symbol) > 20:
         return ("reject", "symbol_too_long")
     ts = obj["timestamp"]
-    ts_ok = (isinstance(ts, int) and not isinstance(ts, bool)) or (isinstance(ts, str) and re.fullmatch(r"\s*-?\d+\s*", ts))
-    price = round8(obj["price"]) if _numberish(obj["price"]) else None
+    ts_ok = isinstance(ts, int) and not isinstance(ts, bool)
+    price = round8(obj["price"]) if _is_number(obj["price"]) else None
     volume = None
     if obj["volume"] is not None:
-        volume = round8(obj["volume"]) if _numberish(obj["volume"]) else None
+        volume = round8(obj["volume"]) if _is_number(obj["volume"]) else None
         if volume is None:
             return ("reject", "bad_number")
     if not ts_ok or price is None:

@@ -4,6 +4,7 @@ frames and topic records of two stores and on hand-made frames."""
 from __future__ import annotations
 
 import datetime as dt
+import json
 from decimal import Decimal
 
 import pyarrow.parquet as pq
@@ -11,7 +12,7 @@ import pytest
 
 from tests.feed_rules import frame_outcome, message_outcome
 from tickwright import queries
-from tickwright.operators import frames as FR
+from tickwright.operators import frames as FR, messages as M
 
 STORES = ["sf001", "odd"]
 
@@ -85,6 +86,14 @@ CASES = [
     ('{"data":null,"s":"AAA","c":"1"}', ("reject", "null_payload")),
     ('{bad', ("reject", "invalid_json")),
     ('[1, 2]', ("reject", "invalid_json")),
+    ('{"s":"AAA","c":"1"} junk', ("reject", "invalid_json")),
+    ('{"s":"AAA","c":"1"}{"s":"BBB","c":"1"}', ("reject", "invalid_json")),
+    ('{"s":"AAA","c":"1"},{"s":"BBB","c":"1"}', ("reject", "invalid_json")),
+    ("{'s':'AAA','c':'1'}", ("reject", "invalid_json")),
+    ('{"s":"AAA","c":"1","c":"2","E":1704103200000}', ("accept", "2024-01-01T10:00:00", 2.0, 0)),
+    ('{"s":"AAA","c":true}', ("reject", "bad_number")),
+    ('{"s":"AAA","c":"1.5d"}', ("reject", "bad_number")),
+    ('{"s":"AAA","c":"0x1p3"}', ("reject", "bad_number")),
 ]
 
 
@@ -117,3 +126,39 @@ def test_replay_frames_rounds_and_limits(spark):
     assert got[0]["price"] == Decimal("0.00000001")
     assert got[3]["price"] == Decimal("0E-8") and got[3]["volume"] == Decimal("0E-8")
     assert {r["frame_id"]: r["reason"] for r in rejects.collect()} == {1: "bad_number", 2: "symbol_too_long"}
+
+
+# Made-up messages for the test: the fields that differ from a good one, or a whole text.
+MESSAGES = [
+    {}, {"price": "1.5"}, {"timestamp": "1704103200000"}, {"timestamp": 1.5}, {"price": True}, {"volume": "2"},
+    {"price": Decimal("123456789012.123456785")}, {"event_time": "20240101T100000"}, {"event_time": "2024-01-01T10"},
+    {"event_time": "2024-01-01T10:00:00,25"}, {"event_time": "2024-01-01"}, {"event_time": "20240101"},
+    {"event_time": "2024-01-01 10:00+0230"}, {"event_time": "2024-01-01T10:00:00-05"}, {"event_time": "soon"},
+    {"event_time": "2024-13-01"}, {"event_time": 20240101}, {"volume": None}, {"symbol": "A" * 21},
+    "{good} junk", "{good}{good}", "{good},{good}", "{'symbol':'A'}", "[{good}]", '{"symbol":',
+]
+
+
+def test_hand_made_messages(spark):
+    def text(change):
+        if isinstance(change, str):
+            return change.replace("{good}", text({}))
+        fields = {"symbol": "AAA", "price": 1.25, "timestamp": 1704103200000, "event_time": "2024-01-01T10:00:00",
+                  "volume": 3} | change
+        return "{" + ",".join(f'"{k}":{v if isinstance(v, Decimal) else json.dumps(v)}' for k, v in fields.items()) + "}"
+
+    values = [text(m).encode() for m in MESSAGES]
+    df = spark.createDataFrame([(0, i, bytearray(v)) for i, v in enumerate(values)], "partition int, offset long, value binary")
+    got = {r["offset"]: ("reject", r["reason"]) if r["reason"] else
+           ("accept", (r["symbol"], r["price"], r["timestamp"], r["event_time"], r["volume"]))
+           for r in M.classify_messages(df).collect()}
+    for i, value in enumerate(values):
+        assert got[i] == message_outcome(value), value
+
+
+def test_tick_ids_are_unique_and_rise_with_the_offset(spark):
+    rows = [(p, o, "AAA", Decimal(1), 0, dt.datetime(2024, 1, 1), None) for p in range(3) for o in range(50)]
+    df = spark.createDataFrame(rows, "partition int, offset long, symbol string, price decimal(20,8), timestamp long, "
+                                     "event_time timestamp, volume decimal(20,8)")
+    ids = {(r["offset"], r["partition"]): r["id"] for r in M.stamp_ticks(df).collect()}
+    assert len(set(ids.values())) == 150 and [ids[k] for k in sorted(ids)] == sorted(ids.values())

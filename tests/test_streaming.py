@@ -7,12 +7,14 @@ import datetime as dt
 import tempfile
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tickwright import queries
 from tickwright.operators import candles as C, latest as L, messages as M, quality as Q
-from tickwright.sources.streams import BatchLog, file_stream
+from tickwright.sources import streams
+from tickwright.sources.streams import BatchStore, file_stream
 from tickwright.streaming import jobs as S
 
 
@@ -43,7 +45,7 @@ def test_ingest_resumes_without_loss_or_repeats(spark, odd):
     want = M.decode_messages(records)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    rejects = BatchLog(f"{out}/rejects").read(spark)
+    rejects = BatchStore(out).read(spark, "rejects")
     assert rejects.count() == M.message_rejects(records).count()
 
 
@@ -58,11 +60,8 @@ def test_stream_latest_and_dedup_equal_batch(spark, odd):
     snap = S.read_current(spark, f"{scratch}/snapshot").select(*L.SNAPSHOT_COLUMNS)
     want = L.latest_ticks(ticks)
     assert sorted(snap.collect()) == sorted(want.collect())
-    log = spark.read.parquet(f"{scratch}/dedup")
-    cols = ticks.columns
-    cur = (log.groupBy("symbol", "timestamp").agg(F.max_by(F.struct(*cols), "batch_id").alias("r"))
-           .select(*[F.col(f"r.{c}").alias(c) for c in cols]))
-    assert sorted(cur.collect()) == sorted(Q.dedup_ticks(ticks).collect())
+    published = BatchStore(f"{scratch}/dedup").read(spark, "ticks").select(*ticks.columns)
+    assert sorted(published.collect()) == sorted(Q.dedup_ticks(ticks).collect())
 
 
 def test_stream_candles_equal_batch_when_on_time(spark, sf001):
@@ -105,3 +104,76 @@ def test_catalogue_streams_equal_batch(spark, odd):
     assert sorted(got.collect()) == sorted(queries.price_alerts(spark, odd).collect())
     got = S.resume_ingest_after_stop(spark, odd)
     assert sorted(got.collect()) == sorted(queries.ingest_messages(spark, odd).collect())
+
+
+class Stopped(Exception):
+    """A failure made for the test."""
+
+
+@pytest.mark.parametrize("step", ["first write", "rename"])
+def test_failure_inside_a_batch_shows_nothing_and_loses_nothing(spark, odd, monkeypatch, step):
+    scratch = tempfile.mkdtemp(prefix="failure-test-")
+    ticks, rules = spark.read.parquet(f"{odd}/ticks.parquet"), spark.read.parquet(f"{odd}/alert_rules.parquet")
+    _land(ticks, f"{scratch}/land", 3, ["id"])
+    out, ck = f"{scratch}/out", f"{scratch}/ck"
+
+    def job():
+        S.alert_stream_job(file_stream(spark, f"{scratch}/land/*", 1, schema=ticks.schema), rules, out, ck)
+
+    write, calls = BatchStore.publish, []
+
+    def failing(self, batch, batch_id, outputs, *rest, **named):
+        if batch_id == 1 and not calls:
+            calls.append(batch_id)
+            if step == "first write":
+                def outputs(df, plain=outputs):
+                    made = plain(df)
+                    return {"snapshot": made["snapshot"], "firing": made["firing"].select(F.raise_error(F.lit("stop")))}
+            else:
+                monkeypatch.setattr(streams.time, "monotonic", _fail_at_second_call(streams.time.monotonic))
+        return write(self, batch, batch_id, outputs, *rest, **named)
+
+    monkeypatch.setattr(BatchStore, "publish", failing)
+    with pytest.raises(Exception):
+        job()
+    monkeypatch.undo()
+    assert BatchStore(out).batches(spark) == [0]
+    job()
+    store = BatchStore(out)
+    assert store.batches(spark) == [0, 1, 2]
+    changes = store.read(spark, "changes").groupBy("rule_id").agg(
+        F.sum(F.when(F.col("change") == "start", 1).otherwise(-1)).alias("on")).where("on = 1")
+    firing = store.read(spark, "firing", 2)
+    assert sorted(r.rule_id for r in changes.collect()) == sorted(r.rule_id for r in firing.collect())
+    assert sorted(r.rule_id for r in firing.collect()) == sorted(
+        r.rule_id for r in queries.price_alerts(spark, odd).collect())
+    with pytest.raises(ValueError):
+        S.alert_stream_job(file_stream(spark, f"{scratch}/land/*", 1, schema=ticks.schema), rules, out, f"{ck}-new")
+
+
+def _fail_at_second_call(clock):
+    """The clock is read again just before a batch's metrics are written and the batch is published."""
+    seen = []
+
+    def read():
+        seen.append(1)
+        if len(seen) == 2:
+            raise Stopped
+        return clock()
+    return read
+
+
+def test_metrics_cover_more_batches_than_spark_reports(spark, odd):
+    scratch = tempfile.mkdtemp(prefix="metrics-test-")
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "2")
+    try:
+        records = spark.read.parquet(f"{odd}/topic_records.parquet")
+        _land(records, f"{scratch}/land", 4, ["offset", "partition"])
+        S.ingest_job(file_stream(spark, f"{scratch}/land/*", 1, schema=records.schema), f"{scratch}/out", f"{scratch}/ck")
+    finally:
+        spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+    found = S.batch_metrics(spark, {"ingest": f"{scratch}/out"}).collect()
+    assert sorted(r.batch_id for r in found) == [0, 1, 2, 3]
+    assert sum(r.input_rows for r in found) == records.count()
+    assert sum(r.rows_written for r in found) == M.decode_messages(records).count()
+    assert sum(r.rejects for r in found) == M.message_rejects(records).count()

@@ -96,7 +96,7 @@ def current_row_key(created_at: str = "created_at", id_col: str = "id") -> Colum
 
 def normalize_symbol(col: Column) -> Column:
     """Symbol as users type it, trimmed of white space and upper-cased."""
-    return F.upper(F.trim(col))
+    return F.upper(F.regexp_replace(col, r"(?U)^\s+|\s+$", ""))
 
 
 def currency_text(price: Column) -> Column:

@@ -32,6 +32,7 @@ from tickwright.functions.columns import compute_once, iso_text_from_millis, pri
 
 NUMBER_KEYS = ("c", "v", "h", "l", "o")
 INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
+NUMERIC_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
 def _is_object(v: Column) -> Column:
@@ -44,9 +45,13 @@ def parse_frames(frames: DataFrame) -> DataFrame:
     Adds ``root`` (the parsed object, null if the text is not a JSON object),
     ``wrapped`` (key ``data`` present) and ``p`` (the payload variant).
     """
-    parsed = compute_once(frames, json=F.try_parse_json(F.col("payload")))
-    root = F.when(_is_object(F.col("json")), F.col("json"))
-    parsed = compute_once(parsed, root=root).drop("json")
+    # The parser ignores what follows a complete value.  As a list's only item and as an object's only
+    # value, the text parses just if it is one value and nothing else.
+    parsed = compute_once(frames, items=F.try_parse_json(F.concat(F.lit("["), "payload", F.lit("]"))),
+                          boxed=F.try_parse_json(F.concat(F.lit('{"x":'), "payload", F.lit("}"))))
+    item = F.variant_get(F.col("items"), "$[0]", "variant")
+    alone = F.col("boxed").isNotNull() & F.variant_get(F.col("items"), "$[1]", "variant").isNull()
+    parsed = compute_once(parsed, root=F.when(alone & _is_object(item), item)).drop("items", "boxed")
     data = F.variant_get(F.col("root"), "$.data", "variant")
     parsed = compute_once(parsed, wrapped=data.isNotNull(), data=data)
     return compute_once(parsed, p=F.when(F.col("wrapped"), F.col("data")).otherwise(F.col("root"))).drop("data")
@@ -75,12 +80,21 @@ def select_symbols(frames: DataFrame, symbols: str | list[str]) -> DataFrame:
             .select("frame_id", sym.alias("symbol")))
 
 
+def _number(payload: Column, key: str) -> Column:
+    """A number or numeric text as a double; null for anything else, such as true or "0x1p3"."""
+    kind = F.schema_of_variant(F.variant_get(payload, f"$.{key}", "variant"))
+    text = F.try_variant_get(payload, f"$.{key}", "string")
+    plain = kind.isin("DOUBLE", "FLOAT", *INTEGER_TYPES) | kind.startswith("DECIMAL")
+    return F.when(plain | ((kind == "STRING") & text.rlike(NUMERIC_TEXT)),
+                  F.try_variant_get(payload, f"$.{key}", "double"))
+
+
 def _frame_columns(parsed: DataFrame) -> DataFrame:
     keys = (*NUMBER_KEYS, "E", "n", "s")
     parsed = compute_once(
         parsed,
         **{f"raw_{k}": F.variant_get(F.col("p"), f"$.{k}", "variant") for k in keys},
-        **{f"num_{k}": F.try_variant_get(F.col("p"), f"$.{k}", "double") for k in NUMBER_KEYS},
+        **{f"num_{k}": _number(F.col("p"), k) for k in NUMBER_KEYS},
         e_long=F.try_variant_get(F.col("p"), "$.E", "bigint"),
         n_long=F.try_variant_get(F.col("p"), "$.n", "bigint"),
         sym=F.try_variant_get(F.col("p"), "$.s", "string"),
@@ -138,12 +152,15 @@ def frame_rejects(frames: DataFrame) -> DataFrame:
     return c.where(F.col("reason").isNotNull() & (F.col("reason") != "skipped")).select("frame_id", "reason")
 
 
-def tick_message_json(messages: DataFrame) -> DataFrame:
-    """Messages as the UTF-8 JSON ``value`` published to the topic, nulls kept."""
+def message_value() -> Column:
+    """A message as UTF-8 JSON with all nine fields, nulls kept."""
     body = F.struct("symbol", "price", "timestamp", "event_time", "volume", "high", "low", "open", "trades")
-    return messages.select(
-        F.col("symbol").cast("binary").alias("key"),
-        F.encode(F.to_json(body, {"ignoreNullFields": "false"}), "UTF-8").alias("value"))
+    return F.encode(F.to_json(body, {"ignoreNullFields": "false"}), "UTF-8")
+
+
+def tick_message_json(messages: DataFrame) -> DataFrame:
+    """Messages as the ``key`` and ``value`` published to the topic."""
+    return messages.select(F.col("symbol").cast("binary").alias("key"), message_value().alias("value"))
 
 
 def frames_to_ticks(frames: DataFrame) -> tuple[DataFrame, DataFrame]:

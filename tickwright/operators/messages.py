@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.functions.columns import compute_once, price_8
@@ -30,36 +30,56 @@ from tickwright.functions.columns import compute_once, price_8
 REQUIRED = ("symbol", "price", "timestamp", "event_time", "volume")
 NOT_NULL = ("symbol", "price", "timestamp", "event_time")
 
-# ISO-8601 date or date-time text: a date, optionally a time with optional
-# seconds and fraction, optionally a zone (Z or an offset).
-ISO_TIME = (r"^\d{4}-\d{2}-\d{2}"
-            r"([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?)?$")
+# ISO-8601 date or date-time text, with or without its separators: the date, then optionally hours,
+# minutes, seconds, a fraction and a zone.
+ISO_TIME = (r"^(\d{4}-\d{2}-\d{2}|\d{8})"
+            r"(?:[Tt ](\d{2})(?::?(\d{2})(?::?(\d{2})(?:[.,](\d+))?)?)?([Zz]|[+-]\d{2}(?::?\d{2})?)?)?$")
 
 ACCEPTED_COLUMNS = ["partition", "offset", "symbol", "price", "timestamp", "event_time", "volume"]
 
 
-def _unquote(text):
-    """Non-finite number tokens arrive quoted; strip one pair of quotes."""
-    return F.regexp_replace(text, r'^"(.*)"$', "$1")
+def iso_time(text: Column) -> Column:
+    """The instant of ISO-8601 text, UTC where it names no zone; null for other text."""
+    def part(group: int, default: str) -> Column:
+        found = F.regexp_extract(text, ISO_TIME, group)
+        return F.when(found == "", F.lit(default)).otherwise(found)
+
+    date, zone = F.replace(part(1, ""), F.lit("-"), F.lit("")), F.upper(F.replace(part(6, "Z"), F.lit(":"), F.lit("")))
+    offset = F.when(zone == "Z", zone).otherwise(
+        F.concat(F.substring(zone, 1, 3), F.lit(":"), F.rpad(F.substring(zone, 4, 2), 2, "0")))
+    whole = F.concat(F.substring(date, 1, 4), F.lit("-"), F.substring(date, 5, 2), F.lit("-"), F.substring(date, 7, 2),
+                     F.lit("T"), part(2, "00"), F.lit(":"), part(3, "00"), F.lit(":"), part(4, "00"),
+                     F.lit("."), F.substring(part(5, "0"), 1, 6), offset)
+    return F.when(text.rlike(ISO_TIME), whole.try_cast("timestamp"))
 
 
 def classify_messages(records: DataFrame) -> DataFrame:
     """Every record with its decoded columns and ``reason`` (null when accepted)."""
     text = F.when(F.is_valid_utf8(F.col("value")), F.col("value").cast("string"))
-    m = F.from_json(text, "map<string,string>", {"allowNonNumericNumbers": "true"})
-    df = compute_once(records.select("partition", "offset", "value"), m=m).drop("value")
-    df = compute_once(df, **{f"f_{k}": F.col("m").getItem(k) for k in REQUIRED},
+    # The parser ignores what follows a complete value.  As a list's only item and as an object's only
+    # value, the text parses just if it is one object and nothing else.
+    strict = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
+    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,variant>>", strict)
+    boxed = F.from_json(F.concat(F.lit('{"x":'), text, F.lit("}")), "map<string,map<string,variant>>", strict)
+    df = compute_once(records.select("partition", "offset", "value"), items=items, boxed=boxed)
+    alone = (F.size("items") == 1) & (F.size("boxed") == 1)
+    df = compute_once(df, m=F.when(alone, F.col("items")[0])).drop("items", "boxed", "value")
+    df = compute_once(df, **{f"v_{k}": F.col("m").getItem(k) for k in REQUIRED})
+    df = compute_once(df, **{f"f_{k}": F.try_variant_get(F.col(f"v_{k}"), "$", "string") for k in REQUIRED},
+                      **{f"t_{k}": F.schema_of_variant(F.col(f"v_{k}")) for k in REQUIRED},
                       **{f"has_{k}": F.map_contains_key("m", k) for k in REQUIRED})
-    field = {k: F.col(f"f_{k}") for k in REQUIRED}
+    field, kind = {k: F.col(f"f_{k}") for k in REQUIRED}, {k: F.col(f"t_{k}") for k in REQUIRED}
     missing = reduce(lambda a, b: a | b, [~F.col(f"has_{k}") for k in REQUIRED])
     null = reduce(lambda a, b: a | b, [field[k].isNull() for k in NOT_NULL])
-    ts = field["timestamp"].try_cast("bigint")
-    ts_ok = ts.isNotNull() & field["timestamp"].rlike(r"^\s*-?\d+\s*$")
-    price = price_8(_unquote(field["price"]))
-    volume = price_8(_unquote(field["volume"]))
-    bad_number = ~ts_ok | price.isNull() | (field["volume"].isNotNull() & volume.isNull())
-    et_text = F.trim(field["event_time"])
-    event_time = F.when(et_text.rlike(ISO_TIME), et_text.try_cast("timestamp"))
+    whole = (kind["timestamp"] == "BIGINT") | kind["timestamp"].rlike(r"^DECIMAL\(\d+,0\)$")
+    ts = F.when(whole, field["timestamp"].try_cast("bigint"))
+
+    def number(key: str) -> Column:
+        return F.when(~kind[key].isin("STRING", "BOOLEAN"), price_8(field[key]))
+
+    price, volume = number("price"), number("volume")
+    bad_number = ts.isNull() | price.isNull() | (field["volume"].isNotNull() & volume.isNull())
+    event_time = F.when(kind["event_time"] == "STRING", iso_time(F.trim(field["event_time"])))
     reason = (F.when(F.col("m").isNull(), F.lit("not_json"))
               .when(missing, F.lit("missing_field"))
               .when(null, F.lit("null_field"))
@@ -81,14 +101,19 @@ def message_rejects(records: DataFrame) -> DataFrame:
     return classify_messages(records).where(F.col("reason").isNotNull()).select("partition", "offset", "reason")
 
 
+PARTITIONS = 1 << 16
+
+
 def stamp_ticks(accepted: DataFrame, created_at=None) -> DataFrame:
     """Add the stored tick columns ``id`` and ``created_at``.
 
-    The id is a repeatable hash of ``(partition, offset)``, so writing the same
-    micro-batch twice yields the same ids, and a unique index on it rejects
-    the repeat.  ``created_at`` is the batch's write time unless given.
+    The id is made of offset and partition: no two records share one, a replayed
+    record keeps its own, and ids rise with the offset.  ``created_at`` is the batch's
+    write time unless given.
     """
-    ident = F.xxhash64(F.col("partition"), F.col("offset"))
+    ident = F.when(F.col("partition").between(0, PARTITIONS - 1),
+                   F.col("offset") * F.lit(PARTITIONS) + F.col("partition")).otherwise(
+        F.raise_error(F.lit("topic partitions must be below 65536")).cast("bigint"))
     stamp = created_at if created_at is not None else F.current_timestamp()
     return accepted.select(ident.alias("id"), "symbol", "price", "timestamp", "event_time", "volume",
                            stamp.alias("created_at"), "partition", "offset")

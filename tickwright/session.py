@@ -16,6 +16,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # The last value of a repeated JSON key counts, as in most JSON readers.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

@@ -5,27 +5,28 @@ source reads new files in arrival order and records them in the checkpoint.
 With a broker, ``kafka_records`` reads the same columns (``topic, partition,
 offset, timestamp, key, value``) from Kafka and ``publish_kafka`` writes.
 
-``BatchLog`` is the sink used by ``foreachBatch`` jobs: every micro-batch is
-written to its own ``batch=<id>`` folder with overwrite, so a batch replayed
-after a failure replaces its own partial output instead of adding to it, and
-Spark's file commit protocol keeps an unfinished write invisible.
+``BatchStore`` is the sink of ``foreachBatch`` jobs: it publishes all that a
+micro-batch writes at once, and skips a batch that it already holds.
 """
 
 from __future__ import annotations
 
 import os
+import time
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                schema: str | None = None) -> DataFrame:
     """A Parquet table (a file or a folder of files) read as a stream.
 
-    The schema is taken once from the table's footers, never inferred per
-    batch.
+    The schema is the declared one, or else taken once from the table's footers.
     """
-    schema = spark.read.parquet(path).schema
+    schema = schema or spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
@@ -36,9 +37,8 @@ def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
+    fs, jvm = file_system(spark, path)
     p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
@@ -55,24 +55,70 @@ def publish_kafka(batch: DataFrame, servers: str, topic: str) -> None:
      .option("kafka.acks", "all").option("topic", topic).save())
 
 
-class BatchLog:
-    """A table made of one folder per micro-batch, replayed batches overwriting."""
-
-    def __init__(self, path: str):
-        self.path = path.rstrip("/")
+class BatchStore:
+    """The outputs of a streaming job, one folder per micro-batch.
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/batch={int(batch_id)}")
+    A batch writes each of its outputs to a hidden folder, which is renamed to
+    ``batch=<id>`` when all are complete.  Readers thus see the whole batch or
+    nothing of it, and a batch that Spark repeats after a failure is skipped if
+    it was published before.  Each batch also stores its own metrics.  The file
+    system must rename folders atomically, as HDFS and local disks do.
+    """
 
-    def read(self, spark: SparkSession, schema=None) -> DataFrame:
-        if not _exists(spark, self.path):
-            if schema is None:
-                raise FileNotFoundError(self.path)
-            return spark.createDataFrame([], schema)
-        return spark.read.parquet(self.path)
+    METRICS = "batch_id bigint, input_rows bigint, rows_written bigint, rejects bigint, duration_ms bigint"
 
+    def __init__(self, path: str):
+        self.path = path.rstrip("/")
 
-def _exists(spark: SparkSession, path: str) -> bool:
+    def batches(self, spark: SparkSession) -> list[int]:
+        """Ids of the published batches, in order."""
+        fs, jvm = file_system(spark, self.path)
+        found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{self.path}/batch=*")) or []
+        return sorted(int(status.getPath().getName().removeprefix("batch=")) for status in found)
+
+    def publish(self, batch: DataFrame, batch_id: int, outputs: Callable[[DataFrame], dict[str, DataFrame]],
+                partition_by: dict[str, str] | None = None, read_once: bool = False) -> None:
+        """Store what ``outputs`` makes of the batch, unless an earlier attempt did.
+
+        A batch of several outputs is kept while they are written, so that it is decoded once.
+        ``read_once`` is for updates of a streaming aggregation, which must not run twice: they
+        have a single output, and their ``input_rows`` stay null.
+        """
+        spark = batch.sparkSession
+        fs, jvm = file_system(spark, self.path)
+        target = jvm.org.apache.hadoop.fs.Path(f"{self.path}/batch={int(batch_id)}")
+        if fs.exists(target):
+            return
+        began, staged, rows = time.monotonic(), f"{self.path}/_staged-{uuid.uuid4().hex}", {}
+        if not read_once:
+            batch = batch.persist()
+        try:
+            for name, df in outputs(batch).items():
+                writer = df.write
+                if name in (partition_by or {}):
+                    writer = writer.partitionBy(partition_by[name])
+                writer.parquet(f"{staged}/output={name}")
+                rows[name] = spark.read.parquet(f"{staged}/output={name}").count()  # from the files' footers
+            written = sum(n for name, n in rows.items() if name != "rejects")
+            metrics = (int(batch_id), None if read_once else batch.count(), written, rows.get("rejects", 0),
+                       int((time.monotonic() - began) * 1000))
+            spark.createDataFrame([metrics], self.METRICS).coalesce(1).write.parquet(f"{staged}/output=metrics")
+        finally:
+            if not read_once:
+                batch.unpersist()
+        if not fs.rename(jvm.org.apache.hadoop.fs.Path(staged), target):
+            raise OSError(f"could not publish {target}")
+
+    def read(self, spark: SparkSession, output: str, batch_id: int | None = None) -> DataFrame | None:
+        """One output over all batches, or of one batch; None before the first."""
+        if batch_id is not None:
+            return spark.read.parquet(f"{self.path}/batch={batch_id}/output={output}")
+        if not self.batches(spark):
+            return None
+        return spark.read.option("basePath", self.path).parquet(f"{self.path}/batch=*/output={output}").drop("output")
+
+
+def file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    return jvm.org.apache.hadoop.fs.Path(path).getFileSystem(conf), jvm

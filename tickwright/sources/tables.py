@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickwright.session import apply_settings
 from tickwright.sources import versioned
 
 
@@ -20,12 +21,10 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | None = None) -> DataFrame:
     """Read one table; a versioned table resolves to its current version.
 
-    Passing ``columns`` prunes the scan to them up front.  Every time in the
-    store is a UTC instant and days and hours are UTC days and hours, so
-    reading a store pins the session time zone to UTC.
+    Passing ``columns`` prunes the scan to them up front.  The session gets the
+    settings that the library's jobs rely on, such as UTC days and hours.
     """
-    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    apply_settings(spark)
     path = table_path(root, name)
     current = versioned.current_path(spark, path)
     df = spark.read.parquet(current or path)

@@ -3,9 +3,8 @@
 Each job reads a table as a stream, does its work per micro-batch with the
 same operators as the batch queries, and records progress in a checkpoint so
 that a restart resumes after the last committed batch.  Sinks are written
-from ``foreachBatch``: append-style outputs go to a ``BatchLog`` (a replayed
-batch overwrites its own folder), and small current-state tables (the
-latest-price snapshot, the firing alerts) are replaced atomically.
+from ``foreachBatch`` through a ``BatchStore``, which publishes all outputs of
+a batch at once and skips a batch that Spark repeats after a failure.
 
 Each catalogue function (``stream_*``) runs its job to the end of the
 available input (``availableNow``) into a fresh folder under the session's
@@ -17,22 +16,40 @@ keep the job running.
 from __future__ import annotations
 
 import time
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwright.functions.columns import mean_half_up
-from tickwright.operators import analytics, frames as FR, latest as L, messages as M
-from tickwright.operators.candles import candles
+from tickwright.operators import analytics, frames as FR, latest as L, messages as M, quality as Q
 from tickwright.plans.jobs import read_current, write_version
 from tickwright.session import fresh_folder
-from tickwright.sources.streams import BatchLog, file_stream
+from tickwright.schemas import TICKER_FRAMES, TOPIC_RECORDS
+from tickwright.sources.streams import BatchStore, file_stream, file_system, publish_kafka
 from tickwright.sources.tables import read_table, table_path
 
 AVAILABLE_NOW = {"availableNow": True}
 WATERMARK = "10 minutes"
 
 
+def store_batches(stream: DataFrame, store: BatchStore, outputs, checkpoint: str, trigger: dict | None = None,
+                  output_mode: str = "append", partition_by: dict[str, str] | None = None):
+    """Publish what ``outputs(batch, batch_id)`` makes of each micro-batch.
+
+    A new checkpoint counts batches from 0, so it needs an unused store.
+    """
+    spark = stream.sparkSession
+    fs, jvm = file_system(spark, checkpoint)
+    if store.batches(spark) and not fs.exists(jvm.org.apache.hadoop.fs.Path(checkpoint)):
+        raise ValueError(f"{store.path} holds batches of another checkpoint")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        store.publish(batch, batch_id, lambda df: outputs(df, batch_id), partition_by, read_once=output_mode == "update")
+
+    return run(stream, handle, checkpoint, trigger, output_mode)
+
+
 def run(stream: DataFrame, handler, checkpoint: str, trigger: dict | None = None,
         output_mode: str = "append", name: str | None = None):
     """Start a ``foreachBatch`` query and, for ``availableNow``, wait for it."""
@@ -50,72 +67,74 @@ def run(stream: DataFrame, handler, checkpoint: str, trigger: dict | None = None
 
 # Feed normalisation -------------------------------------------------------------
 
-def normalize_frames_job(frames: DataFrame, out: str, checkpoint: str, trigger=None):
-    """Frames to tick messages: accepted ones published to ``out/topic`` (JSON
-    ``value`` plus the message columns), rejects with reasons to
-    ``out/rejects``.  Stateless; the fallback time is each frame's receive
-    time, so a replayed batch yields the same messages."""
-    topic, rejects = BatchLog(f"{out}/topic"), BatchLog(f"{out}/rejects")
+def normalize_frames_job(frames: DataFrame, out: str, checkpoint: str, trigger=None, kafka: tuple[str, str] | None = None):
+    """Frames to tick messages: accepted ones as output ``topic`` (JSON ``value``
+    plus the message columns), rejects with reasons as ``rejects``.  Stateless; the
+    fallback time is each frame's receive time, so a replayed batch yields the
+    same messages.  With ``kafka`` (servers, topic) the messages also go to the
+    broker, at least once, before the batch is published."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        c = FR.classify_frames(batch)
-        accepted = c.where(F.col("reason").isNull()).select(*FR.MESSAGE_COLUMNS)
-        body = F.struct("symbol", "price", "timestamp", "event_time", "volume", "high", "low", "open", "trades")
-        topic.write(accepted.select("*", F.encode(F.to_json(body, {"ignoreNullFields": "false"}), "UTF-8")
-                                    .alias("value")), batch_id)
-        rejects.write(c.where(F.col("reason").isNotNull() & (F.col("reason") != "skipped"))
-                      .select("frame_id", "reason"), batch_id)
+    def outputs(batch: DataFrame, _: int) -> dict[str, DataFrame]:
+        accepted = batch.where(F.col("reason").isNull()).select(*FR.MESSAGE_COLUMNS)
+        if kafka:
+            publish_kafka(FR.tick_message_json(accepted), *kafka)
+        return {"topic": accepted.select("*", FR.message_value().alias("value")),
+                "rejects": batch.where(F.col("reason").isNotNull() & (F.col("reason") != "skipped"))
+                .select("frame_id", "reason")}
 
-    return run(frames, handle, checkpoint, trigger)
+    return store_batches(FR.classify_frames(frames), BatchStore(out), outputs, checkpoint, trigger)
 
 
 def stream_normalize_frames(spark: SparkSession, root: str) -> DataFrame:
     """Continuously normalise ticker frames into published tick messages."""
     out = fresh_folder(spark, "normalize_frames")
-    frames = file_stream(spark, table_path(root, "ticker_frames"))
-    normalize_frames_job(frames, out, f"{out}/_checkpoint")
-    return BatchLog(f"{out}/topic").read(spark).select(*FR.MESSAGE_COLUMNS)
+    frames = file_stream(spark, table_path(root, "ticker_frames"), schema=TICKER_FRAMES)
+    normalize_frames_job(frames, out, f"{out}-checkpoint")
+    return BatchStore(out).read(spark, "topic").select(*FR.MESSAGE_COLUMNS)
 
 
 # Ingest ----------------------------------------------------------------------------
 
 def ingest_job(records: DataFrame, out: str, checkpoint: str, trigger=None):
-    """Topic records to stored ticks.  Each micro-batch appends its accepted
-    ticks (ids hashed from partition and offset) to ``out/ticks`` and its
-    rejects to ``out/rejects``, committed together with the batch's offsets
-    in the checkpoint."""
-    ticks, rejects = BatchLog(f"{out}/ticks"), BatchLog(f"{out}/rejects")
+    """Topic records to stored ticks.  Each micro-batch publishes its accepted
+    ticks (output ``ticks``, with ids made of partition and offset) together
+    with its ``rejects``."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        c = M.classify_messages(batch)
-        accepted = c.where(F.col("reason").isNull()).select(*M.ACCEPTED_COLUMNS)
-        ticks.write(M.stamp_ticks(accepted), batch_id)
-        rejects.write(c.where(F.col("reason").isNotNull()).select("partition", "offset", "reason"), batch_id)
+    def outputs(batch: DataFrame, _: int) -> dict[str, DataFrame]:
+        return {"ticks": M.stamp_ticks(batch.where(F.col("reason").isNull()).select(*M.ACCEPTED_COLUMNS)),
+                "rejects": batch.where(F.col("reason").isNotNull()).select("partition", "offset", "reason")}
 
-    return run(records, handle, checkpoint, trigger)
+    return store_batches(M.classify_messages(records), BatchStore(out), outputs, checkpoint, trigger)
 
 
 def read_ingested(spark: SparkSession, out: str) -> DataFrame:
-    return BatchLog(f"{out}/ticks").read(spark).select(*M.ACCEPTED_COLUMNS)
+    return BatchStore(out).read(spark, "ticks").select(*M.ACCEPTED_COLUMNS)
 
 
 def stream_ingest_messages(spark: SparkSession, root: str) -> DataFrame:
     """Continuously ingest topic messages into the tick table."""
     out = fresh_folder(spark, "ingest")
-    ingest_job(file_stream(spark, table_path(root, "topic_records")), out, f"{out}/_checkpoint")
+    ingest_job(file_stream(spark, table_path(root, "topic_records"), schema=TOPIC_RECORDS), out, f"{out}-checkpoint")
     return read_ingested(spark, out)
 
 
-def resume_ingest_after_stop(spark: SparkSession, root: str) -> DataFrame:
-    """Ingest, stop, and resume from the same checkpoint until drained.
+def resume_ingest_after_stop(spark: SparkSession, root: str, files: int = 4) -> DataFrame:
+    """Stop a running ingest after its first micro-batch, then resume it until drained.
 
-    The second run finds every offset committed and adds nothing; the tick
-    table equals one uninterrupted ingest.
+    The topic is first landed as several files in offset order, which makes as many
+    micro-batches.  The stop may well fall inside the second one.
     """
     out = fresh_folder(spark, "ingest_resume")
-    path = table_path(root, "topic_records")
-    for _ in range(2):
-        ingest_job(file_stream(spark, path, max_files_per_trigger=1), out, f"{out}/_checkpoint")
+    read_table(spark, root, "topic_records").repartitionByRange(files, "offset").write.parquet(f"{out}-landed")
+
+    def records() -> DataFrame:
+        return file_stream(spark, f"{out}-landed", max_files_per_trigger=1, schema=TOPIC_RECORDS)
+
+    running = ingest_job(records(), out, f"{out}-checkpoint", trigger={"processingTime": "0 seconds"})
+    while running.isActive and not BatchStore(out).batches(spark):
+        time.sleep(0.05)
+    running.stop()
+    ingest_job(records(), out, f"{out}-checkpoint")
     return read_ingested(spark, out)
 
 
@@ -152,25 +171,20 @@ def candle_stream_job(ticks: DataFrame, out: str, checkpoint: str, widths=(1, 5)
     ``current_stream_candles``).  A tick later than the watermark is left out
     of its candle; it stays in the tick table for backfill.
     """
-    queries = []
-    for w in widths:
-        log = BatchLog(f"{out}/candles_{w}m")
-
-        def handle(batch: DataFrame, batch_id: int, log=log, w=w) -> None:
-            log.write(_finish_stream_candles(batch, w).withColumn("batch_id", F.lit(batch_id)), batch_id)
-
-        queries.append(run(_candle_stream(ticks, w), handle, f"{checkpoint}/{w}m", trigger, output_mode="update"))
-    return queries
+    return [store_batches(_candle_stream(ticks, w), BatchStore(f"{out}/candles_{w}m"),
+                          lambda batch, _, w=w: {"candles": _finish_stream_candles(batch, w)},
+                          f"{checkpoint}/{w}m", trigger, output_mode="update")
+            for w in widths]
 
 
 def current_stream_candles(spark: SparkSession, out: str, widths=(1, 5)) -> DataFrame:
     """The upserted candle tables: newest batch's row per (width, symbol, window)."""
     parts = []
     for w in widths:
-        log = spark.read.parquet(f"{out}/candles_{w}m")
-        cols = [c for c in log.columns if c not in ("batch_id", "batch")]
+        log = BatchStore(f"{out}/candles_{w}m").read(spark, "candles")
+        cols = [c for c in log.columns if c != "batch"]
         cur = (log.groupBy("width_minutes", "symbol", "window_start")
-               .agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("r"))
+               .agg(F.max_by(F.struct(*cols), F.col("batch")).alias("r"))
                .select(*[F.col(f"r.{c}").alias(c) for c in cols]))
         parts.append(cur)
     out_df = parts[0]
@@ -209,89 +223,81 @@ def stream_latest_prices(spark: SparkSession, root: str) -> DataFrame:
     return read_current(spark, f"{out}/snapshot").select(*L.SNAPSHOT_COLUMNS)
 
 
+TICK_COLUMNS = ["id", "symbol", "price", "timestamp", "event_time", "volume", "created_at"]
+
+
 def dedup_stream_job(ticks: DataFrame, out: str, checkpoint: str, trigger=None):
-    """Drop redelivered ticks: a streaming aggregation keyed by
-    ``(symbol, timestamp)`` keeps the smallest-id row of each key in the state
-    store, however late a repeat arrives.  Update mode emits the keys a batch
-    touched; the current table keeps the newest emission per key."""
-    cols = ["id", "symbol", "price", "timestamp", "event_time", "volume", "created_at"]
-    state = (ticks.groupBy("symbol", "timestamp")
-             .agg(F.min_by(F.struct(*cols), F.col("id")).alias("r")))
-    log = BatchLog(out)
+    """Drop redelivered ticks: of each symbol and millisecond only the first copy
+    is published, once, however late a repeat arrives.
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        log.write(batch.select(*[F.col(f"r.{c}").alias(c) for c in cols], F.lit(batch_id).alias("batch_id")),
-                  batch_id)
+    A batch is reduced to the smallest id per key and compared with the keys
+    already stored for the same days, so no state grows with the history.
+    """
+    store = BatchStore(out)
 
-    return run(state, handle, checkpoint, trigger, output_mode="update")
+    def outputs(batch: DataFrame, _: int) -> dict[str, DataFrame]:
+        spark = batch.sparkSession
+        day = F.to_date(F.timestamp_millis("timestamp"))
+        first = Q.dedup_ticks(batch).select(*TICK_COLUMNS).withColumn("day", day)
+        stored = store.read(spark, "ticks")
+        if stored is not None:
+            days = [r.day for r in first.select("day").distinct().collect()]  # one row per calendar day
+            known = stored.where(F.col("day").isin(days)).select("day", "symbol", "timestamp")
+            first = first.join(known, ["day", "symbol", "timestamp"], "left_anti")
+        return {"ticks": first}
+
+    return store_batches(ticks, store, outputs, checkpoint, trigger, partition_by={"ticks": "day"})
 
 
 def stream_dedup_ticks(spark: SparkSession, root: str) -> DataFrame:
     """Drop redelivered ticks from the tick stream, keeping the first copy."""
     out = fresh_folder(spark, "stream_dedup")
-    dedup_stream_job(file_stream(spark, table_path(root, "ticks")), f"{out}/ticks", f"{out}/_checkpoint")
-    log = spark.read.parquet(f"{out}/ticks")
-    cols = ["id", "symbol", "price", "timestamp", "event_time", "volume", "created_at"]
-    return (log.groupBy("symbol", "timestamp").agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("r"))
-            .select(*[F.col(f"r.{c}").alias(c) for c in cols]))
+    dedup_stream_job(file_stream(spark, table_path(root, "ticks")), out, f"{out}-checkpoint")
+    return BatchStore(out).read(spark, "ticks").select(*TICK_COLUMNS)
 
 
 def alert_stream_job(ticks: DataFrame, rules: DataFrame, out: str, checkpoint: str, trigger=None):
-    """Keep the firing alert set current.  Each micro-batch refreshes the
-    latest-price snapshot, joins it with the static rules, replaces the firing
-    set and logs what started or stopped firing in ``out/changes``."""
-    changes = BatchLog(f"{out}/changes")
-    snapshot_table, firing_table = f"{out}/snapshot", f"{out}/firing"
+    """Keep the firing alert set current.  Each micro-batch publishes the
+    latest-price ``snapshot``, the ``firing`` set and the ``changes`` since the batch
+    before it, together: a repeated batch compares with the same earlier set."""
+    store = BatchStore(out)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def outputs(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
         spark = batch.sparkSession
-        previous = read_current(spark, snapshot_table)
-        fresh = L.latest_ticks(batch)
-        snap = fresh if previous is None else L.refresh_snapshot(previous, fresh)
-        snap = write_version(snap, snapshot_table)
-        firing = analytics.price_alerts(snap, rules)
-        before = read_current(spark, firing_table)
-        firing = write_version(firing, firing_table)
-        if before is None:
-            before = spark.createDataFrame([], firing.schema)
+        snapshot = L.latest_ticks(batch)
+        earlier = [b for b in store.batches(spark) if b < batch_id]
+        if earlier:
+            snapshot = L.refresh_snapshot(store.read(spark, "snapshot", earlier[-1]), snapshot)
+        firing = analytics.price_alerts(snapshot, rules)
+        before = store.read(spark, "firing", earlier[-1]) if earlier else firing.limit(0)
         started = firing.join(before.select("rule_id"), "rule_id", "left_anti").withColumn("change", F.lit("start"))
         stopped = before.join(firing.select("rule_id"), "rule_id", "left_anti").withColumn("change", F.lit("stop"))
-        changes.write(started.unionByName(stopped), batch_id)
+        return {"snapshot": snapshot, "firing": firing, "changes": started.unionByName(stopped)}
 
-    return run(ticks, handle, checkpoint, trigger)
+    return store_batches(ticks, store, outputs, checkpoint, trigger)
 
 
 def stream_price_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Keep the set of firing price alerts current as ticks stream in."""
     out = fresh_folder(spark, "stream_alerts")
     rules = read_table(spark, root, "alert_rules")
-    alert_stream_job(file_stream(spark, table_path(root, "ticks")), rules, out, f"{out}/_checkpoint")
-    return read_current(spark, f"{out}/firing")
+    alert_stream_job(file_stream(spark, table_path(root, "ticks")), rules, out, f"{out}-checkpoint")
+    return BatchStore(out).read(spark, "firing", BatchStore(out).batches(spark)[-1])
 
 
 # Metrics ------------------------------------------------------------------------------
 
+def batch_metrics(spark: SparkSession, stores: dict[str, str]) -> DataFrame:
+    """Input, written and rejected rows and duration of every published batch, by job name."""
+    found = [(job, BatchStore(path).read(spark, "metrics")) for job, path in stores.items()]
+    return reduce(DataFrame.unionByName, [df.drop("batch").select(F.lit(job).alias("job"), "*")
+                                          for job, df in found if df is not None])
+
+
 def run_metrics(spark: SparkSession, root: str) -> DataFrame:
-    """Rows written and duration per micro-batch of the candle stream and the
-    ingest, and per run of the batch candle job, from Spark's own progress
-    reports and ``observe`` metrics."""
-    rows = []
+    """Rows and duration per micro-batch of the candle streams and the ingest."""
     out = fresh_folder(spark, "metrics")
-    ticks = file_stream(spark, table_path(root, "ticks"))
-    for q in candle_stream_job(ticks, out, f"{out}/_checkpoint"):
-        for p in q.recentProgress:
-            rows.append(("stream_candles", int(p["batchId"]), int(p["numInputRows"]),
-                         int(p["sink"].get("numOutputRows", -1) if isinstance(p.get("sink"), dict) else -1),
-                         int(p["durationMs"].get("triggerExecution", 0))))
-    q = ingest_job(file_stream(spark, table_path(root, "topic_records")), f"{out}/ingest", f"{out}/_ingest_ck")
-    for p in q.recentProgress:
-        rows.append(("stream_ingest", int(p["batchId"]), int(p["numInputRows"]), -1,
-                     int(p["durationMs"].get("triggerExecution", 0))))
-    obs = Observation("candles_1m")
-    started = time.time()
-    built = candles(read_table(spark, root, "ticks"), 1).observe(obs, F.count(F.lit(1)).alias("rows"))
-    built.write.mode("overwrite").parquet(f"{out}/candles_batch")
-    rows.append(("batch_candles_1m", 0, -1, int(obs.get["rows"]), int((time.time() - started) * 1000)))
-    return spark.createDataFrame(rows, "job string, batch_id bigint, input_rows bigint, rows_written bigint, "
-                                       "duration_ms bigint")
-
+    candle_stream_job(file_stream(spark, table_path(root, "ticks")), f"{out}/candles", f"{out}/candles-checkpoint")
+    ingest_job(file_stream(spark, table_path(root, "topic_records")), f"{out}/ingest", f"{out}/ingest-checkpoint")
+    return batch_metrics(spark, {"candles_1m": f"{out}/candles/candles_1m", "candles_5m": f"{out}/candles/candles_5m",
+                                 "ingest": f"{out}/ingest"})
