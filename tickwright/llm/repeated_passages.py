@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwright.llm.words import Words, pieces
+from tickwright.llm.words import Words, mix, pieces
 from tickwright.session import fresh_folder
 
 PASSAGE_WORDS = 13
@@ -98,11 +98,12 @@ def pack_runs(documents: DataFrame, width: int, buckets: int, exact: bool) -> Da
     return documents.mapInArrow(run, PACKED)
 
 
-def meet(packed: DataFrame, exact: bool) -> DataFrame:
+def meet(packed: DataFrame, buckets: int, exact: bool) -> DataFrame:
     """Documents with the first words of their runs that others share (doc, hits).
 
     Exact runs count for all documents but the smallest key's; others for every document, if one
-    of them has the run as a block.
+    of them has the run as a block.  What each hash range finds is packed once more, by the
+    documents' own hashes, on its way to one row per document.
     """
 
     def unpack(row: dict) -> tuple[np.ndarray, np.ndarray]:
@@ -132,14 +133,25 @@ def meet(packed: DataFrame, exact: bool) -> DataFrame:
                                    & np.logical_or.reduceat(blocks[order], starts), sizes)
             found.append((docs[shared], places[shared]))
         docs, places = (np.concatenate(side) for side in zip(*found))
+        part = (mix(docs.astype(np.uint64)) % np.uint64(buckets)).astype(np.int32)
+        order = np.argsort(part, kind="stable")
+        bounds = np.searchsorted(part[order], np.arange(buckets + 1))
+        filled = np.flatnonzero(np.diff(bounds)).tolist()
+        cut = [order[bounds[i]:bounds[i + 1]] for i in filled]
+        return pa.table({"part": pa.array(filled, pa.int32()), "docs": pa.array([docs[o].tobytes() for o in cut], pa.binary()),
+                         "places": pa.array([places[o].tobytes() for o in cut], pa.binary())})
+
+    def gather(rows: pa.Table) -> pa.Table:
+        docs = np.frombuffer(b"".join(rows["docs"].to_pylist()), "<i8")
+        places = np.frombuffer(b"".join(rows["places"].to_pylist()), "<i4")
         order = np.argsort(docs, kind="stable")
         docs, places = docs[order], places[order]
-        starts = np.flatnonzero(np.append(True, docs[1:] != docs[:-1])) if len(docs) else np.zeros(0, np.int64)
+        starts = np.flatnonzero(np.append(True, docs[1:] != docs[:-1]))
         hits = pa.ListArray.from_arrays(pa.array(np.append(starts, len(docs)), pa.int32()), pa.array(places))
         return pa.table({"doc": docs[starts], "hits": hits})
 
-    return (packed.groupBy("bucket").applyInArrow(group, "doc long, hits array<int>")
-            .groupBy("doc").agg(F.flatten(F.collect_list("hits")).alias("hits")))
+    return (packed.groupBy("bucket").applyInArrow(group, "part int, docs binary, places binary")
+            .groupBy("part").applyInArrow(gather, "doc long, hits array<int>"))
 
 
 def repeated_passages(documents: DataFrame) -> DataFrame:
@@ -147,9 +159,9 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     spark = documents.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     folder = fresh_folder(spark, "met-blocks")
-    meet(pack_runs(documents, BLOCK_WORDS, buckets, exact=False), exact=False).write.parquet(folder)
+    meet(pack_runs(documents, BLOCK_WORDS, buckets, exact=False), buckets, exact=False).write.parquet(folder)
     return meet(pack_runs(documents.join(spark.read.parquet(folder), "doc"), PASSAGE_WORDS, buckets, exact=True),
-                exact=True)
+                buckets, exact=True)
 
 
 def without_repeats(text: bytes, passages: np.ndarray) -> tuple[int, list[bytes]]:
