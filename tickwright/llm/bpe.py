@@ -157,9 +157,8 @@ class BytePairs:
             else:
                 # Each blank belongs to the word behind it.
                 cut.append(text.replace(" ", "\0 ").split("\0") if "\0" not in text else CHUNK.findall(text))
-        look_up = self.cache.get
-        fresh = {c for chunks in cut for c, ids in zip(chunks, map(look_up, chunks)) if ids is None} - {""}
         self.cache[""] = b""
+        fresh = set(chain.from_iterable(cut)).difference(self.cache)
         if fresh:
             self._learn(list(fresh))
         return [b"".join(map(self.cache.__getitem__, chunks)) for chunks in cut]

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from tokenizers import Tokenizer
 
 from tickwright.llm.words import offsets_and_bytes, pieces
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 1_500_000
 WORDS_PER_CALL = 100
 BLOCK_TOKENS = 1 << 20
 SEPARATORS = "|^~`"
@@ -102,7 +103,7 @@ class WordEncoder:
         offsets, data = offsets_and_bytes(texts)
         raw, bounds = data.tobytes(), offsets.tolist()
         cut = [raw[a:b].split() for a, b in zip(bounds, bounds[1:])]
-        fresh = {w for words in cut for w, ids in zip(words, map(self.cache.get, words)) if ids is None}
+        fresh = set(chain.from_iterable(cut)).difference(self.cache)
         if fresh:
             self._learn(list(fresh))
         return [b"".join(map(self.cache.__getitem__, words)) for words in cut]
