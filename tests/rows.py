@@ -8,7 +8,8 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("ticks", "candles_1m", "candles_5m", "price_snapshot", "alert_rules", "ticker_frames", "topic_records")
+TABLES = ("ticks", "candles_1m", "candles_5m", "price_snapshot", "alert_rules", "ticker_frames", "topic_records",
+          "trades")
 
 
 def duck(store: str) -> duckdb.DuckDBPyConnection:

@@ -121,11 +121,11 @@ def test_replay_frames_rounds_and_limits(spark):
                 '{"s":"AAA","E":1704103200000}']
     df = spark.createDataFrame([(i, received, p) for i, p in enumerate(payloads)],
                                "frame_id bigint, received_at timestamp, payload string")
-    ticks, rejects = FR.frames_to_ticks(df)
-    got = {r["frame_id"]: r for r in ticks.collect()}
+    rows = FR.classify_as_ticks(df)
+    got = {r["frame_id"]: r for r in rows.where("reason is null").collect()}
     assert got[0]["price"] == Decimal("0.00000001")
     assert got[3]["price"] == Decimal("0E-8") and got[3]["volume"] == Decimal("0E-8")
-    assert {r["frame_id"]: r["reason"] for r in rejects.collect()} == {1: "bad_number", 2: "symbol_too_long"}
+    assert {r["frame_id"]: r["reason"] for r in rows.where("reason is not null").collect()} == {1: "bad_number", 2: "symbol_too_long"}
 
 
 # Made-up messages for the test: the fields that differ from a good one, or a whole text.

@@ -337,7 +337,71 @@ FROM cand QUALIFY row_number() OVER (PARTITION BY width_minutes, symbol, window_
 STREAM_CANDLES = " UNION ALL ".join(
     f"SELECT {w}::INTEGER AS width_minutes, * FROM ({_candles(w * MINUTE_US)})" for w in (1, 5))
 
+OHLC_GAPS = """
+SELECT symbol, window_start + INTERVAL 1 MINUTE AS gap_start, next AS gap_end,
+       date_diff('minute', window_start, next) - 1 AS missing_windows
+FROM (SELECT *, lead(window_start) OVER (PARTITION BY symbol ORDER BY window_start) AS next
+      FROM (SELECT DISTINCT symbol, window_start FROM candles_1m))
+WHERE next > window_start + INTERVAL 1 MINUTE
+"""
+
+FILL_CANDLE_GAPS = f"""
+WITH c AS {_CURRENT.format(log="candles_1m")},
+minutes AS (SELECT symbol, unnest(generate_series(min(window_start), max(window_start), INTERVAL 1 MINUTE)) AS m
+            FROM c GROUP BY symbol)
+SELECT symbol, m AS window_start, m + INTERVAL 1 MINUTE AS window_end,
+       CASE WHEN window_start = m THEN open_price ELSE close_price END AS open_price, close_price,
+       CASE WHEN window_start = m THEN high_price ELSE close_price END AS high_price,
+       CASE WHEN window_start = m THEN low_price ELSE close_price END AS low_price,
+       CASE WHEN window_start = m THEN avg_price ELSE close_price END AS avg_price,
+       CASE WHEN window_start = m THEN total_volume END AS total_volume,
+       CASE WHEN window_start = m THEN trade_count ELSE 0 END AS trade_count, window_start <> m AS filled
+FROM minutes ASOF JOIN (SELECT symbol AS s, * EXCLUDE (symbol) FROM c) ON symbol = s AND m >= window_start
+"""
+
+PRICE_INDICATORS = f"""
+WITH c AS (SELECT symbol, window_start, close_price,
+                  row_number() OVER w AS place, close_price - lag(close_price) OVER w AS change
+           FROM {_CURRENT.format(log="candles_5m")} WINDOW w AS (PARTITION BY symbol ORDER BY window_start)),
+s AS (SELECT *, (sum(close_price) OVER a)::DOUBLE / 20 AS mean, stddev_pop(close_price::DOUBLE) OVER a AS spread,
+             (sum(greatest(change, 0)) OVER r)::DOUBLE AS rises, (sum(greatest(-change, 0)) OVER r)::DOUBLE AS falls
+      FROM c WINDOW a AS (PARTITION BY symbol ORDER BY window_start ROWS 19 PRECEDING),
+                    r AS (PARTITION BY symbol ORDER BY window_start ROWS 13 PRECEDING))
+SELECT symbol, window_start, close_price, CASE WHEN place >= 20 THEN mean END AS sma_20,
+       CASE WHEN place >= 20 THEN mean + 2 * spread END AS upper_band,
+       CASE WHEN place >= 20 THEN mean - 2 * spread END AS lower_band,
+       CASE WHEN place >= 15 AND rises + falls > 0 THEN 100 * rises / (rises + falls) END AS rsi_14
+FROM s
+"""
+
+_WEIGHED = "CASE WHEN quantity > 0 THEN (quantity * 100000000)::HUGEINT END"
+VWAP_CANDLES = f"""
+WITH t AS (SELECT * FROM trades QUALIFY row_number() OVER (PARTITION BY symbol, trade_no ORDER BY id) = 1),
+w AS (SELECT *, {_BUCKET.format(t="event_time", w="(width_minutes * 60000000)")} AS ws
+      FROM t, (VALUES (1), (5)) AS widths(width_minutes))
+SELECT width_minutes, symbol, ws AS window_start, ws + to_minutes(width_minutes) AS window_end,
+       arg_min(price, (epoch_us(event_time), trade_no)) AS open_price,
+       arg_max(price, (epoch_us(event_time), trade_no)) AS close_price,
+       max(price) AS high_price, min(price) AS low_price,
+       (((2 * sum((price * 100000000)::HUGEINT * {_WEIGHED})::HUGEINT + sum({_WEIGHED})::HUGEINT)
+         // (2 * sum({_WEIGHED})::HUGEINT))::DECIMAL(38,0) * 0.00000001)::DECIMAL(20,8) AS vwap,
+       sum(CASE WHEN quantity > 0 THEN quantity END)::DECIMAL(30,8) AS volume, count(*) AS trade_count
+FROM w GROUP BY width_minutes, symbol, ws
+"""
+
+REPAIR_TICKS = """
+WITH f AS (SELECT * REPLACE (CASE WHEN timestamp < 100000000000 THEN timestamp * 1000 ELSE timestamp END AS timestamp)
+           FROM ticks)
+SELECT * REPLACE (make_timestamp(timestamp * 1000) AS event_time) FROM f WHERE price <> 0
+QUALIFY row_number() OVER (PARTITION BY symbol, price, timestamp, volume ORDER BY id) = 1
+"""
+
 BY_QUERY = {
+    "ohlc_gaps": OHLC_GAPS,
+    "fill_candle_gaps": FILL_CANDLE_GAPS,
+    "price_indicators": PRICE_INDICATORS,
+    "vwap_candles": VWAP_CANDLES,
+    "repair_ticks": REPAIR_TICKS,
     "candles_1min": CANDLES_1MIN,
     "candles_5min": CANDLES_5MIN,
     "candles_any_width": CANDLES_15MIN,

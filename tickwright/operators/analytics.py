@@ -91,10 +91,10 @@ def price_histogram(ticks: DataFrame, bins: int = 20) -> DataFrame:
     ``min(floor((price - lo) * bins / (hi - lo)) + 1, bins)`` computed exactly
     on decimals, so ``hi`` lands in the last bin; all prices share bin 1 when
     ``lo = hi``.  The bounds come from a per-symbol aggregate joined back on
-    the symbol; it holds one row per symbol in the input.
+    the symbol; it holds one row per listed symbol, few enough to broadcast.
     """
     bounds = ticks.groupBy("symbol").agg(F.min("price").alias("lo"), F.max("price").alias("hi"))
-    j = ticks.select("symbol", "price").join(bounds, "symbol")
+    j = ticks.select("symbol", "price").join(F.broadcast(bounds), "symbol")
     span = F.col("hi") - F.col("lo")
     raw_bin = floor_ratio(units(F.col("price") - F.col("lo")) * F.lit(bins), units(span)) + 1
     b = F.when(span == 0, F.lit(1)).otherwise(F.least(raw_bin, F.lit(bins))).cast("int")
@@ -176,74 +176,32 @@ def price_alerts(ticks: DataFrame, rules: DataFrame) -> DataFrame:
             .select("rule_id", "symbol", "threshold", "price", "event_time"))
 
 
-def price_band(price: Column) -> Column:
-    """A coarse, order-preserving band of a price: decimal exponent and the
-    first three significant digits.  Non-positive prices share the lowest
-    exponent.  Bands never decrease as the price grows, so every price in a
-    higher band is strictly greater than every price in a lower one."""
-    d = price.cast("double")
-    e = F.when(d > 0, F.floor(F.log10(d))).otherwise(F.lit(-400)).cast("int")
-    lead = F.when(d > 0, F.floor(d / F.pow(F.lit(10.0), e - 2))).otherwise(d)
-    return F.struct(e.alias("e"), lead.cast("double").alias("lead"))
-
-
 def alert_first_crossings(ticks: DataFrame, rules: DataFrame) -> DataFrame:
     """For each rule, the first tick priced above its threshold and how many were.
 
-    Crossing sets are nested: a tick above a threshold is above every lower
-    one.  Ticks are therefore reduced to price levels per symbol, and each
-    rule sums the levels above it in two steps that never pair ticks with
-    rules:
-
-    1. whole price bands above the rule's band, through a running total over
-       the per-symbol band totals (bands per symbol are bounded by the number
-       of three-digit mantissas and exponents);
-    2. levels inside the rule's own band, through a running total over the
-       levels and rules of that one (symbol, band).
-
-    All tick work is partial aggregation keyed by price level, so a hot
-    symbol is split across tasks.
+    A symbol's thresholds cut its prices into steps.  Ticks are summed up per step, in
+    partial aggregates that split a hot symbol across tasks, and a rule adds up the
+    steps above its threshold: as many rows per symbol as it has rules, whatever the
+    number of ticks or prices.
     """
-    first = F.struct("event_time", "id", "price")
-    levels = (ticks.select("symbol", "price", price_band(F.col("price")).alias("band"), first.alias("first"))
-              .groupBy("symbol", "band", "price")
-              .agg(F.count(F.lit(1)).alias("n"), F.min("first").alias("first")))
-    r = rules.where(F.col("threshold").isNotNull()).select(
+    rules = rules.where(F.col("threshold").isNotNull()).select(
         "rule_id", normalize_symbol(F.col("symbol")).alias("symbol"), "threshold")
-    r = r.withColumn("band", price_band(F.col("threshold")))
-
-    # Step 1: totals of the bands strictly above each rule's band.
-    band_totals = levels.groupBy("symbol", "band").agg(F.sum("n").alias("n"), F.min("first").alias("first"))
-    rule_bands = r.select("symbol", "band").distinct()
-    band_rows = (band_totals.select("symbol", "band", F.lit(1).alias("kind"), "n", "first")
-                 .unionByName(rule_bands.select("symbol", "band", F.lit(0).alias("kind"),
-                                                F.lit(None).cast("bigint").alias("n"),
-                                                F.lit(None).cast(band_totals.schema["first"].dataType).alias("first"))))
-    above = Window.partitionBy("symbol").orderBy(F.col("band").desc(), F.col("kind").asc()) \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    higher = (band_rows.select("symbol", "band", "kind", F.sum("n").over(above).alias("n_hi"),
-                               F.min("first").over(above).alias("first_hi"))
-              .where(F.col("kind") == 0).drop("kind"))
-
-    # Step 2: levels inside the rule's own band priced above the threshold.
-    in_band = (levels.select("symbol", "band", F.col("price").alias("value"), F.lit(1).alias("kind"),
-                             F.lit(None).cast("bigint").alias("rule_id"), "n", "first")
-               .unionByName(r.select("symbol", "band", F.col("threshold").alias("value"), F.lit(0).alias("kind"),
-                                     "rule_id", F.lit(None).cast("bigint").alias("n"),
-                                     F.lit(None).cast(levels.schema["first"].dataType).alias("first"))))
-    inside = Window.partitionBy("symbol", "band").orderBy(F.col("value").desc(), F.col("kind").asc()) \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = (in_band.select("rule_id", F.sum("n").over(inside).alias("n_in"),
-                            F.min("first").over(inside).alias("first_in"), "kind")
-             .where(F.col("kind") == 0).drop("kind"))
-
-    joined = r.join(local, "rule_id").join(higher, ["symbol", "band"], "left")
-    n = F.coalesce(F.col("n_in"), F.lit(0)) + F.coalesce(F.col("n_hi"), F.lit(0))
-    first_tick = F.least(F.col("first_in"), F.col("first_hi"))
-    out = joined.select("rule_id", "symbol", "threshold", first_tick.alias("f"), n.cast("bigint").alias("breach_ticks"))
-    return out.where(F.col("breach_ticks") > 0).select(
-        "rule_id", "symbol", "threshold", F.col("f.id").alias("tick_id"), F.col("f.event_time").alias("event_time"),
-        F.col("f.price").alias("price"), "breach_ticks")
+    cuts = rules.groupBy("symbol").agg(F.array_sort(F.collect_set("threshold")).alias("cuts"))
+    step = F.size(F.filter("cuts", lambda cut: cut < F.col("price")))
+    steps = (ticks.select("symbol", "price", "event_time", "id").join(cuts, "symbol")
+             .groupBy("symbol", step.alias("step"))
+             .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("event_time", "id", "price")).alias("first")))
+    own = (rules.join(cuts, "symbol")
+           .select("symbol", F.array_position("cuts", F.col("threshold")).cast("int").alias("step"),
+                   F.struct("rule_id", "threshold").alias("rule")))
+    both = steps.unionByName(own, allowMissingColumns=True)
+    # Highest step first, and ticks of a step before the rules whose threshold it has just passed.
+    above = (Window.partitionBy("symbol").orderBy(F.desc("step"), F.col("rule").isNotNull())
+             .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    totals = both.select("symbol", "rule", F.sum("n").over(above).alias("breach_ticks"), F.min("first").over(above).alias("f"))
+    return totals.where(F.col("rule").isNotNull() & (F.col("breach_ticks") > 0)).select(
+        "rule.rule_id", "symbol", "rule.threshold", F.col("f.id").alias("tick_id"),
+        F.col("f.event_time").alias("event_time"), F.col("f.price").alias("price"), "breach_ticks")
 
 
 def stale_symbols(ticks: DataFrame, snapshot: DataFrame, as_of, max_age: dt.timedelta) -> DataFrame:

@@ -163,13 +163,12 @@ def tick_message_json(messages: DataFrame) -> DataFrame:
     return messages.select(F.col("symbol").cast("binary").alias("key"), message_value().alias("value"))
 
 
-def frames_to_ticks(frames: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Accepted frames straight to tick rows, with the tick table's rules.
+def classify_as_ticks(frames: DataFrame) -> DataFrame:
+    """Every frame as a tick row with ``reason``, by the rules of the feed and of the tick table.
 
-    Besides the producer's rules a row is rejected (``symbol_too_long``,
-    ``bad_number``) when the symbol exceeds 20 characters or the price or
-    volume, rounded half-up to 8 places, reaches 10^12.  Returns
-    ``(ticks, rejects)``; ticks keep ``frame_id`` for lineage.
+    Besides the feed's rules a row is rejected (``symbol_too_long``, ``bad_number``)
+    when the symbol exceeds 20 characters or the price or volume, rounded half-up to 8
+    places, reaches 10^12.  Ticks keep ``frame_id`` for lineage.
     """
     c = classify_frames(frames)
     price8 = price_8(F.col("price"))
@@ -177,9 +176,5 @@ def frames_to_ticks(frames: DataFrame) -> tuple[DataFrame, DataFrame]:
     reason = (F.when(F.col("reason").isNotNull(), F.col("reason"))
               .when(F.length("symbol") > 20, F.lit("symbol_too_long"))
               .when(price8.isNull() | volume8.isNull(), F.lit("bad_number")))
-    checked = c.select(
-        "frame_id", reason.alias("reason"), "symbol", price8.alias("price"),
-        "timestamp", F.timestamp_millis("timestamp").alias("event_time"), volume8.alias("volume"))
-    ticks = checked.where(F.col("reason").isNull()).drop("reason")
-    rejects = checked.where(F.col("reason").isNotNull() & (F.col("reason") != "skipped")).select("frame_id", "reason")
-    return ticks, rejects
+    return c.select("frame_id", reason.alias("reason"), "symbol", price8.alias("price"), "timestamp",
+                    F.timestamp_millis("timestamp").alias("event_time"), volume8.alias("volume"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwright.functions.columns import bucket_start
@@ -78,6 +78,45 @@ def read_current(spark: SparkSession, table: str) -> DataFrame | None:
     return spark.read.parquet(folder) if folder else None
 
 
+def store_classified(rows: DataFrame, folder: str, ignore: str | None = None, stamp=None) -> DataFrame:
+    """Write decoded rows once, read back the accepted ones.
+
+    ``folder`` gets ``decoded``, all rows with their ``reason``, and from it ``rejects``.  Rows with
+    the reason ``ignore`` are dropped without a trace.  ``stamp`` adds columns to the
+    accepted rows, which then are a table of their own, ``accepted``.
+    """
+    spark = rows.sparkSession
+    kept = rows.where(F.col("reason").isNull() | (F.col("reason") != ignore)) if ignore else rows
+    kept.write.parquet(f"{folder}/decoded")
+    decoded = spark.read.parquet(f"{folder}/decoded")
+    keys = [c for c in ("frame_id", "partition", "offset") if c in decoded.columns]
+    decoded.where(F.col("reason").isNotNull()).select(*keys, "reason").write.parquet(f"{folder}/rejects")
+    accepted = decoded.where(F.col("reason").isNull())
+    if stamp is None:
+        return accepted
+    stamp(accepted).write.parquet(f"{folder}/accepted")
+    return spark.read.parquet(f"{folder}/accepted")
+
+
+SECONDS_BELOW = 100_000_000_000  # smaller epoch times are in seconds
+
+
+def repair_ticks(ticks: DataFrame, table: str, quarantine: str) -> DataFrame:
+    """Store the ticks with correct clocks, and set aside missing prices and repeats.
+
+    Ticks equal in symbol, price, time and volume are one tick delivered again; the
+    smallest id stays.  Both tables are published whole.
+    """
+    millis = F.when(F.col("timestamp") < SECONDS_BELOW, F.col("timestamp") * 1000).otherwise(F.col("timestamp"))
+    fixed = ticks.withColumn("timestamp", millis).withColumn("event_time", F.timestamp_millis("timestamp"))
+    copies = Window.partitionBy("symbol", "price", "timestamp", "volume").orderBy("id")
+    reason = (F.when(F.col("price") == 0, F.lit("zero_price"))
+              .when(F.row_number().over(copies) > 1, F.lit("repeat")))
+    staged = write_version(fixed.withColumn("reason", reason), f"{table}-staged")
+    write_version(staged.where(F.col("reason").isNotNull()), quarantine)
+    return write_version(staged.where(F.col("reason").isNull()).select(*ticks.columns), table)
+
+
 def chunked_backfill(spark: SparkSession, stored_log: DataFrame, ticks: DataFrame, table: str) -> DataFrame:
     """Rebuild all 1-minute candle history one UTC day at a time.
 

@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.operators import analytics, candles as C, frames as FR, latest as L, messages as M, quality as Q
+from tickwright.operators import analytics, series, candles as C, frames as FR, latest as L, messages as M, quality as Q
 from tickwright.plans import jobs
 from tickwright.session import fresh_folder
 from tickwright.sources.tables import read_table
@@ -88,6 +88,26 @@ def current_candles(spark: SparkSession, root: str) -> DataFrame:
     return _current(spark, root)
 
 
+def ohlc_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Minutes without a candle between earlier and later activity of a symbol: feed outages."""
+    return series.candle_gaps(read_table(spark, root, "candles_1m", ["symbol", "window_start"]))
+
+
+def fill_candle_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """An unbroken series of 1-minute candles per symbol."""
+    return series.filled_candles(_current(spark, root))
+
+
+def price_indicators(spark: SparkSession, root: str) -> DataFrame:
+    """Moving average, Bollinger bands and relative strength over 5-minute candles."""
+    return series.price_indicators(_current(spark, root, "candles_5m"))
+
+
+def vwap_candles(spark: SparkSession, root: str) -> DataFrame:
+    """1- and 5-minute candles with volume-weighted prices from single trades."""
+    return series.trade_candles(read_table(spark, root, "trades"))
+
+
 # Latest prices and changes ---------------------------------------------------
 
 def latest_prices(spark: SparkSession, root: str) -> DataFrame:
@@ -305,8 +325,10 @@ def select_symbols(spark: SparkSession, root: str, symbols: str = "zarusdt,QolUs
 
 
 def normalize_frames(spark: SparkSession, root: str) -> DataFrame:
-    """Frames normalised into flat tick messages."""
-    return FR.normalize_frames(read_table(spark, root, "ticker_frames"))
+    """Frames normalised into flat tick messages, published with their JSON; rejects are stored too."""
+    frames = FR.classify_frames(read_table(spark, root, "ticker_frames"))
+    return jobs.store_classified(frames.withColumn("value", FR.message_value()), fresh_folder(spark, "messages"),
+                                 ignore="skipped").select(*FR.MESSAGE_COLUMNS)
 
 
 def frame_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -315,8 +337,10 @@ def frame_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Topic records decoded and validated into tick rows."""
-    return M.decode_messages(read_table(spark, root, "topic_records"))
+    """Topic records decoded, validated and stored as ticks; rejects are stored too."""
+    stored = jobs.store_classified(M.classify_messages(read_table(spark, root, "topic_records")),
+                                   fresh_folder(spark, "ingested"), stamp=M.stamp_ticks)
+    return stored.select(*M.ACCEPTED_COLUMNS)
 
 
 def message_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -332,9 +356,14 @@ def reject_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def replay_frames_to_ticks(spark: SparkSession, root: str) -> DataFrame:
-    """Landed frames bulk-loaded straight into tick rows."""
-    ticks, _ = FR.frames_to_ticks(read_table(spark, root, "ticker_frames"))
-    return ticks
+    """Landed frames bulk-loaded straight into stored ticks; rejects are stored too."""
+    frames = FR.classify_as_ticks(read_table(spark, root, "ticker_frames"))
+    return jobs.store_classified(frames, fresh_folder(spark, "replayed"), ignore="skipped").drop("reason")
+
+
+def repair_ticks(spark: SparkSession, root: str) -> DataFrame:
+    """The tick history with clocks corrected, and missing prices and repeats set aside."""
+    return jobs.repair_ticks(_ticks(spark, root), fresh_folder(spark, "ticks"), fresh_folder(spark, "quarantine"))
 
 
 # Jobs that write ------------------------------------------------------------------------
