@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tickwright.operators import candles as C, latest as L
 from tickwright.plans import jobs
+from tickwright.sources import versioned
 
 UTC = dt.timezone.utc
 
@@ -51,7 +52,7 @@ def test_repeated_cycles_match_minute_by_minute_runs(spark, odd):
         seen = ticks.where(F.coalesce("created_at", "event_time") <= F.lit(c))
         jobs.candle_cycle(spark, seen, tables, seeds, c)
         c += dt.timedelta(minutes=1)
-    ran = {1: jobs.read_current(spark, tables["candles_1m"]), 5: jobs.read_current(spark, tables["candles_5m"])}
+    ran = {1: versioned.read_days(spark, tables["candles_1m"]), 5: versioned.read_days(spark, tables["candles_5m"])}
     closed = jobs.repeated_cycle_candles(ticks, first, last)
     for w in (1, 5):
         want = closed.where(F.col("width_minutes") == w).drop("width_minutes")
@@ -91,3 +92,20 @@ def test_backfill_twice_is_stable(spark, odd):
     start, end = dt.datetime(2024, 3, 10, tzinfo=UTC), dt.datetime(2024, 3, 11, tzinfo=UTC)
     once = jobs.backfill(stored, ticks, start, end)
     assert _rows(jobs.backfill(once, ticks, start, end)) == _rows(once)
+
+
+def test_cycle_leaves_other_days_alone(spark, odd):
+    ticks = spark.read.parquet(f"{odd}/ticks.parquet")
+    base = tempfile.mkdtemp(prefix="days-")
+    tables = {n: f"{base}/{n}" for n in ("candles_1m", "candles_5m", "price_snapshot")}
+    seeds = {n: spark.read.parquet(f"{odd}/{n}.parquet") for n in tables}
+    as_of = dt.datetime(2024, 3, 10, 23, 50, tzinfo=UTC)
+    jobs.candle_cycle(spark, ticks, tables, seeds, as_of)
+    before = versioned.current_days(spark, tables["candles_1m"])
+    jobs.candle_cycle(spark, ticks, tables, seeds, as_of + dt.timedelta(minutes=5))
+    after = versioned.current_days(spark, tables["candles_1m"])
+    assert len(before) > 5 and {d for d in after if after[d] != before.get(d)} == {dt.date(2024, 3, 10)}
+    table = tables["candles_1m"]
+    assert before[dt.date(2024, 3, 10)] in versioned.retired_versions(spark, table, dt.timedelta(0))
+    assert not set(after.values()) & set(versioned.retired_versions(spark, table, dt.timedelta(0)))
+    assert versioned.retired_versions(spark, table, dt.timedelta(days=1)) == []

@@ -117,6 +117,27 @@ def repair_ticks(ticks: DataFrame, table: str, quarantine: str) -> DataFrame:
     return write_version(staged.where(F.col("reason").isNull()).select(*ticks.columns), table)
 
 
+def upsert_days(fresh: DataFrame, table: str) -> DataFrame | None:
+    """Upsert candles into a table kept by day, rewriting only the days they fall on; returns the table."""
+    spark = fresh.sparkSession
+    days = {r.day for r in fresh.select(F.to_date("window_start").alias("day")).distinct().collect()}
+    stored = versioned.read_days(spark, table, days)
+    if days:
+        versioned.replace_days(fresh if stored is None else upsert(stored, fresh), table, "window_start", days)
+    return versioned.read_days(spark, table)
+
+
+def backfill_days(ticks: DataFrame, table: str, start: dt.datetime, end: dt.datetime) -> DataFrame | None:
+    """Rebuild ``[start, end)`` of a candle table kept by day, rewriting only the days it touches."""
+    spark, last = ticks.sparkSession, (end - dt.timedelta(microseconds=1)).date()
+    days = {start.date() + dt.timedelta(days=n) for n in range((last - start.date()).days + 1)}
+    stored = versioned.read_days(spark, table, days)
+    if stored is None:
+        stored = candles(ticks.limit(0), 1)
+    versioned.replace_days(backfill(stored, ticks, start, end), table, "window_start", days)
+    return versioned.read_days(spark, table)
+
+
 def chunked_backfill(spark: SparkSession, stored_log: DataFrame, ticks: DataFrame, table: str) -> DataFrame:
     """Rebuild all 1-minute candle history one UTC day at a time.
 
@@ -172,7 +193,7 @@ def candle_cycle(spark: SparkSession, ticks: DataFrame, tables: dict[str, str],
 
     Reads the ticks of the cycle range, and if there are none writes nothing.
     Otherwise builds both widths in one job (one scan, one shuffle of
-    states), stages them, upserts each width into its candle table and folds
+    states), stages them, upserts each width into the days of its candle table and folds
     the range's ticks into the latest-price snapshot.  ``tables`` names the
     versioned table folders (``candles_1m``, ``candles_5m``,
     ``price_snapshot``); ``seeds`` gives their starting content when a table
@@ -187,11 +208,9 @@ def candle_cycle(spark: SparkSession, ticks: DataFrame, tables: dict[str, str],
     fresh.write.mode("errorifexists").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
     for width, name in ((1, "candles_1m"), (5, "candles_5m")):
-        current = read_current(spark, tables[name])
-        if current is None:
-            current = stored_as_candles(current_candles(seeds[name]))
-        rows = staged.where(F.col("width_minutes") == width).drop("width_minutes")
-        write_version(upsert(current, rows), tables[name])
+        if not versioned.current_days(spark, tables[name]):
+            versioned.replace_days(stored_as_candles(current_candles(seeds[name])), tables[name], "window_start")
+        upsert_days(staged.where(F.col("width_minutes") == width).drop("width_minutes"), tables[name])
     snap = read_current(spark, tables["price_snapshot"])
     if snap is None:
         snap = seeds["price_snapshot"]

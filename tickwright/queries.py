@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tickwright.operators import analytics, series, candles as C, frames as FR, latest as L, messages as M, quality as Q
 from tickwright.plans import jobs
 from tickwright.session import fresh_folder
+from tickwright.sources import versioned
 from tickwright.sources.tables import read_table
 
 UTC = dt.timezone.utc
@@ -372,22 +373,28 @@ def upsert_candles(spark: SparkSession, root: str, start: dt.datetime = AS_OF -
                    end: dt.datetime = AS_OF) -> DataFrame:
     """Fresh 1-minute candles of a range merged into the stored table."""
     fresh = C.candles(jobs.in_range(_ticks(spark, root), "event_time", start, end), 1)
-    stored = C.stored_as_candles(_current(spark, root))
+    return jobs.upsert_days(fresh, _stored_by_day(spark, root))
+
+
+def _stored_by_day(spark, root):
+    """The store's current 1-minute candles, copied to a table kept by day."""
     table = fresh_folder(spark, "candles_1m")
-    return jobs.write_version(jobs.upsert(stored, fresh), table)
+    versioned.replace_days(C.stored_as_candles(_current(spark, root)), table, "window_start")
+    return table
 
 
 def backfill_candles(spark: SparkSession, root: str, start: dt.datetime = AS_OF - DAY,
                      end: dt.datetime = AS_OF) -> DataFrame:
     """1-minute candles of a range rebuilt from ticks, replacing what it held."""
-    stored = C.stored_as_candles(_current(spark, root))
-    table = fresh_folder(spark, "candles_1m")
-    return jobs.write_version(jobs.backfill(stored, _ticks(spark, root), start, end, 1), table)
+    return jobs.backfill_days(_ticks(spark, root), _stored_by_day(spark, root), start, end)
+
 
+def chunked_backfill(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """All 1-minute candle history rebuilt one UTC day at a time.
 
-def chunked_backfill(spark: SparkSession, root: str) -> DataFrame:
-    """All 1-minute candle history rebuilt one UTC day at a time, resumably."""
-    table = fresh_folder(spark, "candles_1m_by_day")
+    Called again with the same ``table``, it goes on with the days not yet done.
+    """
+    table = table or fresh_folder(spark, "candles_1m_by_day")
     return jobs.chunked_backfill(spark, read_table(spark, root, "candles_1m"), _ticks(spark, root), table)
 
 
@@ -403,5 +410,11 @@ def candle_cycle(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF,
 
 def repeated_candle_cycles(spark: SparkSession, root: str, first: dt.datetime = AS_OF - HOUR,
                            last: dt.datetime = AS_OF) -> DataFrame:
-    """The candle tables an hour of once-a-minute cycles leaves behind."""
-    return jobs.repeated_cycle_candles(_ticks(spark, root), first, last)
+    """The candle tables an hour of once-a-minute cycles leaves behind, stored by day."""
+    built, base = jobs.repeated_cycle_candles(_ticks(spark, root), first, last), fresh_folder(spark, "cycles")
+    built.write.parquet(f"{base}/built")
+    for width in (1, 5):
+        jobs.upsert_days(spark.read.parquet(f"{base}/built").where(F.col("width_minutes") == width), f"{base}/{width}m")
+    stored = [versioned.read_days(spark, f"{base}/{width}m") for width in (1, 5)]
+    stored = [df for df in stored if df is not None]
+    return stored[0].unionByName(stored[1]) if stored else built.limit(0)

@@ -1,17 +1,22 @@
-"""Replace a table so readers never see a half-written version.
+"""Replace tables, or single days of them, so readers never see a half-written state.
 
-Each write goes to a new ``v-<n>-<token>`` sub-folder; only after the write
-succeeds is the small ``_CURRENT`` pointer file swapped by an atomic rename, so
-a reader either sees the old version or the new one.  A failed write leaves the
-pointer untouched and raises.  Older versions stay for readers still using
-them; clearing them is a retention decision left to the operator.
+Each write goes to a new ``v-<token>`` sub-folder; only after it succeeds is the
+small ``_CURRENT`` file that names the current folders swapped by an atomic rename.
+A failed write leaves the old state and raises.  A table kept by day names one folder
+per day, so a write touches only its own days and all other folders stay as they are.
+
+Folders that are no longer current stay for readers still using them.
+``retired_versions`` lists those an operator may delete.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 POINTER = "_CURRENT"
 
@@ -23,41 +28,90 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(conf), hpath, jvm
 
 
-def current_path(spark: SparkSession, table: str) -> str | None:
-    """The folder of the current version, or None for a plain table."""
+def _read_pointer(spark: SparkSession, table: str) -> list[str]:
     fs, base, jvm = _fs(spark, table)
     pointer = jvm.org.apache.hadoop.fs.Path(base, POINTER)
     if not fs.exists(pointer):
-        return None
+        return []
     stream = fs.open(pointer)
     try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        name = reader.readLine().strip()
+        return list(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").split("\n"))
     finally:
         stream.close()
-    return f"{table.rstrip('/')}/{name}"
 
 
-def replace(df: DataFrame, table: str) -> str:
-    """Write ``df`` as the new current version of ``table``; returns its folder."""
-    spark = df.sparkSession
+def _swap_pointer(spark: SparkSession, table: str, lines: list[str]) -> None:
     fs, base, jvm = _fs(spark, table)
-    name = f"v-{uuid.uuid4().hex}"
-    target = f"{table.rstrip('/')}/{name}"
-    df.write.mode("errorifexists").parquet(target)
     Path = jvm.org.apache.hadoop.fs.Path
     staged = Path(base, f"_pointer-{uuid.uuid4().hex}")
     out = fs.create(staged, False)
     try:
-        out.write(bytearray(name.encode("utf-8")))
+        out.write(bytearray("\n".join(lines).encode("utf-8")))
     finally:
         out.close()
-    pointer = Path(base, POINTER)
     # FileContext.rename with OVERWRITE swaps the pointer atomically on HDFS and
     # local file systems; object stores fall back to copy-then-delete.
     fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
         base.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
     options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
     options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
-    fc.rename(staged, pointer, options)
+    fc.rename(staged, Path(base, POINTER), options)
+
+
+def current_path(spark: SparkSession, table: str) -> str | None:
+    """The folder of the current version, or None for a plain table."""
+    lines = _read_pointer(spark, table)
+    return f"{table.rstrip('/')}/{lines[0]}" if lines else None
+
+
+def replace(df: DataFrame, table: str) -> str:
+    """Write ``df`` as the new current version of ``table``; returns its folder."""
+    name = f"v-{uuid.uuid4().hex}"
+    target = f"{table.rstrip('/')}/{name}"
+    df.write.mode("errorifexists").parquet(target)
+    _swap_pointer(df.sparkSession, table, [name])
     return target
+
+
+def current_days(spark: SparkSession, table: str) -> dict[dt.date, str]:
+    """The current folder of each day of a table kept by day."""
+    pairs = (line.split("\t") for line in _read_pointer(spark, table) if line)
+    return {dt.date.fromisoformat(day): f"{table.rstrip('/')}/{name}" for day, name in pairs}
+
+
+def read_days(spark: SparkSession, table: str, days: set[dt.date] | None = None) -> DataFrame | None:
+    """A table kept by day, whole or of some days only; None if none of them is stored."""
+    found = [path for day, path in sorted(current_days(spark, table).items()) if days is None or day in days]
+    return spark.read.parquet(*found) if found else None
+
+
+def replace_days(df: DataFrame, table: str, time_column: str, days: set[dt.date] | None = None) -> set[dt.date]:
+    """Make ``df`` the content of ``days``, by default of the days it holds, and return those.
+
+    Days without rows are no longer stored.
+    """
+    spark, name = df.sparkSession, f"v-{uuid.uuid4().hex}"
+    target = f"{table.rstrip('/')}/{name}"
+    df.withColumn("day", F.to_date(time_column)).repartition("day").write.partitionBy("day").parquet(target)
+    fs, path, _ = _fs(spark, target)
+    written = {dt.date.fromisoformat(s.getPath().getName().removeprefix("day="))
+               for s in fs.listStatus(path) if s.getPath().getName().startswith("day=")}
+    base = table.rstrip("/") + "/"
+    current = {d: p.removeprefix(base) for d, p in current_days(spark, table).items() if d not in (days or written)}
+    current |= {day: f"{name}/day={day}" for day in written}
+    _swap_pointer(spark, table, [f"{day}\t{folder}" for day, folder in sorted(current.items())])
+    return written
+
+
+def retired_versions(spark: SparkSession, table: str, older_than: dt.timedelta) -> list[str]:
+    """Folders that nothing current uses and that were written before ``older_than`` ago."""
+    fs, path, jvm = _fs(spark, table)
+    used = {line.split("\t")[-1] for line in _read_pointer(spark, table)}
+    limit, out = (time.time() - older_than.total_seconds()) * 1000, []
+    for version in fs.globStatus(jvm.org.apache.hadoop.fs.Path(path, "v-*")) or []:
+        name = version.getPath().getName()
+        days = [s.getPath().getName() for s in fs.listStatus(version.getPath()) if s.getPath().getName().startswith("day=")]
+        parts = [f"{name}/{day}" for day in days] or [name]
+        if version.getModificationTime() < limit:
+            out += [f"{table.rstrip('/')}/{part}" for part in parts if part not in used]
+    return sorted(out)
