@@ -389,6 +389,17 @@ SELECT width_minutes, symbol, ws AS window_start, ws + to_minutes(width_minutes)
 FROM w GROUP BY width_minutes, symbol, ws
 """
 
+_PERCENT = "((2 * 10000 * ({a} * 100000000)::HUGEINT + ({b} * 100000000)::HUGEINT) // (2 * ({b} * 100000000)::HUGEINT)) / 100.0"
+RAPID_MOVES = f"""
+WITH w AS (SELECT id, symbol, event_time, price, min(price) OVER r AS low, max(price) OVER r AS high
+           FROM ticks WHERE price <> 0
+           WINDOW r AS (PARTITION BY symbol ORDER BY event_time
+                        RANGE BETWEEN INTERVAL 5 MINUTES PRECEDING AND CURRENT ROW))
+SELECT id, symbol, event_time, price, ({_PERCENT.format(a="(price - low)", b="low")})::DOUBLE AS rise_percent,
+       ({_PERCENT.format(a="(high - price)", b="high")})::DOUBLE AS fall_percent
+FROM w WHERE 100 * (price - low) >= low OR 100 * (high - price) >= high
+"""
+
 REPAIR_TICKS = """
 WITH f AS (SELECT * REPLACE (CASE WHEN timestamp < 100000000000 THEN timestamp * 1000 ELSE timestamp END AS timestamp)
            FROM ticks)
@@ -402,6 +413,7 @@ BY_QUERY = {
     "price_indicators": PRICE_INDICATORS,
     "vwap_candles": VWAP_CANDLES,
     "repair_ticks": REPAIR_TICKS,
+    "rapid_moves": RAPID_MOVES,
     "candles_1min": CANDLES_1MIN,
     "candles_5min": CANDLES_5MIN,
     "candles_any_width": CANDLES_15MIN,

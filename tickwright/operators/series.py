@@ -1,7 +1,7 @@
-"""Candle series per symbol: gaps, unbroken series and chart indicators; candles from single trades.
+"""Series per symbol: candle gaps, unbroken series, chart indicators, candles from single trades, sudden moves.
 
-Windows run over one symbol's candles.  There is at most one per minute, about half a
-million a year, whatever the number of ticks.
+Windows over candles run over one symbol.  There is at most one candle per minute, about
+half a million a year, whatever the number of ticks.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickwright.functions.columns import bucket_start, from_units, round_half_up_ratio, units
+from tickwright.functions.columns import bucket_start, from_units, pct_change_half_up, round_half_up_ratio, units
 
 MINUTE = 60_000_000
 
@@ -87,3 +87,23 @@ def trade_candles(trades: DataFrame, widths: tuple[int, ...] = (1, 5)) -> DataFr
         F.col("last.price").alias("close_price"), "high_price", "low_price",
         from_units(round_half_up_ratio(F.col("paid"), F.col("size"))).alias("vwap"),
         from_units(F.col("size"), precision=30).alias("volume"), "trade_count")
+
+
+def rapid_moves(ticks: DataFrame, span_minutes: int = 5, limit_percent: int = 1) -> DataFrame:
+    """Ticks whose price had risen or fallen by at least the limit within the span before them.
+
+    Ticks are windowed by symbol and stretch of time.  Each stretch also gets the ticks of the
+    one before, so it sees all it needs, and a busy symbol is spread over many tasks.
+    """
+    span = span_minutes * MINUTE
+    own = F.unix_micros(bucket_start(F.col("event_time"), span))
+    spread = (ticks.where(F.col("price") != 0).select("id", "symbol", "event_time", "price")
+              .withColumn("later", F.explode(F.array(F.lit(0), F.lit(1))))
+              .withColumn("stretch", own + F.col("later") * F.lit(span)).withColumn("at", F.unix_micros("event_time")))
+    recent = Window.partitionBy("symbol", "stretch").orderBy("at").rangeBetween(-span, 0)
+    seen = (spread.select("*", F.min("price").over(recent).alias("low"), F.max("price").over(recent).alias("high"))
+            .where(F.col("later") == 0))
+    rise, fall = F.col("price") - F.col("low"), F.col("high") - F.col("price")
+    return (seen.where((rise * 100 >= F.col("low") * limit_percent) | (fall * 100 >= F.col("high") * limit_percent))
+            .select("id", "symbol", "event_time", "price", pct_change_half_up(F.col("price"), F.col("low")).alias("rise_percent"),
+                    F.abs(pct_change_half_up(F.col("price"), F.col("high"))).alias("fall_percent")))

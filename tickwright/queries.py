@@ -109,6 +109,11 @@ def vwap_candles(spark: SparkSession, root: str) -> DataFrame:
     return series.trade_candles(read_table(spark, root, "trades"))
 
 
+def rapid_moves(spark: SparkSession, root: str) -> DataFrame:
+    """Ticks after a rise or fall of at least one percent within five minutes."""
+    return series.rapid_moves(_ticks(spark, root, "id", "symbol", "event_time", "price"))
+
+
 # Latest prices and changes ---------------------------------------------------
 
 def latest_prices(spark: SparkSession, root: str) -> DataFrame:
