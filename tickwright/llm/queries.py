@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.llm import bpe, language, licences, mixing, near_duplicates, nearest, quality, repeated_passages, secrets, token_files
+from tickwright.llm import (
+    bpe, language, licences, mixing, near_duplicates, nearest, quality,
+    repeated_passages, secrets, token_files,
+)
 from tickwright.session import fresh_folder
 from tickwright.sources.tables import read_table
 
