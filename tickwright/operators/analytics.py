@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwright.functions.columns import (
-    bucket_start, currency_text, floor_ratio, from_units, mean_half_up, normalize_symbol, tick_key, units,
+    bucket_start, currency_text, floor_ratio, mean_half_up, normalize_symbol, tick_key, units,
 )
 from tickwright.operators.latest import latest_ticks
 

@@ -54,7 +54,8 @@ def price_indicators(current: DataFrame, average_over: int = 20, strength_over:
     df = current.select("symbol", "window_start", "close_price", F.row_number().over(_by_time()).alias("place"),
                         (F.col("close_price") - F.lag("close_price").over(_by_time())).alias("change"))
     close = F.col("close_price").cast("double")
-    df = df.select("*", (F.sum("close_price").over(closes).cast("double") / average_over).alias("mean"), F.stddev_pop(close).over(closes).alias("spread"),
+    df = df.select("*", (F.sum("close_price").over(closes).cast("double") / average_over).alias("mean"),
+                   F.stddev_pop(close).over(closes).alias("spread"),
                    F.sum(F.greatest("change", F.lit(0))).over(changes).cast("double").alias("rises"),
                    F.sum(F.abs(F.least("change", F.lit(0)))).over(changes).cast("double").alias("falls"))
     full, moved = F.col("place") >= average_over, F.col("rises") + F.col("falls")
