@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tickwright.functions.columns import mean_half_up
 from tickwright.operators import analytics, frames as FR, latest as L, messages as M, quality as Q
+from tickwright.operators.candles import candles
 from tickwright.plans.jobs import read_current, write_version
 from tickwright.session import fresh_folder
 from tickwright.schemas import TICKER_FRAMES, TOPIC_RECORDS
@@ -295,9 +296,11 @@ def batch_metrics(spark: SparkSession, stores: dict[str, str]) -> DataFrame:
 
 
 def run_metrics(spark: SparkSession, root: str) -> DataFrame:
-    """Rows and duration per micro-batch of the candle streams and the ingest."""
-    out = fresh_folder(spark, "metrics")
-    candle_stream_job(file_stream(spark, table_path(root, "ticks")), f"{out}/candles", f"{out}/candles-checkpoint")
+    """Rows and duration of the candle streams and the ingest per micro-batch, and of a batch candle job."""
+    out, ticks = fresh_folder(spark, "metrics"), table_path(root, "ticks")
+    candle_stream_job(file_stream(spark, ticks), f"{out}/candles", f"{out}/candles-checkpoint")
     ingest_job(file_stream(spark, table_path(root, "topic_records")), f"{out}/ingest", f"{out}/ingest-checkpoint")
-    return batch_metrics(spark, {"candles_1m": f"{out}/candles/candles_1m", "candles_5m": f"{out}/candles/candles_5m",
-                                 "ingest": f"{out}/ingest"})
+    BatchStore(f"{out}/batch").publish(read_table(spark, root, "ticks"), 0, lambda df: {"candles": candles(df, 1)})
+    return batch_metrics(spark, {
+        "stream_candles_1m": f"{out}/candles/candles_1m", "stream_candles_5m": f"{out}/candles/candles_5m",
+        "stream_ingest": f"{out}/ingest", "batch_candles_1m": f"{out}/batch"})
