@@ -38,6 +38,24 @@ def test_groups_match_brute_force(spark):
     assert got == brute_force(rows, 85)
 
 
+def test_close_pairs_in_crowded_buckets_are_found(spark):
+    """Letters from one template meet in large buckets, where the two of each pair are by far the closest."""
+    draw = random.Random(2)
+    template, rows = [f"t{i}" for i in range(400)], []
+    for pair in range(150):
+        letter = list(template)
+        for start in draw.sample(range(0, 400, 5), 3):
+            letter[start:start + 5] = [f"p{pair}n{start + j}" for j in range(5)]
+        changed = list(letter)
+        changed[draw.randrange(400)] = "changed"
+        rows += [(pair, " ".join(letter)), (1000 - pair, " ".join(changed))]
+    docs = documents(spark, [(k, t, None, None) for k, t in rows])
+    got = {r.doc_id: r.component_id for r in near_duplicates.group_near_duplicates(docs).collect()}
+    assert [pair for pair in range(150) if got[pair] != got[1000 - pair]] == []
+    linked = {k: group for k, (_, group) in brute_force(rows, 85).items()}
+    assert all(linked[k] == linked[group] for k, group in got.items())
+
+
 def test_long_chain_of_links_is_one_group(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(300)] + [(900, 901), (900, 902)], "a long, b long")
     got = {r.node: r.component for r in near_duplicates.connected(links).collect()}

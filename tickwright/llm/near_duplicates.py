@@ -7,12 +7,14 @@ whatever links reach belongs to one group, of which the smallest key stays.
 Equal sets are one candidate, so exact copies cost nothing further.  Each candidate gets a
 minwise signature from a single hash per sequence, cut into bands; candidates that agree in
 a band share a bucket.  A bucket is compared in two stars, around its smallest and its
-largest key: twice as many pairs as members at most, however large it is.  Every pair is
-then confirmed on the full sets.
+largest key: twice as many pairs as members at most, however large it is.  A bucket of more
+than three is also parted by agreement in the next two and the next five bands, and its parts
+are compared in stars of their own, which joins members that are alike but both unlike the
+bucket's centres.  Every pair is then confirmed on the full sets.
 
 At a likeness of four fifths, two documents miss every bucket once in about 40,000 pairs.  In a
-bucket of three or fewer each pair is compared; in a larger one, a link between two members
-that are both unlike the centres must come from another band or through other members.
+bucket or part of three or fewer each pair is compared; in a larger one, a link between two
+members that are both unlike the centres must come from another part or through other members.
 
 Texts without words have an empty set and are never linked.  Rows without a key take part
 in no group and are kept.  Rows that repeat a key are judged each by its own text.  An
@@ -25,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.llm.words import Words, mix, pieces
@@ -34,6 +36,7 @@ from tickwright.session import fresh_folder, work_root
 SHINGLE_WORDS = 5
 BANDS, ROWS = 20, 4
 BINS = BANDS * ROWS
+RUNS = (3, 6)  # crowded buckets are parted by agreement in so many bands in a row
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -132,12 +135,25 @@ def full_sets(documents: DataFrame) -> DataFrame:
     return documents.mapInArrow(run, f"doc {kind}, shingles array<long>")
 
 
-def candidate_pairs(signed: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) of a bucket's member with its smallest or largest."""
-    buckets = signed.select("doc", F.explode("bands").alias("bucket"))
-    centres = (buckets.groupBy("bucket").agg(F.min("doc").alias("low"), F.max("doc").alias("high"))
+def _with_centres(members: DataFrame) -> DataFrame:
+    """Members (doc, bucket) of buckets of two or more, with the bucket's size, smallest and largest key."""
+    centres = (members.groupBy("bucket")
+               .agg(F.min("doc").alias("low"), F.max("doc").alias("high"), F.count("doc").alias("size"))
                .where(F.col("low") < F.col("high")))
-    return (buckets.join(centres, "bucket")
+    return members.join(centres, "bucket")
+
+
+def candidate_pairs(signed: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b) of a member with the smallest or largest key of its bucket, or of a part of it."""
+
+    def bucket(band: Column, i: Column) -> Column:
+        parts = [F.xxhash64(*(F.get("bands", (i + j) % BANDS) for j in range(run))) for run in RUNS]
+        return F.struct(band.alias("bucket"), F.array(*parts).alias("parts"))
+
+    buckets = _with_centres(signed.select("doc", F.inline(F.transform("bands", bucket))))
+    parts = _with_centres(buckets.where(F.col("size") > 3).select("doc", F.explode("parts").alias("bucket")))
+    ends = ["doc", "low", "high"]
+    return (buckets.select(*ends).union(parts.select(*ends))
             .select("doc", F.explode(F.array("low", "high")).alias("centre"))
             .where(F.col("doc") != F.col("centre"))
             .select(F.least("doc", "centre").alias("a"), F.greatest("doc", "centre").alias("b")).distinct())
