@@ -9,7 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tickwright.operators import candles as C, latest as L
-from tickwright.plans import jobs
+from tickwright.plans import jobs, loading
 from tickwright.sources import versioned
 
 UTC = dt.timezone.utc
@@ -109,3 +109,19 @@ def test_cycle_leaves_other_days_alone(spark, odd):
     assert before[dt.date(2024, 3, 10)] in versioned.retired_versions(spark, table, dt.timedelta(0))
     assert not set(after.values()) & set(versioned.retired_versions(spark, table, dt.timedelta(0)))
     assert versioned.retired_versions(spark, table, dt.timedelta(days=1)) == []
+
+
+def test_loading_again_changes_nothing_and_sets_long_symbols_aside(spark, odd):
+    store = tempfile.mkdtemp(prefix="loading-") + "/store"
+    sources = {n: spark.read.parquet(f"{odd}/{n}.parquet") for n in ("ticks", "candles_1m", "candles_5m")}
+    # A symbol made up for the test, one character too long.
+    long = sources["ticks"].limit(1).withColumn("symbol", F.lit("S" * 21))
+    sources["ticks"] = sources["ticks"].unionByName(long)
+    loading.create_tables(spark, store)
+    assert jobs.read_current(spark, f"{store}/candles_5m").count() == 0
+    first = _rows(loading.load_tables(spark, sources, store))
+    tables = {n: _rows(jobs.read_current(spark, f"{store}/{n}").select("id", "symbol")) for n in loading.TABLES}
+    assert _rows(loading.load_tables(spark, sources, store)) == first
+    assert tables == {n: _rows(jobs.read_current(spark, f"{store}/{n}").select("id", "symbol")) for n in tables}
+    assert {r[0]: r[4] for r in first} == {"ticks": 1, "latest_prices": 0, "candles_1m": 0, "candles_5m": 0}
+    assert [tuple(r)[::3] for r in jobs.read_current(spark, f"{store}/rejects").collect()] == [("ticks", "symbol_too_long")]

@@ -337,6 +337,20 @@ FROM cand QUALIFY row_number() OVER (PARTITION BY width_minutes, symbol, window_
 STREAM_CANDLES = " UNION ALL ".join(
     f"SELECT {w}::INTEGER AS width_minutes, * FROM ({_candles(w * MINUTE_US)})" for w in (1, 5))
 
+LOAD_STORE = """
+WITH source AS (SELECT 'ticks' AS table_name, symbol, id AS key FROM ticks
+                UNION ALL SELECT 'candles_1m', symbol, epoch_us(window_start) FROM candles_1m
+                UNION ALL SELECT 'candles_5m', symbol, epoch_us(window_start) FROM candles_5m),
+counts AS (SELECT table_name, count(*) AS source_rows,
+                  count(DISTINCT (symbol, key)) FILTER (length(symbol) <= 20) AS loaded_rows,
+                  count(*) FILTER (length(symbol) > 20) AS rejected_rows
+           FROM source GROUP BY table_name
+           UNION ALL
+           SELECT 'latest_prices', count(*), count(DISTINCT symbol), 0 FROM ticks WHERE length(symbol) <= 20)
+SELECT table_name, source_rows, loaded_rows, source_rows - loaded_rows - rejected_rows AS superseded_rows, rejected_rows
+FROM counts
+"""
+
 OHLC_GAPS = """
 SELECT symbol, window_start + INTERVAL 1 MINUTE AS gap_start, next AS gap_end,
        date_diff('minute', window_start, next) - 1 AS missing_windows
@@ -408,6 +422,7 @@ QUALIFY row_number() OVER (PARTITION BY symbol, price, timestamp, volume ORDER B
 """
 
 BY_QUERY = {
+    "load_store": LOAD_STORE,
     "ohlc_gaps": OHLC_GAPS,
     "fill_candle_gaps": FILL_CANDLE_GAPS,
     "price_indicators": PRICE_INDICATORS,

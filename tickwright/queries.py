@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwright.operators import analytics, series, candles as C, frames as FR, latest as L, messages as M, quality as Q
-from tickwright.plans import jobs
+from tickwright.plans import jobs, loading
 from tickwright.session import fresh_folder
 from tickwright.sources import versioned
 from tickwright.sources.tables import read_table
@@ -374,6 +374,12 @@ def repair_ticks(spark: SparkSession, root: str) -> DataFrame:
 
 # Jobs that write ------------------------------------------------------------------------
 
+def load_store(spark: SparkSession, root: str) -> DataFrame:
+    """The stored ticks and candles loaded into new typed tables, with a report of each table's rows."""
+    sources = {name: read_table(spark, root, name) for name in ("ticks", "candles_1m", "candles_5m")}
+    return loading.load_tables(spark, sources, fresh_folder(spark, "loaded"))
+
+
 def upsert_candles(spark: SparkSession, root: str, start: dt.datetime = AS_OF - dt.timedelta(minutes=10),
                    end: dt.datetime = AS_OF) -> DataFrame:
     """Fresh 1-minute candles of a range merged into the stored table."""
