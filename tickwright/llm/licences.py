@@ -1,9 +1,13 @@
 """Find licence notices in documents.
 
-Every line and every paragraph of a text is compared with known notices by the Dice
-coefficient of their word pairs, after both are put in lower case and freed of
-punctuation.  Two texts can only be alike if their numbers of pairs are close, so most
-templates are ruled out by size alone.
+A text's passages are compared with known notices by the Dice coefficient of their word
+pairs, after both are put in lower case and freed of punctuation, comment marks included.
+Passages are every line, every paragraph, and for each notice every run of as many words as
+it has, so a notice is also found between other words.  Where passages overlap, the notice
+that explains most of the words counts: a licence that quotes another is itself.
+
+A passage can only be alike if it has most of a notice's pairs.  It then has at least one of
+any few more than it may miss, so a text without those pairs, chosen for long words, is done.
 
 A null text is empty and holds no notice.  Repeated rows get the same answer; an empty table
 gives an empty result.
@@ -11,9 +15,12 @@ gives an empty result.
 
 from __future__ import annotations
 
+import math
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -51,11 +58,14 @@ NOTICES = {
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
 }
 MARKS = re.compile(r"[^\w\s]|_")
-PARAGRAPH = re.compile(r"\n[^\S\n]*\n")
+
+
+def plain_words(text: str) -> list[str]:
+    return MARKS.sub(" ", text.lower()).split()
 
 
 def word_pairs(text: str) -> frozenset[tuple[str, str]]:
-    words = MARKS.sub(" ", text.lower()).split()
+    words = plain_words(text)
     return frozenset(zip(words, words[1:]))
 
 
@@ -65,32 +75,110 @@ def size_bounds(size: int, least: float) -> tuple[float, float]:
     return size * ratio, size / ratio
 
 
+class Pairs:
+    """A text's word pairs in order, numbered, with the place where each pair last occurred before."""
+
+    def __init__(self, words: list[str]):
+        self.number: dict[tuple[str, str], int] = {}
+        self.at = np.array([self.number.setdefault(p, len(self.number)) for p in zip(words, words[1:])], np.int64)
+        order = np.argsort(self.at, kind="stable")
+        again = self.at[order[1:]] == self.at[order[:-1]]
+        self.before = np.full(len(self.at), -1)
+        self.before[order[1:][again]] = order[:-1][again]
+
+    def different(self, places: np.ndarray, width: int) -> np.ndarray:
+        """How many different pairs, of those at the given places, each run of ``width`` pairs has."""
+        size = len(self.at) + 1
+        opens = np.maximum(self.before[places], places - width) + 1  # first run that has no earlier copy of the pair
+        change = np.bincount(np.maximum(opens, 0), minlength=size) - np.bincount(places + 1, minlength=size)
+        return np.cumsum(change)[:len(self.at) - width + 1]
+
+
+def passages(text: str) -> Iterator[tuple[int, int]]:
+    """First and last word of each line and each paragraph; a line without words ends a paragraph."""
+    at = start = 0
+    for line in [*text.split("\n"), ""]:
+        n = len(plain_words(line))
+        if n:
+            yield at, at + n - 1
+        elif at > start:
+            yield start, at - 1
+        at += n
+        start = start if n else at
+
+
+Match = tuple[float, float, int, int, str]  # pairs explained, coefficient, first pair, end, licence
+
+
 class Templates:
     def __init__(self, notices: dict[str, list[str]], least: float):
         self.least = least
         self.known = [(name, pairs, *size_bounds(len(pairs), least))
                       for name, texts in notices.items() for pairs in map(word_pairs, texts)]
-        self.all_pairs = frozenset().union(*(pairs for _, pairs, _, _ in self.known))
-        self.smallest = min(low for *_, low, _ in self.known)
-        self.largest = max(high for *_, high in self.known)
+        self.widths = [len(plain_words(t)) - 1 for texts in notices.values() for t in texts]
+        self.signs: dict[tuple[str, str], list[int]] = defaultdict(list)
+        for k, (_, pairs, low, _) in enumerate(self.known):
+            may_miss = len(pairs) - math.ceil(low - 1e-9)
+            for pair in sorted(pairs, key=lambda p: (-len(p[0]) - len(p[1]), p))[:may_miss + 1]:
+                self.signs[pair].append(k)
 
     def best(self, passage: str) -> tuple[float, str] | None:
-        """The most alike notice and its coefficient, if it reaches the least one."""
+        """The notice most like the whole passage and its coefficient, if it reaches the least one."""
         pairs = word_pairs(passage)
-        if not self.smallest <= len(pairs) <= self.largest or pairs.isdisjoint(self.all_pairs):
-            return None
         found = [(2 * len(pairs & own) / (len(pairs) + len(own)), name)
                  for name, own, low, high in self.known if low <= len(pairs) <= high]
         return max((f for f in found if f[0] >= self.least), default=None)
 
+    def matches(self, k: int, text: Pairs, bounds: np.ndarray, sizes: np.ndarray) -> Iterator[Match]:
+        """Passages like the k-th notice: the given ones, and the best of each group of neighbouring runs."""
+        name, own, low, high = self.known[k]
+        is_own = np.zeros(len(text.number), bool)
+        is_own[[text.number[p] for p in own & text.number.keys()]] = True
+        places = np.flatnonzero(is_own[text.at])
+
+        def match(start: int, end: int, common: int, size: int) -> Match:
+            inside = places[np.searchsorted(places, start):np.searchsorted(places, end)]
+            both = len(own) + size
+            return 2 * common - both / 2, 2 * common / both, int(inside[0]), int(inside[-1]) + 1, name
+
+        held = np.searchsorted(places, bounds[:, 1]) - np.searchsorted(places, bounds[:, 0])
+        for i in np.flatnonzero((sizes >= low) & (sizes <= high) & (held >= low)):
+            start, end = bounds[i]
+            inside = places[np.searchsorted(places, start):np.searchsorted(places, end)]
+            common = int(np.count_nonzero(text.before[inside] < start))
+            if 2 * common >= self.least * (len(own) + sizes[i]):
+                yield match(start, end, common, int(sizes[i]))
+        width = min(self.widths[k], len(text.at))
+        common = text.different(places, width)
+        if common.max() < low:
+            return
+        size = text.different(np.arange(len(text.at)), width)
+        score = 2 * common / (len(own) + size)
+        alike = np.flatnonzero(score >= self.least)
+        for group in np.split(alike, np.flatnonzero(np.diff(alike) > 1) + 1):
+            if len(group):
+                start = int(group[np.argmax(score[group])])
+                yield match(start, start + width, int(common[start]), int(size[start]))
+
     def scan(self, text: str | None) -> dict[str, float]:
         """Each licence named in the text with its highest coefficient."""
+        words = plain_words(text or "")
+        if self.signs.keys().isdisjoint(zip(words, words[1:])):
+            return {}
+        pairs = Pairs(words)
+        likely = sorted({k for p in self.signs.keys() & pairs.number.keys() for k in self.signs[p]
+                         if len(self.known[k][1] & pairs.number.keys()) >= self.known[k][2]})
+        if not likely:
+            return {}
+        bounds = np.array(list(passages(text)))
+        sizes = np.array([np.count_nonzero(pairs.before[a:b] < a) for a, b in bounds])
         out: dict[str, float] = {}
-        for paragraph in PARAGRAPH.split(text or ""):
-            lines = paragraph.split("\n")
-            for passage in lines if len(lines) == 1 else [*lines, paragraph]:
-                if found := self.best(passage):
-                    out[found[1]] = max(found[0], out.get(found[1], 0.0))
+        taken = np.zeros(len(pairs.at), bool)
+        for _, score, start, end, name in sorted((m for k in likely for m in self.matches(k, pairs, bounds, sizes)),
+                                                 reverse=True):
+            if 2 * np.count_nonzero(taken[start:end]) < end - start:
+                taken[start:end] = True
+                out[name] = max(score, out.get(name, 0.0))
         return out
 
 
