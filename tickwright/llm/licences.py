@@ -19,6 +19,8 @@ import math
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import cache
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,7 @@ from pyspark.sql import DataFrame
 
 from tickwright.llm.words import pieces
 
-# Notices by SPDX identifier, as authors usually write them.
+# Short notices by SPDX identifier, as authors usually write them; whole licences are in licence_texts.
 NOTICES = {
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
@@ -56,7 +58,32 @@ NOTICES = {
                   "International License."],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
+    "GPL-2.0": [
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
+        "General Public License as published by the Free Software Foundation; either version 2 of the License, "
+        "or (at your option) any later version.",
+    ],
+    "LGPL-2.1": [
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU "
+        "Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the "
+        "License, or (at your option) any later version.",
+    ],
+    "LGPL-3.0": [
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+        "Lesser General Public License as published by the Free Software Foundation, either version 3 of the "
+        "License, or (at your option) any later version.",
+    ],
+    "AGPL-3.0": [
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+        "Affero General Public License as published by the Free Software Foundation, either version 3 of the "
+        "License, or (at your option) any later version.",
+    ],
+    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License."],
+    "ISC": ["Licensed under the ISC License."],
 }
+LEAST_PARAGRAPH = 10  # word pairs; shorter paragraphs of a licence, such as headings, may stand anywhere
 MARKS = re.compile(r"[^\w\s]|_")
 
 
@@ -160,32 +187,62 @@ class Templates:
                 start = int(group[np.argmax(score[group])])
                 yield match(start, start + width, int(common[start]), int(size[start]))
 
-    def scan(self, text: str | None) -> dict[str, float]:
-        """Each licence named in the text with its highest coefficient."""
-        words = plain_words(text or "")
+    def all_matches(self, text: str) -> tuple[int, list[tuple[int, Match]]]:
+        """The text's number of word pairs, and every passage like a notice with that notice's number."""
+        words = plain_words(text)
         if self.signs.keys().isdisjoint(zip(words, words[1:])):
-            return {}
+            return 0, []
         pairs = Pairs(words)
-        likely = sorted({k for p in self.signs.keys() & pairs.number.keys() for k in self.signs[p]
-                         if len(self.known[k][1] & pairs.number.keys()) >= self.known[k][2]})
+        likely = sorted({k for p in self.signs.keys() & pairs.number.keys() for k in self.signs[p]})
+        likely = [k for k in likely if len(self.known[k][1] & pairs.number.keys()) >= self.known[k][2]]
         if not likely:
-            return {}
+            return 0, []
         bounds = np.array(list(passages(text)))
         sizes = np.array([np.count_nonzero(pairs.before[a:b] < a) for a, b in bounds])
+        return len(pairs.at), [(k, match) for k in likely for match in self.matches(k, pairs, bounds, sizes)]
+
+    def found_in(self, text: str) -> set[int]:
+        """Numbers of the notices that the text has, whether or not others explain it better."""
+        return {k for k, _ in self.all_matches(text)[1]}
+
+    def scan(self, text: str | None) -> dict[str, float]:
+        """Each licence named in the text with its highest coefficient."""
+        size, found = self.all_matches(text or "")
         out: dict[str, float] = {}
-        taken = np.zeros(len(pairs.at), bool)
-        for _, score, start, end, name in sorted((m for k in likely for m in self.matches(k, pairs, bounds, sizes)),
-                                                 reverse=True):
+        taken = np.zeros(size, bool)
+        for _, score, start, end, name in sorted((match for _, match in found), reverse=True):
             if 2 * np.count_nonzero(taken[start:end]) < end - start:
                 taken[start:end] = True
                 out[name] = max(score, out.get(name, 0.0))
         return out
 
 
+def standard_texts() -> dict[str, str]:
+    """Complete licences by SPDX identifier."""
+    return {file.name.removesuffix(".txt"): file.read_text("utf-8")
+            for file in sorted(files("tickwright.llm").joinpath("licence_texts").iterdir(), key=lambda f: f.name)
+            if file.name.endswith(".txt")}
+
+
+@cache
+def standard_templates(least: float) -> Templates:
+    """The short notices, SPDX tags, whole licences, and those of their paragraphs that no other licence has."""
+    whole = standard_texts()
+    paragraphs = {name: [p for p in re.split(r"\n\s*\n", text) if len(word_pairs(p)) >= LEAST_PARAGRAPH]
+                  for name, text in whole.items()}
+    parts = Templates(paragraphs, least)
+    shared = {k for name, text in whole.items() for k in parts.found_in(text) if parts.known[k][0] != name}
+    numbers = iter(range(len(parts.known)))
+    own = {name: [p for p in texts if next(numbers) not in shared] for name, texts in paragraphs.items()}
+    names = sorted(NOTICES.keys() | whole.keys())
+    return Templates({name: [*NOTICES.get(name, []), f"SPDX-License-Identifier: {name}",
+                             *([whole[name]] if name in whole else []), *own.get(name, [])] for name in names}, least)
+
+
 def find_licences(documents: DataFrame, key: str = "doc_id", text: str = "text",
                   notices: dict[str, list[str]] | None = None, least: float = 0.85) -> DataFrame:
     """Each document's licences in alphabetical order, and how alike their notices are."""
-    templates = Templates(notices or NOTICES, least)
+    templates = Templates(notices, least) if notices else standard_templates(least)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, text):
