@@ -38,7 +38,8 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]+")
 KINDS = ("assign", "access", "hex", "random")
 MIN_VALUE, MIN_ACCESS, MIN_HEX, MIN_RUN = 6, 20, 24, 20
-RUN = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % MIN_RUN)
+# An equals sign parts a name from its value, unless it pads the end of an encoded value.
+RUN = re.compile(r"[A-Za-z0-9+/_-]{%d,}(?:=+(?![A-Za-z0-9+/_=-]))?" % MIN_RUN)
 
 # Usual share of each letter in English text, in percent.
 LETTER_PERCENT = dict(zip("abcdefghijklmnopqrstuvwxyz", (
@@ -47,7 +48,7 @@ LETTER_PERCENT = dict(zip("abcdefghijklmnopqrstuvwxyz", (
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # Encodings from the smallest alphabet to the largest; a run is tested on the first that it fits.
 ALPHABETS = ("0123456789abcdef", "0123456789ABCDEF", LOWER, UPPER, UPPER + "234567", DIGITS + LOWER,
-             DIGITS + UPPER, DIGITS + UPPER + LOWER, DIGITS + UPPER + LOWER + "+/", DIGITS + UPPER + LOWER + "-_",
+             DIGITS + UPPER, UPPER + LOWER, DIGITS + UPPER + LOWER, DIGITS + UPPER + LOWER + "+/", DIGITS + UPPER + LOWER + "-_",
              DIGITS + UPPER + LOWER + "+/-_")
 
 LENGTH_STEP, LENGTH_CLASSES = 8, 16
@@ -80,7 +81,7 @@ def normal_tail(z: float) -> float:
 def p_ordinary(run: str, level: float = 0.001) -> float:
     """How likely ordinary text looks as uniform as this run; 1 if the run itself isn't random."""
     body = run.rstrip("=")
-    if len(body) < MIN_RUN or not any(c.isalpha() for c in body) or not any(c.isdigit() for c in body):
+    if len(body) < MIN_RUN or not any(c.isalpha() for c in body):
         return 1.0
     own = next((a for a in ENCODINGS if a.place.keys() >= set(body)), None)
     if own is None:
