@@ -11,8 +11,12 @@ the run fits:
   words of that length reach.
 
 The last test gives a p-value per run.  Which are small enough is settled over all
-documents at once, apart for each range of lengths, so that at most a stated share of the
-runs found is ordinary text (Benjamini and Hochberg).  Short runs thus need no arbitrary cut.
+documents at once, apart for each range of lengths and each alphabet, so that at most a
+stated share of the runs found is ordinary text (Benjamini and Hochberg).  Short runs thus
+need no arbitrary cut.  Each different run counts once.  Runs that can't be secrets don't
+count, or common names and rules of dashes would hide rare keys: those without letters, those
+in both cases that are mostly words, and those whose characters are not in random order.
+The order says nothing about how often each character occurs, so the p-values stay valid.
 
 Spans are code points with an exclusive end.  A null text is empty and holds no secrets.
 Repeated rows get the same answer; an empty table gives an empty result.
@@ -51,7 +55,13 @@ ALPHABETS = ("0123456789abcdef", "0123456789ABCDEF", LOWER, UPPER, UPPER + "2345
              DIGITS + UPPER, UPPER + LOWER, DIGITS + UPPER + LOWER, DIGITS + UPPER + LOWER + "+/", DIGITS + UPPER + LOWER + "-_",
              DIGITS + UPPER + LOWER + "+/-_")
 
+# Parts of names like getUserName or MAX_SIZE. Of random keys of 24 characters, 1 % have more than WORDY of
+# their characters in such parts, and 7 % if they are of letters only; longer keys have fewer.
+WORD_PART = re.compile(r"[A-Z]?(?=[a-z]*[aeiouy])[a-z]{3,}|(?=[A-Z]*[AEIOUY])[A-Z]{4,}")
+WORDY = 0.6
+
 LENGTH_STEP, LENGTH_CLASSES = 8, 16
+CLASSES = LENGTH_CLASSES * 2 * len(ALPHABETS)  # by length, by one or both cases, and by alphabet
 STEPS_PER_DECADE, STEPS = 8, 400  # of the histogram of p-values
 
 
@@ -78,39 +88,45 @@ def normal_tail(z: float) -> float:
     return 0.5 * math.erfc(z / math.sqrt(2))
 
 
-def p_ordinary(run: str, level: float = 0.001) -> float:
-    """How likely ordinary text looks as uniform as this run; 1 if the run itself isn't random."""
+def judge(run: str, level: float = 0.001) -> tuple[int, float] | None:
+    """The run's class, and how likely ordinary text looks as uniform; None if its form or order rules it out."""
     body = run.rstrip("=")
+    both = body.lower() != body != body.upper()
     if len(body) < MIN_RUN or not any(c.isalpha() for c in body):
-        return 1.0
-    own = next((a for a in ENCODINGS if a.place.keys() >= set(body)), None)
-    if own is None:
-        return 1.0
+        return None
+    if both and sum(map(len, WORD_PART.findall(body))) > WORDY * len(body):
+        return None
+    kind = next((k for k, a in enumerate(ENCODINGS) if a.place.keys() >= set(body)), None)
+    if kind is None:
+        return None
+    own = ENCODINGS[kind]
+    group = (2 * kind + both) * LENGTH_CLASSES + min(len(body) // LENGTH_STEP, LENGTH_CLASSES - 1)
     x, n, size = np.array([own.place[c] for c in body]), len(body), len(own.place)
     high = x >= size / 2
     above = int(high.sum())
     if not 0 < above < n:
-        return 1.0
+        return None
     expected = 1 + 2 * above * (n - above) / n
     spread = math.sqrt(max((expected - 1) * (expected - 2) / (n - 1), 1e-9))
     z_runs = (1 + int((high[1:] != high[:-1]).sum()) - expected) / spread
     centred = x - (size - 1) / 2
     z_serial = float((centred[1:] * centred[:-1]).sum()) / ((size * size - 1) / 12 * math.sqrt(n - 1))
+    if 2 * normal_tail(abs(z_runs)) < level or 2 * normal_tail(abs(z_serial)) < level:
+        return None
     pairs = float((np.bincount(x, minlength=size) ** 2).sum())
     chi = size / n * pairs - n
     # Exact mean and variance of the statistic for uniform characters, also with few per cell.
     z_uniform = (chi - (size - 1)) / math.sqrt(2 * (size - 1) * (n - 1) / n)
-    if 2 * normal_tail(abs(z_runs)) < level or 2 * normal_tail(abs(z_serial)) < level or normal_tail(z_uniform) < level:
-        return 1.0
+    if normal_tail(z_uniform) < level:
+        return group, 1.0
     mean = n + n * (n - 1) * own.second
     variance = 2 * n * (n - 1) * (own.second - own.second ** 2) + 4 * n * (n - 1) * (n - 2) * (own.third - own.second ** 2)
-    return normal_tail((mean - pairs) / math.sqrt(variance))
+    return group, normal_tail((mean - pairs) / math.sqrt(variance))
 
 
-def _bin(run: str, p: float) -> tuple[int, int]:
-    """Length class and p-value step; a higher step is a smaller p-value."""
-    step = STEPS - 1 if p <= 0 else min(STEPS - 1, int(-math.log10(p) * STEPS_PER_DECADE))
-    return min(len(run) // LENGTH_STEP, LENGTH_CLASSES - 1), step
+def p_step(p: float) -> int:
+    """The p-value's place in the histogram; a higher step is a smaller p-value."""
+    return STEPS - 1 if p <= 0 else min(STEPS - 1, int(-math.log10(p) * STEPS_PER_DECADE))
 
 
 def long_words(texts: pa.Array) -> Iterator[tuple[int, int, str]]:
@@ -125,30 +141,28 @@ def long_words(texts: pa.Array) -> Iterator[tuple[int, int, str]]:
 
 
 def learn_cutoffs(documents: DataFrame, text: str = "text", false_share: float = 0.01) -> np.ndarray:
-    """The lowest p-value step that counts as a secret, for each length class.
+    """The lowest p-value step that counts as a secret, for each class of runs.
 
     Only a histogram of fixed size leaves the executors.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros((LENGTH_CLASSES, STEPS), np.int64)
+    def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, text):
-            for _, _, word in long_words(piece.column(text)):
-                for run in RUN.findall(word):
-                    seen[_bin(run, p_ordinary(run))] += 1
-        size, step = np.nonzero(seen)
-        yield pa.RecordBatch.from_arrays([pa.array(size), pa.array(step), pa.array(seen[size, step])],
-                                         ["size", "step", "n"])
-
-    found = (documents.select(text).mapInArrow(count, "size long, step long, n long")
-             .groupBy("size", "step").sum("n").toPandas().to_numpy(np.int64).reshape(-1, 3))
-    seen = np.zeros((LENGTH_CLASSES, STEPS), np.int64)
+            runs = {run for _, _, word in long_words(piece.column(text)) for run in RUN.findall(word)}
+            rows = [(int.from_bytes(hashlib.blake2b(run.encode(), digest_size=8).digest(), "little", signed=True),
+                     found[0], p_step(found[1])) for run in runs if (found := judge(run))]
+            yield pa.RecordBatch.from_arrays([pa.array([row[i] for row in rows], pa.int64()) for i in range(3)],
+                                             ["run", "class", "step"])
+
+    found = (documents.select(text).mapInArrow(judged, "run long, class long, step long").distinct()
+             .groupBy("class", "step").count().toPandas().to_numpy(np.int64).reshape(-1, 3))
+    seen = np.zeros((CLASSES, STEPS), np.int64)
     seen[found[:, 0], found[:, 1]] = found[:, 2]
     return cutoffs(seen, false_share)
 
 
 def cutoffs(seen: np.ndarray, false_share: float) -> np.ndarray:
-    """Benjamini and Hochberg's limit per length class on binned p-values, rounded to the strict side."""
+    """Benjamini and Hochberg's limit per class on binned p-values, rounded to the strict side."""
     beyond = np.cumsum(seen[:, ::-1], axis=1)[:, ::-1]
     largest_p = 10.0 ** (-np.arange(STEPS) / STEPS_PER_DECADE)
     passes = (seen.sum(axis=1, keepdims=True) * largest_p <= false_share * beyond) & (beyond > 0)
@@ -169,8 +183,8 @@ def find_spans(texts: pa.Array, limits: np.ndarray) -> list[list[Span]]:
         spans[i] += [(at + m.start(), 1, at + m.end()) for m in ACCESS.finditer(word) if len(m[0]) >= MIN_ACCESS]
         spans[i] += [(at + m.start(), 2, at + m.end()) for m in HEX.finditer(word) if len(m[0]) >= MIN_HEX]
         for m in RUN.finditer(word):
-            size, step = _bin(m[0], p_ordinary(m[0]))
-            if step >= limits[size]:
+            found = judge(m[0])
+            if found and p_step(found[1]) >= limits[found[0]]:
                 runs.append((i, at + m.start(), at + m.end()))
     known = {i: list(spans[i]) for i, _, _ in runs}
     for i, start, end in runs:
