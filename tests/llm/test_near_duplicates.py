@@ -67,3 +67,10 @@ def test_dropping_keeps_one_with_all_columns(odd_documents, no_documents):
     assert kept.columns == odd_documents.columns
     assert sorted((r.doc_id or 0) for r in kept.collect()) == [0, 1, 2, 3, 4, 5, 6, 8]
     assert near_duplicates.group_near_duplicates(no_documents).count() == 0
+
+
+def test_rows_with_a_repeated_key_are_dropped_by_their_own_text(spark):
+    first, second, third = (" ".join(f"{name}{i}" for i in range(50)) for name in "abc")
+    rows = [(1, first), (1, first), (2, first), (2, second), (3, third), (3, third), (4, ""), (4, "")]
+    kept = near_duplicates.drop_near_duplicates(documents(spark, [(k, t, None, None) for k, t in rows]))
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(1, first), (2, second), (3, third), (4, ""), (4, "")]

@@ -17,7 +17,8 @@ bucket or part of three or fewer each pair is compared; in a larger one, a link
 members that are both unlike the centres must come from another part or through other members.
 
 Texts without words have an empty set and are never linked.  Rows without a key take part
-in no group and are kept.  Rows that repeat a key are judged each by its own text.  An
+in no group and are kept.  Dropping judges rows that repeat a key each by its own text, and
+keeps one where the text is the same too; grouping links all that any of them is like.  An
 empty table gives an empty result.
 """
 
@@ -228,7 +229,13 @@ def drop_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str =
     """The documents without those that repeat another of their group; all columns stay."""
     spark = documents.sparkSession
     folder = fresh_folder(spark, "dropped")
-    grouped = group_near_duplicates(documents, key, text, percent)
-    grouped.where(~F.col("kept")).select(F.col(key).alias("dropped")).write.parquet(folder)
-    dropped = spark.read.parquet(folder)
-    return documents.join(dropped, documents[key] == dropped["dropped"], "left_anti")
+    # Ordered by key first, so the smallest key still stays.
+    row = F.when(F.col(key).isNotNull(), F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("print")))
+    grouped = group_near_duplicates(documents.select(row.alias("row"), F.col(text).alias("text")), "row", "text", percent)
+    (grouped.where(F.col("row").isNotNull() & (F.col("n_shingles") > 0))
+     .groupBy("row").agg(F.bool_and("kept").alias("stays"), F.count("*").alias("copies"))
+     .where(~F.col("stays") | (F.col("copies") > 1)).write.parquet(folder))
+    judged = spark.read.parquet(folder).select(F.col("row").alias("judged_row"), F.col("stays").alias("judged_stays"))
+    repeated = documents.join(judged.where("judged_stays"), row == F.col("judged_row"), "left_semi")
+    return (documents.join(judged, row == F.col("judged_row"), "left_anti")
+            .union(repeated.dropDuplicates([key, text])))
