@@ -1,9 +1,9 @@
 """Exact top-k search by inner product with vector approximations.
 
-Every vector is also held as one small cell number per component.  The cells bound its
-score with a query from above and below, at an eighth of the bytes.  A scan of the cells
-therefore rules out nearly all vectors; the rest are scored exactly from the highest
-upper bound down, until no bound left can reach the k-th best score.
+Each batch of vectors read is also cut into one small cell number per component.  The cells
+bound a vector's score with a query from above and below, which rules out nearly all vectors;
+the rest are scored exactly from the highest upper bound down, until no bound left can reach
+the k-th best score.  This saves exact scores, not reading: each block of queries reads all vectors.
 
 Components are scaled and rounded down to whole numbers, so scores are exact and ties are
 real; they go to the smaller key.  Vectors that are null or empty, or hold null or
