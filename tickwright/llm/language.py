@@ -92,17 +92,25 @@ def has_letter(text: str) -> bool:
 
 
 def learn_languages(documents: DataFrame, language: str = "lang", text: str = "text",
-                    max_rows: int = 100_000, smoothing: float = 0.5) -> LanguageModel:
+                    max_rows: int = 100_000, smoothing: float = 0.5, key: str = "doc_id") -> LanguageModel:
     """Learn from the documents that name their language.
 
-    At most about ``max_rows`` documents are used, chosen by a hash of the text;
-    all of them when there are no more.  Only the trigram counts per language
+    At most about ``max_rows`` documents are used, chosen by a hash of key and text;
+    all of them when there are no more.  Frequent languages are thinned out to the same
+    number each, so that rare ones keep all their documents.  Only the trigram counts per language
     reach the driver: 2 ** BUCKET_BITS numbers for each.
     """
     known = documents.where(F.col(language).isNotNull() & F.col(text).isNotNull())
-    share = max_rows / max(1, documents.where(F.col(language).isNotNull()).count())
-    if share < 1:
-        known = known.where(F.pmod(F.xxhash64(text), F.lit(1_000_000)) < int(share * 1_000_000))
+    sizes = sorted((r["count"], r[0]) for r in known.groupBy(language).count().collect())
+    left, shares = max_rows, []
+    for i, (size, name) in enumerate(sizes):
+        taken = min(size, left / (len(sizes) - i))
+        left -= taken
+        if taken < size:
+            shares += [F.lit(name), F.lit(int(taken / size * 10**15))]
+    if shares:
+        share = F.coalesce(F.try_element_at(F.create_map(*shares), F.col(language)), F.lit(10**15))
+        known = known.where(F.pmod(F.xxhash64(key, text), F.lit(10**15)) < share)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[str, np.ndarray] = {}
