@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickwright.llm import (
     bpe, language, licences, mixing, near_duplicates, nearest, quality,
-    repeated_passages, secrets, token_files,
+    repeated_lines, repeated_passages, secrets, token_files,
 )
 from tickwright.session import fresh_folder
 from tickwright.sources.tables import read_table
@@ -85,3 +85,9 @@ def document_languages(spark: SparkSession, store: str) -> DataFrame:
     held_out = language.held_out()
     model = language.learn_languages(documents.where(~held_out))
     return language.identify(documents, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def repeated_line_removal(spark: SparkSession, store: str) -> DataFrame:
+    """Remove the lines that three documents or more share from all but the last, and give a digest of what stays."""
+    kept = repeated_lines.drop_repeated_lines(read_table(spark, store, "documents", ["doc_id", "text"]))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
