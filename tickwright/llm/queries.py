@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickwright.llm import (
     bpe, language, licences, mixing, near_duplicates, nearest, quality,
-    repeated_lines, repeated_passages, secrets, token_files,
+    repeated_lines, repeated_passages, search, secrets, token_files,
 )
 from tickwright.session import fresh_folder
 from tickwright.sources.tables import read_table
@@ -91,3 +91,9 @@ def repeated_line_removal(spark: SparkSession, store: str) -> DataFrame:
     """Remove the lines that three documents or more share from all but the last, and give a digest of what stays."""
     kept = repeated_lines.drop_repeated_lines(read_table(spark, store, "documents", ["doc_id", "text"]))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_search(spark: SparkSession, store: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item."""
+    return search.rank_documents(read_table(spark, store, "documents", ["doc_id", "text"]),
+                                 read_table(spark, store, "benchmark", ["item_id", "text"]))

@@ -60,15 +60,15 @@ class Words:
     """The words of an Arrow array of texts.
 
     ``start`` and ``end`` are byte positions in ``data``; the words of text i are
-    those numbered from ``first[i]`` up to ``first[i + 1]``.
+    those numbered from ``first[i]`` up to ``first[i + 1]``.  ``gaps`` says which bytes part words.
     """
 
-    def __init__(self, texts: pa.Array, lower: bool = False):
+    def __init__(self, texts: pa.Array, lower: bool = False, gaps: np.ndarray = IS_SPACE):
         self.offsets, raw = offsets_and_bytes(texts)
         size = len(raw)
         self.data = np.zeros(size + 8, np.uint8)
         self.data[:size] = TO_LOWER[raw] if lower else raw
-        solid = ~IS_SPACE[raw]
+        solid = ~gaps[raw]
         cut = np.zeros(size + 1, bool)  # a text's end also ends its last word
         cut[self.offsets] = True
         opens = solid.copy()
