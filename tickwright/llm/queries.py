@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwright.llm import (
-    bpe, language, licences, mixing, near_duplicates, nearest, quality,
+    bpe, language, licences, mixing, near_duplicates, nearest, phrases, quality,
     repeated_lines, repeated_passages, search, secrets, token_files,
 )
 from tickwright.session import fresh_folder
@@ -97,3 +97,8 @@ def benchmark_search(spark: SparkSession, store: str) -> DataFrame:
     """The ten documents that share most with each benchmark item."""
     return search.rank_documents(read_table(spark, store, "documents", ["doc_id", "text"]),
                                  read_table(spark, store, "benchmark", ["item_id", "text"]))
+
+
+def phrase_collocations(spark: SparkSession, store: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.collocations(read_table(spark, store, "documents", ["lang", "text"]))
