@@ -229,8 +229,10 @@ def drop_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str =
     """The documents without those that repeat another of their group; all columns stay."""
     spark = documents.sparkSession
     folder = fresh_folder(spark, "dropped")
-    # Ordered by key first, so the smallest key still stays.
-    row = F.when(F.col(key).isNotNull(), F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("print")))
+    row = F.col(key)
+    if not documents.where(row.isNotNull()).groupBy(key).count().where("count > 1").isEmpty():
+        # Ordered by key first, so the smallest key still stays.
+        row = F.when(row.isNotNull(), F.struct(row.alias("key"), F.xxhash64(text).alias("print")))
     grouped = group_near_duplicates(documents.select(row.alias("row"), F.col(text).alias("text")), "row", "text", percent)
     (grouped.where(F.col("row").isNotNull() & (F.col("n_shingles") > 0))
      .groupBy("row").agg(F.bool_and("kept").alias("stays"), F.count("*").alias("copies"))
