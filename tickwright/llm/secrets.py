@@ -133,11 +133,15 @@ def long_words(texts: pa.Array) -> Iterator[tuple[int, int, str]]:
     """Text number, first code point and content of each word that could hold a long run."""
     words = Words(texts)
     letter_starts = (words.data & 0xC0) != 0x80
+    counted, at, code_points = -1, 0, 0  # of the text at hand, up to byte ``at``
     for i in np.flatnonzero(words.end - words.start >= MIN_RUN):
         text = int(np.searchsorted(words.first, i, side="right")) - 1
         start, end = int(words.start[i]), int(words.end[i])
-        yield (text, int(np.count_nonzero(letter_starts[words.offsets[text]:start])),
-               words.data[start:end].tobytes().decode("utf-8", "replace"))
+        if text != counted:
+            counted, at, code_points = text, int(words.offsets[text]), 0
+        code_points += int(np.count_nonzero(letter_starts[at:start]))
+        at = start
+        yield text, code_points, words.data[start:end].tobytes().decode("utf-8", "replace")
 
 
 def learn_cutoffs(documents: DataFrame, text: str = "text", false_share: float = 0.01) -> np.ndarray:
