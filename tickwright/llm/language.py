@@ -75,8 +75,11 @@ class LanguageModel:
         # Each text ends in a separator, so its last trigrams reach into the next text at most by one letter.
         ends = np.maximum(first[:-1] + 1, first[1:] - GRAM + 1)
         bounds = np.minimum(np.stack([first[:-1], ends], axis=1).ravel(), len(buckets))
-        rows = np.vstack([self.log[buckets], np.zeros((1, len(self.languages)))])
-        total = np.add.reduceat(rows, bounds, axis=0)[::2]
+        if len(texts) == 1:  # a long text comes alone, and its trigrams repeat
+            total = np.bincount(buckets[slice(*bounds)], minlength=len(self.log))[None] @ self.log
+        else:
+            rows = np.vstack([self.log[buckets], np.zeros((1, len(self.languages)))])
+            total = np.add.reduceat(rows, bounds, axis=0)[::2]
         total *= np.minimum(1.0, EVIDENCE / (ends - first[:-1]))[:, None]
         odds = np.exp(total - total.max(axis=1, keepdims=True))
         best = odds.argmax(axis=1)
