@@ -26,3 +26,14 @@ def test_few_and_none(spark):
     got = nearest.top_neighbours(table, F.col("vec_id") == 0).orderBy("rank").collect()
     assert [tuple(r) for r in got] == [(0, 1, 1, 2 * 1024 * 1024), (0, 2, 2, -1024 * 1024)]
     assert nearest.top_neighbours(table.limit(0), F.col("vec_id") == 0).count() == 0
+
+
+def test_queries_are_compared_in_small_groups(monkeypatch):
+    draw = np.random.default_rng(2)
+    vectors = draw.integers(-50, 50, (200, 4))
+    monkeypatch.setattr(nearest, "COMPARED_AT_ONCE", 7)
+    best = nearest.Best(np.arange(30), vectors[:30], 5)
+    best.add(np.arange(200), vectors)
+    for q, (own, scores) in enumerate(best.found):
+        order = np.lexsort((np.arange(200), -(vectors @ vectors[q])))
+        assert own.tolist() == [i for i in order if i != q][:5] and (scores == vectors[own] @ vectors[q]).all()

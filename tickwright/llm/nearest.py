@@ -24,6 +24,7 @@ from tickwright.session import fresh_folder
 
 CELLS = 256
 QUERIES_AT_ONCE = 8_192
+COMPARED_AT_ONCE = 512
 VECTORS_AT_ONCE = 4_096
 READ_AT_ONCE = 64
 
@@ -55,12 +56,13 @@ class Best:
         width = np.maximum((vectors.max(axis=0) - low) / CELLS, 1e-9)
         cells = np.minimum((vectors - low) / width, CELLS - 1).astype(np.uint8)
         middles = low + (cells + 0.5) * width
-        queries = self.vectors.astype(np.float64)
-        # The score lies within this distance of the score with the cells' middles; the rest is for rounding.
-        reach = np.abs(queries) @ (width / 2) * (1 + 1e-9) + 1e-9 * np.abs(queries) @ np.abs(middles).max(axis=0) + 1e-6
-        upper = queries @ middles.T + reach[:, None]
-        for q in range(len(self.ids)):
-            self._search(q, upper[q], keys, vectors, 2 * reach[q])
+        for first in range(0, len(self.ids), COMPARED_AT_ONCE):
+            queries = self.vectors[first:first + COMPARED_AT_ONCE].astype(np.float64)
+            # The score lies within this distance of the score with the cells' middles; the rest is for rounding.
+            reach = np.abs(queries) @ (width / 2) * (1 + 1e-9) + 1e-9 * np.abs(queries) @ np.abs(middles).max(axis=0) + 1e-6
+            upper = queries @ middles.T + reach[:, None]
+            for q in range(len(queries)):
+                self._search(first + q, upper[q], keys, vectors, 2 * reach[q])
 
     def _search(self, q: int, upper: np.ndarray, keys: np.ndarray, vectors: np.ndarray, spread: float) -> None:
         own, scores = self.found[q]
