@@ -45,6 +45,7 @@ MOST_WORDS = 1_000_000  # different words that a task counts before it hands the
 RANKED, TILE = 2048, 512
 DENSE_SHARE = 16  # a tile is dense if a piece of text has a pair for one in so many of its cells
 MOST_SPARSE = 2_000_000  # different sparse pairs that a task counts before it hands them on
+SHARES = 64  # into which a language's phrases are parted to find the best
 BITMAP_BITS, ROW_BITS = 27, 15  # of the bitmap, and of each of the rows in which Spark builds it
 
 
@@ -252,7 +253,11 @@ def collocations(documents: DataFrame, text: str = "text", language: str = "lang
                          F.when(first_cut, F.col("n_head")).otherwise(F.col("n_before")).alias("l"),
                          F.when(first_cut, F.col("n_behind")).otherwise(F.col("n_tail")).alias("r"),
                          F.least("early", "late").alias("score"))
-    best_first = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = twos.union(threes).withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= top)
+    # The best of each share first, so that a language's last step gets a bounded number of rows.
+    order = [F.desc("score"), F.desc("a"), "phrase"]
+    in_share = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(SHARES))).orderBy(*order)
+    best = twos.union(threes).withColumn("place", F.row_number().over(in_share)).where(F.col("place") <= top)
+    in_all = Window.partitionBy("lang").orderBy(*order)
+    ranked = best.withColumn("rank", F.row_number().over(in_all)).where(F.col("rank") <= top)
     return ranked.join(totals, "lang").select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", F.col("total").alias("n"), "score")
