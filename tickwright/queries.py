@@ -21,6 +21,7 @@ from tickwright.operators import analytics, series, candles as C, frames as FR,
 from tickwright.plans import jobs, loading
 from tickwright.session import fresh_folder
 from tickwright.sources import versioned
+from tickwright.sources.by_day import DayTable
 from tickwright.sources.tables import read_table
 
 UTC = dt.timezone.utc
@@ -367,6 +368,18 @@ def replay_frames_to_ticks(spark: SparkSession, root: str) -> DataFrame:
     return jobs.store_classified(frames, fresh_folder(spark, "replayed"), ignore="skipped").drop("reason")
 
 
+def store_ticks_by_day(spark: SparkSession, root: str, batches: int = 4) -> DataFrame:
+    """The stored ticks added batch by batch, in id order, to a table kept by event day, with small files merged."""
+    ticks, table = _ticks(spark, root), DayTable(spark, fresh_folder(spark, "ticks_by_day"))
+    bounds = ticks.approxQuantile("id", [n / batches for n in range(1, batches)], 0.01)
+    number = sum([(F.col("id") > bound).cast("int") for bound in bounds], F.lit(0))
+    for batch in range(batches):
+        table.append(ticks.where(number == batch), batch)
+    table.merge()
+    stored = table.read()
+    return ticks.limit(0).withColumn("event_date", F.to_date("event_time")) if stored is None else stored
+
+
 def repair_ticks(spark: SparkSession, root: str) -> DataFrame:
     """The tick history with clocks corrected, and missing prices and repeats set aside."""
     return jobs.repair_ticks(_ticks(spark, root), fresh_folder(spark, "ticks"), fresh_folder(spark, "quarantine"))

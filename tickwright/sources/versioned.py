@@ -28,7 +28,8 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(conf), hpath, jvm
 
 
-def _read_pointer(spark: SparkSession, table: str) -> list[str]:
+def read_pointer(spark: SparkSession, table: str) -> list[str]:
+    """The lines of a table's pointer file, none before its first version."""
     fs, base, jvm = _fs(spark, table)
     pointer = jvm.org.apache.hadoop.fs.Path(base, POINTER)
     if not fs.exists(pointer):
@@ -40,7 +41,8 @@ def _read_pointer(spark: SparkSession, table: str) -> list[str]:
         stream.close()
 
 
-def _swap_pointer(spark: SparkSession, table: str, lines: list[str]) -> None:
+def swap_pointer(spark: SparkSession, table: str, lines: list[str]) -> None:
+    """Replace a table's pointer file in one step."""
     fs, base, jvm = _fs(spark, table)
     Path = jvm.org.apache.hadoop.fs.Path
     staged = Path(base, f"_pointer-{uuid.uuid4().hex}")
@@ -60,7 +62,7 @@ def _swap_pointer(spark: SparkSession, table: str, lines: list[str]) -> None:
 
 def current_path(spark: SparkSession, table: str) -> str | None:
     """The folder of the current version, or None for a plain table."""
-    lines = _read_pointer(spark, table)
+    lines = read_pointer(spark, table)
     return f"{table.rstrip('/')}/{lines[0]}" if lines else None
 
 
@@ -69,13 +71,13 @@ def replace(df: DataFrame, table: str) -> str:
     name = f"v-{uuid.uuid4().hex}"
     target = f"{table.rstrip('/')}/{name}"
     df.write.mode("errorifexists").parquet(target)
-    _swap_pointer(df.sparkSession, table, [name])
+    swap_pointer(df.sparkSession, table, [name])
     return target
 
 
 def current_days(spark: SparkSession, table: str) -> dict[dt.date, str]:
     """The current folder of each day of a table kept by day."""
-    pairs = (line.split("\t") for line in _read_pointer(spark, table) if line)
+    pairs = (line.split("\t") for line in read_pointer(spark, table) if line)
     return {dt.date.fromisoformat(day): f"{table.rstrip('/')}/{name}" for day, name in pairs}
 
 
@@ -85,6 +87,13 @@ def read_days(spark: SparkSession, table: str, days: set[dt.date] | None = None)
     return spark.read.parquet(*found) if found else None
 
 
+def list_days(spark: SparkSession, folder: str, column: str) -> dict[dt.date, str]:
+    """The sub-folder of each day in a folder written by day."""
+    fs, path, _ = _fs(spark, folder)
+    names = [s.getPath().getName() for s in fs.listStatus(path)]
+    return {dt.date.fromisoformat(n.removeprefix(f"{column}=")): n for n in names if n.startswith(f"{column}=")}
+
+
 def replace_days(df: DataFrame, table: str, time_column: str, days: set[dt.date] | None = None) -> set[dt.date]:
     """Make ``df`` the content of ``days``, by default of the days it holds, and return those.
 
@@ -92,21 +101,19 @@ def replace_days(df: DataFrame, table: str, time_column: str, days: set[dt.date]
     """
     spark, name = df.sparkSession, f"v-{uuid.uuid4().hex}"
     target = f"{table.rstrip('/')}/{name}"
-    df.withColumn("day", F.to_date(time_column)).repartition("day").write.partitionBy("day").parquet(target)
-    fs, path, _ = _fs(spark, target)
-    written = {dt.date.fromisoformat(s.getPath().getName().removeprefix("day="))
-               for s in fs.listStatus(path) if s.getPath().getName().startswith("day=")}
+    df.withColumn("day", F.to_date(time_column)).hint("rebalance", "day").write.partitionBy("day").parquet(target)
+    written = set(list_days(spark, target, "day"))
     base = table.rstrip("/") + "/"
     current = {d: p.removeprefix(base) for d, p in current_days(spark, table).items() if d not in (days or written)}
     current |= {day: f"{name}/day={day}" for day in written}
-    _swap_pointer(spark, table, [f"{day}\t{folder}" for day, folder in sorted(current.items())])
+    swap_pointer(spark, table, [f"{day}\t{folder}" for day, folder in sorted(current.items())])
     return written
 
 
 def retired_versions(spark: SparkSession, table: str, older_than: dt.timedelta) -> list[str]:
     """Folders that nothing current uses and that were written before ``older_than`` ago."""
     fs, path, jvm = _fs(spark, table)
-    used = {line.split("\t")[-1] for line in _read_pointer(spark, table)}
+    used = {line.split("\t")[-1] for line in read_pointer(spark, table)}
     limit, out = (time.time() - older_than.total_seconds()) * 1000, []
     for version in fs.globStatus(jvm.org.apache.hadoop.fs.Path(path, "v-*")) or []:
         name = version.getPath().getName()
