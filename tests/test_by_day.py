@@ -8,6 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from tickwright.operators import relations
 from tickwright.sources import by_day
 from tickwright.sources.by_day import DayTable
 
@@ -54,6 +55,15 @@ def test_a_query_for_one_day_reads_that_day_only(spark, odd):
     one = table.read().where(F.col("event_date") == F.lit(day))
     plan = one._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(event_date" in plan
-    scan = one.select("id")
-    scan.collect()
     assert one.count() == ticks.where(F.to_date("event_time") == F.lit(day)).count()
+
+
+def test_selected_cells_reach_the_scan(spark, odd):
+    ticks = spark.read.parquet(f"{odd}/ticks.parquet")
+    table = DayTable(spark, tempfile.mkdtemp(prefix="by-day-") + "/ticks")
+    table.append(ticks, 0)
+    late = spark.read.parquet(f"{odd}/candles_1m.parquet").where("window_start >= '2024-03-10'")
+    cells = late.select("symbol", F.date_trunc("hour", "window_start").alias("hour_start"))
+    found = relations.ticks_of_cells(table.read(), cells)
+    assert "dynamicpruning" in found._jdf.queryExecution().executedPlan().toString()
+    assert found.count() > 0

@@ -421,7 +421,75 @@ SELECT * REPLACE (make_timestamp(timestamp * 1000) AS event_time) FROM f WHERE p
 QUALIFY row_number() OVER (PARTITION BY symbol, price, timestamp, volume ORDER BY id) = 1
 """
 
+STORE_TICKS_BY_DAY = "SELECT *, event_time::DATE AS event_date FROM ticks"
+
+
+def _repaired(width: int) -> str:
+    bucket = _BUCKET.format(t="event_time", w=width * MINUTE_US)
+    return f"""
+SELECT {width}::INTEGER AS width_minutes, c.*,
+       EXISTS (SELECT 1 FROM candles_{width}m s WHERE s.symbol = c.symbol AND s.window_start = c.window_start) AS replaced
+FROM ({_candles(width * MINUTE_US)}) c
+WHERE (c.symbol, c.window_start) IN (
+    SELECT (symbol, {bucket}) FROM ticks WHERE created_at > event_time + INTERVAL 10 MINUTE)"""
+
+
+REPAIR_LATE_CANDLES = f"{_repaired(1)} UNION ALL {_repaired(5)}"
+
+_HEATMAP = f"""(SELECT symbol, date_trunc('hour', window_start) AS hour_start, sum(trade_count) AS trade_count
+    FROM {_CURRENT.format(log="candles_1m")} WHERE window_start >= TIMESTAMP '2024-03-10' GROUP BY ALL)"""
+
+HEATMAP_DRILLDOWN = f"""
+WITH busiest AS (SELECT symbol, hour_start FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY trade_count DESC NULLS LAST, hour_start) AS rn
+    FROM {_HEATMAP}) WHERE rn = 1)
+SELECT t.id, t.symbol, t.price, t.event_time FROM ticks t JOIN busiest b
+  ON t.symbol = b.symbol AND t.event_time >= b.hour_start AND t.event_time < b.hour_start + INTERVAL 1 HOUR"""
+
+# Half-up to 2 places, away from zero, in whole units.
+TICKS_WITH_LAST_TRADE = """
+WITH once AS (SELECT symbol, trade_no, arg_min(price, id) AS price, arg_min(event_time, id) AS event_time
+              FROM trades GROUP BY ALL),
+     -- The greatest trade number of an instant is its last trade.
+     instants AS (SELECT symbol, event_time, max(trade_no) AS trade_no, arg_max(price, trade_no) AS price
+                  FROM once GROUP BY ALL),
+     found AS (SELECT t.id, t.symbol, t.event_time, t.price, o.trade_no, o.price AS trade_price,
+                      (epoch_us(t.event_time) - epoch_us(o.event_time)) // 1000 AS trade_age_ms,
+                      ((t.price - o.price) * 100000000)::HUGEINT AS gap, (o.price * 100000000)::HUGEINT AS base
+               FROM ticks t ASOF LEFT JOIN instants o ON t.symbol = o.symbol AND t.event_time >= o.event_time)
+SELECT id, symbol, event_time, price, trade_no, trade_price, trade_age_ms,
+       CASE WHEN base <> 0 THEN sign(gap) * ((2 * abs(gap) * 10000 + base) // (2 * base)) / 100.0 END AS deviation_percent
+FROM found"""
+
+SYMBOL_CORRELATIONS = f"""
+WITH cur AS {_CURRENT.format(log="candles_1m")},
+     hours AS (SELECT unnest(generate_series(TIMESTAMP '2024-03-04', TIMESTAMP '2024-03-11', INTERVAL 1 HOUR)) AS t),
+     prices AS (SELECT s.symbol, h.t, (SELECT arg_max(close_price, window_start) FROM cur
+                                       WHERE cur.symbol = s.symbol AND cur.window_start < h.t)::DOUBLE AS price
+                FROM (SELECT DISTINCT symbol FROM cur) s, hours h),
+     changes AS (SELECT a.symbol, a.t, a.price / b.price - 1 AS change FROM prices a JOIN prices b
+                 ON a.symbol = b.symbol AND a.t = b.t + INTERVAL 1 HOUR WHERE a.price IS NOT NULL AND b.price <> 0)
+SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, count(*) AS hours,
+       CASE WHEN min(a.change) < max(a.change) AND min(b.change) < max(b.change) THEN corr(a.change, b.change) END AS correlation
+FROM changes a JOIN changes b ON a.t = b.t AND a.symbol < b.symbol GROUP BY ALL HAVING count(*) >= 2"""
+
+SQL_CONSOLE = f"""
+WITH latest AS ({LATEST_PRICES}),
+     hourly AS ({_candles(60 * MINUTE_US)})
+SELECT symbol, price,
+       (SELECT arg_max(close_price, window_start) FROM {_CURRENT.format(log="candles_1m")} c WHERE c.symbol = l.symbol) AS close_1m,
+       (SELECT arg_max(close_price, window_start) FROM {_CURRENT.format(log="candles_5m")} c WHERE c.symbol = l.symbol) AS close_5m,
+       (SELECT arg_max(open_price, window_start) FROM hourly c WHERE c.symbol = l.symbol) AS hour_open
+FROM latest l"""
+
+
 BY_QUERY = {
+    "store_ticks_by_day": STORE_TICKS_BY_DAY,
+    "repair_late_candles": REPAIR_LATE_CANDLES,
+    "heatmap_drilldown": HEATMAP_DRILLDOWN,
+    "ticks_with_last_trade": TICKS_WITH_LAST_TRADE,
+    "symbol_correlations": SYMBOL_CORRELATIONS,
+    "sql_console": SQL_CONSOLE,
     "load_store": LOAD_STORE,
     "ohlc_gaps": OHLC_GAPS,
     "fill_candle_gaps": FILL_CANDLE_GAPS,

@@ -93,17 +93,24 @@ def trade_candles(trades: DataFrame, widths: tuple[int, ...] = (1, 5)) -> DataFr
 def rapid_moves(ticks: DataFrame, span_minutes: int = 5, limit_percent: int = 1) -> DataFrame:
     """Ticks whose price had risen or fallen by at least the limit within the span before them.
 
-    Ticks are windowed by symbol and stretch of time.  Each stretch also gets the ticks of the
-    one before, so it sees all it needs, and a busy symbol is spread over many tasks.
+    Time is cut into stretches as long as the span, so a busy symbol is spread over many tasks.  What a tick
+    sees is the part of its own stretch up to it, and the part of the one before that is still in reach.
+    Both grow as the window runs on, forwards and backwards, so no tick is compared twice.
     """
     span = span_minutes * MINUTE
     own = F.unix_micros(bucket_start(F.col("event_time"), span))
+    # A tick is in reach of the next stretch until ``at``, a span after its own time.
     spread = (ticks.where(F.col("price") != 0).select("id", "symbol", "event_time", "price")
               .withColumn("later", F.explode(F.array(F.lit(0), F.lit(1))))
-              .withColumn("stretch", own + F.col("later") * F.lit(span)).withColumn("at", F.unix_micros("event_time")))
-    recent = Window.partitionBy("symbol", "stretch").orderBy("at").rangeBetween(-span, 0)
-    seen = (spread.select("*", F.min("price").over(recent).alias("low"), F.max("price").over(recent).alias("high"))
-            .where(F.col("later") == 0))
+              .withColumn("stretch", own + F.col("later") * F.lit(span))
+              .withColumn("at", F.unix_micros("event_time") + F.col("later") * F.lit(span)))
+    stretch, ends = Window.partitionBy("symbol", "stretch"), (Window.unboundedPreceding, Window.currentRow)
+    so_far, in_reach = stretch.orderBy("at").rangeBetween(*ends), stretch.orderBy(F.desc("at")).rangeBetween(*ends)
+    here, before = F.when(F.col("later") == 0, F.col("price")), F.when(F.col("later") == 1, F.col("price"))
+    seen = (spread.select("*", F.min(here).over(so_far).alias("low_here"), F.max(here).over(so_far).alias("high_here"),
+                          F.min(before).over(in_reach).alias("low_before"), F.max(before).over(in_reach).alias("high_before"))
+            .where(F.col("later") == 0)
+            .withColumns({"low": F.least("low_here", "low_before"), "high": F.greatest("high_here", "high_before")}))
     rise, fall = F.col("price") - F.col("low"), F.col("high") - F.col("price")
     return (seen.where((rise * 100 >= F.col("low") * limit_percent) | (fall * 100 >= F.col("high") * limit_percent))
             .select("id", "symbol", "event_time", "price", pct_change_half_up(F.col("price"), F.col("low")).alias("rise_percent"),

@@ -17,8 +17,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.operators import analytics, series, candles as C, frames as FR, latest as L, messages as M, quality as Q
-from tickwright.plans import jobs, loading
+from tickwright.operators import analytics, candles as C, frames as FR, latest as L, messages as M, quality as Q, relations, series
+from tickwright.plans import console, jobs, loading, repair
 from tickwright.session import fresh_folder
 from tickwright.sources import versioned
 from tickwright.sources.by_day import DayTable
@@ -205,6 +205,22 @@ def activity_heatmap_wide(spark: SparkSession, root: str, as_of: dt.datetime = A
     return analytics.activity_heatmap_wide(cur)
 
 
+def heatmap_drilldown(spark: SparkSession, root: str, cells: DataFrame | None = None) -> DataFrame:
+    """The ticks behind selected cells (symbol, hour_start) of the heatmap, by default each symbol's busiest."""
+    table = DayTable(spark, fresh_folder(spark, "ticks_by_day"))
+    table.append(_ticks(spark, root, "id", "symbol", "price", "event_time"), 0)
+    ticks = table.read()
+    if ticks is None:
+        return _ticks(spark, root, "id", "symbol", "price", "event_time")
+    return relations.ticks_of_cells(ticks, relations.busiest_cells(activity_heatmap(spark, root)) if cells is None else cells)
+
+
+def sql_console(spark: SparkSession, root: str, query: str = console.PRICES_AND_CANDLES) -> DataFrame:
+    """The answer to any SQL text over the store's tables and candles of any width."""
+    logs = {name: read_table(spark, root, name) for name in ("candles_1m", "candles_5m")}
+    return console.open_console(_ticks(spark, root), logs).sql(query)
+
+
 # Lists and filters ------------------------------------------------------------
 
 def last_ticks(spark: SparkSession, root: str, symbol: str = DEFAULT_SYMBOL, n: int = 100) -> DataFrame:
@@ -255,6 +271,16 @@ def symbol_activity_rank(spark: SparkSession, root: str, as_of: dt.datetime = AS
     return analytics.symbol_activity_rank(t, n)
 
 
+def ticks_with_last_trade(spark: SparkSession, root: str) -> DataFrame:
+    """Every tick beside the last single trade before it."""
+    return relations.with_last_trade(_ticks(spark, root, "id", "symbol", "price", "event_time"), read_table(spark, root, "trades"))
+
+
+def symbol_correlations(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF, span: dt.timedelta = 7 * DAY) -> DataFrame:
+    """The correlation of every two symbols' hourly price changes over a week."""
+    return relations.symbol_correlations(_current(spark, root), as_of, span)
+
+
 # Alerts -------------------------------------------------------------------------
 
 def price_alerts(spark: SparkSession, root: str) -> DataFrame:
@@ -422,6 +448,12 @@ def chunked_backfill(spark: SparkSession, root: str, table: str | None = None) -
     return jobs.chunked_backfill(spark, read_table(spark, root, "candles_1m"), _ticks(spark, root), table)
 
 
+def repair_late_candles(spark: SparkSession, root: str) -> DataFrame:
+    """The candles of both stored tables that late ticks fell into, rebuilt; all others stay."""
+    logs = {width: read_table(spark, root, f"candles_{width}m") for width in repair.WIDTHS}
+    return repair.repair_late_candles(_ticks(spark, root), logs, fresh_folder(spark, "repaired"))
+
+
 def candle_cycle(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF,
                  lookback: dt.timedelta = dt.timedelta(minutes=10)) -> DataFrame:
     """One aggregation cycle: 1- and 5-minute candles of the last ten minutes,
