@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 import math
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
@@ -88,7 +89,13 @@ def _parse_time(text):
     if not isinstance(text, str):
         return None
     try:
-        v = dt.datetime.fromisoformat(text.strip())
+        day_of_year = re.match(r"(\d{4})-?(\d{3})(?!\d|-)", text)
+        if day_of_year:  # which Python's parser doesn't know
+            day = dt.datetime.strptime(" ".join(day_of_year.groups()), "%Y %j")
+            if day.year != int(day_of_year[1]):
+                return None
+            text = day.strftime("%Y-%m-%d") + text[day_of_year.end():]
+        v = dt.datetime.fromisoformat(text)
     except ValueError:
         return None
     if v.tzinfo is not None:

@@ -134,6 +134,9 @@ MESSAGES = [
     {"price": Decimal("123456789012.123456785")}, {"event_time": "20240101T100000"}, {"event_time": "2024-01-01T10"},
     {"event_time": "2024-01-01T10:00:00,25"}, {"event_time": "2024-01-01"}, {"event_time": "20240101"},
     {"event_time": "2024-01-01 10:00+0230"}, {"event_time": "2024-01-01T10:00:00-05"}, {"event_time": "soon"},
+    *({"event_time": text} for text in (
+        " 2024-01-01 ", "2024-01-01 ", "2024-W01-1", "2024W017", "2024-W09", "2024-W53-1", "2020-W53-7", "2024-W01-8", "2024-W00-1",
+        "2024-001", "2024-366", "2023-366", "2024061", "2024-W09-7T10:00:00Z", "2024-061T10:00", "2024-0610", "2021-W01-1")),
     {"event_time": "2024-13-01"}, {"event_time": 20240101}, {"volume": None}, {"symbol": "A" * 21},
     "{good} junk", "{good}{good}", "{good},{good}", "{'symbol':'A'}", "[{good}]", '{"symbol":',
 ]

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from tickwright.operators import candles as C, latest as L
 from tickwright.plans import jobs, loading
+from tickwright.schemas import TICKS
 from tickwright.sources import versioned
+from tickwright.sources.by_day import DayTable
 
 UTC = dt.timezone.utc
 
@@ -74,9 +76,11 @@ def test_chunked_backfill_resumes_and_equals_one_pass(spark, odd):
     table = tempfile.mkdtemp(prefix="chunked-") + "/candles"
     days = sorted(r["d"] for r in ticks.select(F.to_date("event_time").alias("d")).distinct().collect())
     # Stop after the first two days, then resume with every day.
-    early = ticks.where(F.to_date("event_time").isin(days[:2]))
-    jobs.chunked_backfill(spark, log, early, table)
-    got = jobs.chunked_backfill(spark, log, ticks, table)
+    stored = DayTable(spark, f"{table}/ticks")
+    stored.append(ticks.where(F.to_date("event_time").isin(days[:2])), 0)
+    jobs.chunked_backfill(spark, log, stored, table)
+    stored.append(ticks.where(~F.to_date("event_time").isin(days[:2])), 1)
+    got = jobs.chunked_backfill(spark, log, stored, table)
     done = {r["day"] for r in spark.read.parquet(f"{table}/_done").collect()}
     assert done == set(days)
     stored = C.stored_as_candles(C.current_candles(log))
@@ -125,3 +129,23 @@ def test_loading_again_changes_nothing_and_sets_long_symbols_aside(spark, odd):
     assert tables == {n: _rows(jobs.read_current(spark, f"{store}/{n}").select("id", "symbol")) for n in tables}
     assert {r[0]: r[4] for r in first} == {"ticks": 1, "latest_prices": 0, "candles_1m": 0, "candles_5m": 0}
     assert [tuple(r)[::3] for r in jobs.read_current(spark, f"{store}/rejects").collect()] == [("ticks", "symbol_too_long")]
+
+
+def test_loading_casts_to_the_declared_types(spark, odd):
+    store = tempfile.mkdtemp(prefix="typed-") + "/store"
+    sources = {n: spark.read.parquet(f"{odd}/{n}.parquet") for n in ("ticks", "candles_1m", "candles_5m")}
+    # Prices and times as other systems may hand them over, with two values made up for the test.
+    ticks = sources["ticks"].withColumns({"price": F.col("price").cast("string"), "event_time": F.col("event_time").cast("string")})
+    first, second = (r.id for r in ticks.select("id").orderBy("id").limit(2).collect())
+    bad = ticks.withColumn("price", F.when(F.col("id") == first, F.lit("ten")).otherwise(F.col("price")))
+    bad = bad.withColumn("event_time", F.when(F.col("id") != second, F.col("event_time")))
+    report = {r.table_name: r for r in loading.load_tables(spark, sources | {"ticks": bad}, store).collect()}
+    loaded = jobs.read_current(spark, f"{store}/ticks")
+    assert [(f.name, f.dataType) for f in loaded.schema] == [(f.name, f.dataType) for f in TICKS]
+    assert _rows(loaded) == _rows(sources["ticks"].where(~F.col("id").isin(first, second)).select(*TICKS.names))
+    rejects = jobs.read_current(spark, f"{store}/rejects").collect()
+    assert sorted((r.id, r.reason) for r in rejects) == [(first, "wrong_type"), (second, "missing_value")]
+    assert report["ticks"].rejected_rows == 2
+    loading.name_tables(spark, store, "typed_store")
+    assert spark.sql("SELECT count(*) FROM typed_store.ticks").first()[0] == loaded.count()
+    spark.sql("DROP DATABASE typed_store CASCADE")

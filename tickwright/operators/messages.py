@@ -30,25 +30,41 @@ from tickwright.functions.columns import compute_once, price_8
 REQUIRED = ("symbol", "price", "timestamp", "event_time", "volume")
 NOT_NULL = ("symbol", "price", "timestamp", "event_time")
 
-# ISO-8601 date or date-time text, with or without its separators: the date, then optionally hours,
-# minutes, seconds, a fraction and a zone.
-ISO_TIME = (r"^(\d{4}-\d{2}-\d{2}|\d{8})"
+# ISO-8601 date or date-time text, with or without its separators: a calendar date, a week with or without its
+# day, or a day of the year; then optionally hours, minutes, seconds, a fraction and a zone.
+ISO_TIME = (r"^(\d{4}-\d{2}-\d{2}|\d{8}|\d{4}-W\d{2}(?:-\d)?|\d{4}W\d{2}\d?|\d{4}-?\d{3})"
             r"(?:[Tt ](\d{2})(?::?(\d{2})(?::?(\d{2})(?:[.,](\d+))?)?)?([Zz]|[+-]\d{2}(?::?\d{2})?)?)?$")
 
 ACCEPTED_COLUMNS = ["partition", "offset", "symbol", "price", "timestamp", "event_time", "volume"]
 
 
+def iso_date(text: Column) -> Column:
+    """The date of ISO-8601 date text without separators: 20240301, 2024W095 or 2024061; null if there is none such."""
+    def number(start: int, length: int) -> Column:
+        return F.substring(text, start, length).try_cast("int")
+
+    calendar = F.concat_ws("-", F.substring(text, 1, 4), F.substring(text, 5, 2), F.substring(text, 7, 2)).try_cast("date")
+    new_year = F.concat(F.substring(text, 1, 4), F.lit("-01-01")).try_cast("date")
+    in_year = F.date_add(new_year, number(5, 3) - 1)
+    # The week that holds 4 January is the first; it starts on Monday.
+    fourth = F.date_add(new_year, 3)
+    monday = F.date_add(fourth, 7 * (number(6, 2) - 1) - F.weekday(fourth))
+    day = F.when(F.length(text) == 7, F.lit(1)).otherwise(number(8, 1))
+    return (F.when(F.substring(text, 5, 1) == "W", F.when((F.weekofyear(monday) == number(6, 2)) & day.between(1, 7),
+                                                          F.date_add(monday, day - 1)))
+            .when(F.length(text) == 7, F.when(F.year(in_year) == F.year(new_year), in_year)).otherwise(calendar))
+
+
 def iso_time(text: Column) -> Column:
     """The instant of ISO-8601 text, UTC where it names no zone; null for other text."""
     def part(group: int, default: str) -> Column:
         found = F.regexp_extract(text, ISO_TIME, group)
         return F.when(found == "", F.lit(default)).otherwise(found)
 
-    date, zone = F.replace(part(1, ""), F.lit("-"), F.lit("")), F.upper(F.replace(part(6, "Z"), F.lit(":"), F.lit("")))
+    date, zone = iso_date(F.replace(part(1, ""), F.lit("-"), F.lit(""))), F.upper(F.replace(part(6, "Z"), F.lit(":"), F.lit("")))
     offset = F.when(zone == "Z", zone).otherwise(
         F.concat(F.substring(zone, 1, 3), F.lit(":"), F.rpad(F.substring(zone, 4, 2), 2, "0")))
-    whole = F.concat(F.substring(date, 1, 4), F.lit("-"), F.substring(date, 5, 2), F.lit("-"), F.substring(date, 7, 2),
-                     F.lit("T"), part(2, "00"), F.lit(":"), part(3, "00"), F.lit(":"), part(4, "00"),
+    whole = F.concat(date.cast("string"), F.lit("T"), part(2, "00"), F.lit(":"), part(3, "00"), F.lit(":"), part(4, "00"),
                      F.lit("."), F.substring(part(5, "0"), 1, 6), offset)
     return F.when(text.rlike(ISO_TIME), whole.try_cast("timestamp"))
 
@@ -79,7 +95,7 @@ def classify_messages(records: DataFrame) -> DataFrame:
 
     price, volume = number("price"), number("volume")
     bad_number = ts.isNull() | price.isNull() | (field["volume"].isNotNull() & volume.isNull())
-    event_time = F.when(kind["event_time"] == "STRING", iso_time(F.trim(field["event_time"])))
+    event_time = F.when(kind["event_time"] == "STRING", iso_time(field["event_time"]))
     reason = (F.when(F.col("m").isNull(), F.lit("not_json"))
               .when(missing, F.lit("missing_field"))
               .when(null, F.lit("null_field"))
@@ -104,16 +120,13 @@ def message_rejects(records: DataFrame) -> DataFrame:
 PARTITIONS = 1 << 16
 
 
-def stamp_ticks(accepted: DataFrame, created_at=None) -> DataFrame:
-    """Add the stored tick columns ``id`` and ``created_at``.
-
-    The id is made of offset and partition: no two records share one, a replayed
-    record keeps its own, and ids rise with the offset.  ``created_at`` is the batch's
-    write time unless given.
-    """
-    ident = F.when(F.col("partition").between(0, PARTITIONS - 1),
-                   F.col("offset") * F.lit(PARTITIONS) + F.col("partition")).otherwise(
+def tick_id(offset: str, partition: Column) -> Column:
+    """A tick's id, made of offset and partition: no two records share one, a replayed record
+    keeps its own, and ids rise with the offset."""
+    return F.when(partition.between(0, PARTITIONS - 1), F.col(offset) * F.lit(PARTITIONS) + partition).otherwise(
         F.raise_error(F.lit("topic partitions must be below 65536")).cast("bigint"))
-    stamp = created_at if created_at is not None else F.current_timestamp()
-    return accepted.select(ident.alias("id"), "symbol", "price", "timestamp", "event_time", "volume",
-                           stamp.alias("created_at"), "partition", "offset")
+
+
+def stamp_ticks(decoded: DataFrame) -> DataFrame:
+    """Add the stored tick columns ``id`` and ``created_at``, the batch's write time."""
+    return decoded.withColumns({"id": tick_id("offset", F.col("partition")), "created_at": F.current_timestamp()})

@@ -23,6 +23,7 @@ from tickwright.operators.candles import (
 from tickwright.operators.latest import SNAPSHOT_COLUMNS, refresh_snapshot
 from tickwright.schemas import CANDLE_COLUMNS
 from tickwright.sources import versioned
+from tickwright.sources.by_day import DayTable
 
 KEY = ["symbol", "window_start"]
 FIVE_MINUTES = 5 * 60 * 1_000_000
@@ -78,24 +79,18 @@ def read_current(spark: SparkSession, table: str) -> DataFrame | None:
     return spark.read.parquet(folder) if folder else None
 
 
-def store_classified(rows: DataFrame, folder: str, ignore: str | None = None, stamp=None) -> DataFrame:
-    """Write decoded rows once, read back the accepted ones.
+def store_classified(rows: DataFrame, folder: str, ignore: str | None = None) -> DataFrame:
+    """Write decoded rows to two tables in one pass, and read the accepted ones back.
 
-    ``folder`` gets ``decoded``, all rows with their ``reason``, and from it ``rejects``.  Rows with
-    the reason ``ignore`` are dropped without a trace.  ``stamp`` adds columns to the
-    accepted rows, which then are a table of their own, ``accepted``.
+    Rows with a ``reason`` go to ``folder/table=rejects``, the others to ``folder/table=accepted``.  Rows
+    with the reason ``ignore`` are dropped without a trace.
     """
-    spark = rows.sparkSession
     kept = rows.where(F.col("reason").isNull() | (F.col("reason") != ignore)) if ignore else rows
-    kept.write.parquet(f"{folder}/decoded")
-    decoded = spark.read.parquet(f"{folder}/decoded")
-    keys = [c for c in ("frame_id", "partition", "offset") if c in decoded.columns]
-    decoded.where(F.col("reason").isNotNull()).select(*keys, "reason").write.parquet(f"{folder}/rejects")
-    accepted = decoded.where(F.col("reason").isNull())
-    if stamp is None:
-        return accepted
-    stamp(accepted).write.parquet(f"{folder}/accepted")
-    return spark.read.parquet(f"{folder}/accepted")
+    table = F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejects"))
+    kept.withColumn("table", table).write.partitionBy("table").parquet(folder)
+    # The schema is given because a table without rows has no files.
+    stored = rows.sparkSession.read.schema(rows.withColumn("table", F.lit("")).schema).parquet(folder)
+    return stored.where(F.col("table") == "accepted").drop("table", "reason")
 
 
 SECONDS_BELOW = 100_000_000_000  # smaller epoch times are in seconds
@@ -138,15 +133,14 @@ def backfill_days(ticks: DataFrame, table: str, start: dt.datetime, end: dt.date
     return versioned.read_days(spark, table)
 
 
-def chunked_backfill(spark: SparkSession, stored_log: DataFrame, ticks: DataFrame, table: str) -> DataFrame:
-    """Rebuild all 1-minute candle history one UTC day at a time.
+def chunked_backfill(spark: SparkSession, stored_log: DataFrame, ticks: DayTable, table: str) -> DataFrame:
+    """Rebuild all 1-minute candle history one UTC day at a time, reading each day's ticks only.
 
     The candle table at ``table`` is Parquet partitioned by ``day``.  Each
     day with ticks overwrites only its own partition (dynamic partition
     overwrite), then records the day in ``table/_done``; a restarted run
     skips recorded days, so stops between days lose nothing and the order of
-    days does not matter.  The list of days is small (one row per calendar
-    day) and is the only thing brought to the driver.
+    days does not matter.
     """
     data = f"{table}/data"
     done_path = f"{table}/_done"
@@ -157,13 +151,10 @@ def chunked_backfill(spark: SparkSession, stored_log: DataFrame, ticks: DataFram
     done = set()
     if _exists(spark, done_path):
         done = {r["day"] for r in spark.read.parquet(done_path).collect()}
-    days = sorted(r["day"] for r in ticks.select(F.to_date("event_time").alias("day")).distinct().collect())
-    for day in days:
+    for day in sorted(ticks.folders()):
         if day in done:
             continue
-        start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
-        end = start + dt.timedelta(days=1)
-        fresh = candles(in_range(ticks, "event_time", start, end), 1).withColumn("day", F.lit(day))
+        fresh = candles(ticks.read({day}), 1).withColumn("day", F.lit(day))
         (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day").parquet(data))
         spark.createDataFrame([(day,)], "day date").write.mode("append").parquet(done_path)

@@ -371,8 +371,8 @@ def frame_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_messages(spark: SparkSession, root: str) -> DataFrame:
     """Topic records decoded, validated and stored as ticks; rejects are stored too."""
-    stored = jobs.store_classified(M.classify_messages(read_table(spark, root, "topic_records")),
-                                   fresh_folder(spark, "ingested"), stamp=M.stamp_ticks)
+    stored = jobs.store_classified(M.stamp_ticks(M.classify_messages(read_table(spark, root, "topic_records"))),
+                                   fresh_folder(spark, "ingested"))
     return stored.select(*M.ACCEPTED_COLUMNS)
 
 
@@ -391,7 +391,9 @@ def reject_summary(spark: SparkSession, root: str) -> DataFrame:
 def replay_frames_to_ticks(spark: SparkSession, root: str) -> DataFrame:
     """Landed frames bulk-loaded straight into stored ticks; rejects are stored too."""
     frames = FR.classify_as_ticks(read_table(spark, root, "ticker_frames"))
-    return jobs.store_classified(frames, fresh_folder(spark, "replayed"), ignore="skipped").drop("reason")
+    ticks = frames.withColumns({"id": M.tick_id("frame_id", F.lit(0)), "created_at": F.current_timestamp()})
+    return (jobs.store_classified(ticks, fresh_folder(spark, "replayed"), ignore="skipped")
+            .select("frame_id", "symbol", "price", "timestamp", "event_time", "volume"))
 
 
 def store_ticks_by_day(spark: SparkSession, root: str, batches: int = 4) -> DataFrame:
@@ -413,10 +415,12 @@ def repair_ticks(spark: SparkSession, root: str) -> DataFrame:
 
 # Jobs that write ------------------------------------------------------------------------
 
-def load_store(spark: SparkSession, root: str) -> DataFrame:
-    """The stored ticks and candles loaded into new typed tables, with a report of each table's rows."""
-    sources = {name: read_table(spark, root, name) for name in ("ticks", "candles_1m", "candles_5m")}
-    return loading.load_tables(spark, sources, fresh_folder(spark, "loaded"))
+def load_store(spark: SparkSession, root: str, database: str = "market_store") -> DataFrame:
+    """The stored ticks and candles loaded into new typed tables of a database, with a report of each table's rows."""
+    sources, store = {name: read_table(spark, root, name) for name in ("ticks", "candles_1m", "candles_5m")}, fresh_folder(spark, "loaded")
+    report = loading.load_tables(spark, sources, store)
+    loading.name_tables(spark, store, database)
+    return report
 
 
 def upsert_candles(spark: SparkSession, root: str, start: dt.datetime = AS_OF - dt.timedelta(minutes=10),
@@ -445,7 +449,9 @@ def chunked_backfill(spark: SparkSession, root: str, table: str | None = None) -
     Called again with the same ``table``, it goes on with the days not yet done.
     """
     table = table or fresh_folder(spark, "candles_1m_by_day")
-    return jobs.chunked_backfill(spark, read_table(spark, root, "candles_1m"), _ticks(spark, root), table)
+    ticks = DayTable(spark, f"{table}/ticks")
+    ticks.append(_ticks(spark, root), 0)
+    return jobs.chunked_backfill(spark, read_table(spark, root, "candles_1m"), ticks, table)
 
 
 def repair_late_candles(spark: SparkSession, root: str) -> DataFrame:
