@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tickwright import queries
 from tickwright.operators import candles as C, latest as L, messages as M, quality as Q
-from tickwright.sources import streams
+from tickwright.sources import streams, versioned
 from tickwright.sources.streams import BatchStore, file_stream
 from tickwright.streaming import jobs as S
 
@@ -77,6 +77,9 @@ def test_stream_candles_equal_batch_when_on_time(spark, sf001):
     want = C.multi_width_candles(ordered, [1, 5])
     assert got.count() == want.count()
     assert got.exceptAll(want.select(*got.columns)).count() == 0
+    for width in (1, 5):  # the files themselves hold one row per key
+        stored = versioned.read_days(spark, f"{scratch}/out/candles_{width}m")
+        assert stored.groupBy("symbol", "window_start").count().where("count > 1").count() == 0
 
 
 def test_late_tick_is_left_out_of_stream_candles(spark):

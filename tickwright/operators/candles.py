@@ -41,8 +41,8 @@ def _width_micros(width_minutes: int) -> int:
     return int(width_minutes) * MINUTE_MICROS
 
 
-def _state_aggs() -> list[Column]:
-    """Partial-state aggregates over ticks."""
+def state_measures() -> list[Column]:
+    """The aggregates over ticks that make up a candle's mergeable state."""
     point = F.struct("event_time", "id", "price")
     return [
         F.min(point).alias("first_tick"),
@@ -76,7 +76,7 @@ def candle_states(ticks: DataFrame, width_minutes: int, keys: tuple[str, ...] =
     start = bucket_start(F.col("event_time"), _width_micros(width_minutes))
     return (ticks.select(*keys, "symbol", "id", "price", "event_time", "volume",
                          start.alias("window_start"))
-            .groupBy(*keys, "symbol", "window_start").agg(*_state_aggs()))
+            .groupBy(*keys, "symbol", "window_start").agg(*state_measures()))
 
 
 def _finish(states: DataFrame, width: Column, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -123,7 +123,11 @@ def multi_width_candles(ticks: DataFrame, widths: list[int], keys: tuple[str, ..
     if not widths:
         raise ValueError("at least one width is needed")
     base = reduce(gcd, [int(w) for w in widths])
-    states = candle_states(ticks, base, keys)
+    return candles_of_states(candle_states(ticks, base, keys), widths, keys)
+
+
+def candles_of_states(states: DataFrame, widths: list[int], keys: tuple[str, ...] = ()) -> DataFrame:
+    """Candles of several widths from states of a width that divides them all."""
     merged = rollup_states(states, widths, keys)
     out = _finish(merged, F.col("width_minutes"), keep=(*keys, "width_minutes"))
     return out.withColumn("width_minutes", F.col("width_minutes").cast("int"))

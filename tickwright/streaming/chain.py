@@ -22,13 +22,12 @@ from pyspark.sql import functions as F
 from tickwright.operators import frames as FR, latest as L, messages as M
 from tickwright.plans.jobs import read_current, write_version
 from tickwright.plans.repair import WIDTHS, rebuild_touched, touched_minutes
-from tickwright.schemas import CANDLES, TICKER_FRAMES
+from tickwright.schemas import TICKER_FRAMES
 from tickwright.session import fresh_folder
-from tickwright.sources import versioned
 from tickwright.sources.by_day import DayTable
 from tickwright.sources.streams import BatchStore, file_stream
 from tickwright.sources.tables import table_path
-from tickwright.streaming.jobs import run
+from tickwright.streaming.jobs import current_stream_candles, require_own_store, run
 
 MERGE_ABOVE = 20  # folders of a day, each from one batch
 
@@ -79,17 +78,14 @@ class LiveChain:
 
     def candles(self) -> DataFrame:
         """The stored candles of all widths."""
-        found = self.spark.createDataFrame([], CANDLES).withColumn("width_minutes", F.lit(0))
-        for width, table in self.candle_tables.items():
-            stored = versioned.read_days(self.spark, table)
-            if stored is not None:
-                found = found.unionByName(stored.withColumn("width_minutes", F.lit(width)))
-        return found.select("width_minutes", *CANDLES.names)
+        return current_stream_candles(self.spark, self.store, WIDTHS)
 
 
 def live_chain_job(frames: DataFrame, store: str, checkpoint: str, trigger: dict | None = None):
     """Run the chain over a stream of frames.  A new checkpoint needs an unused store."""
-    return run(frames, LiveChain(frames.sparkSession, store).handle, checkpoint, trigger)
+    chain = LiveChain(frames.sparkSession, store)
+    require_own_store(frames.sparkSession, chain.topic, checkpoint)
+    return run(frames, chain.handle, checkpoint, trigger)
 
 
 def frames_to_candles(spark: SparkSession, root: str) -> DataFrame:

@@ -21,30 +21,32 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.functions.columns import mean_half_up
+from tickwright.functions.columns import bucket_start
 from tickwright.operators import analytics, frames as FR, latest as L, messages as M, quality as Q
-from tickwright.operators.candles import candles
-from tickwright.plans.jobs import read_current, write_version
+from tickwright.operators.candles import MINUTE_MICROS, candles, candles_of_states, state_measures
+from tickwright.plans.jobs import read_current, upsert_days, write_version
 from tickwright.session import fresh_folder
-from tickwright.schemas import TICKER_FRAMES, TOPIC_RECORDS
+from tickwright.schemas import CANDLES, TICKER_FRAMES, TOPIC_RECORDS
 from tickwright.sources.streams import BatchStore, file_stream, file_system, publish_kafka
 from tickwright.sources.tables import read_table, table_path
+from tickwright.sources.versioned import read_days
 
 AVAILABLE_NOW = {"availableNow": True}
 WATERMARK = "10 minutes"
 
 
-def store_batches(stream: DataFrame, store: BatchStore, outputs, checkpoint: str, trigger: dict | None = None,
-                  output_mode: str = "append", partition_by: dict[str, str] | None = None):
-    """Publish what ``outputs(batch, batch_id)`` makes of each micro-batch.
-
-    A new checkpoint counts batches from 0, so it needs an unused store.
-    """
-    spark = stream.sparkSession
+def require_own_store(spark: SparkSession, store: BatchStore, checkpoint: str) -> None:
+    """A new checkpoint counts batches from 0, so it needs an unused store."""
     fs, jvm = file_system(spark, checkpoint)
     if store.batches(spark) and not fs.exists(jvm.org.apache.hadoop.fs.Path(checkpoint)):
         raise ValueError(f"{store.path} holds batches of another checkpoint")
 
+
+def store_batches(stream: DataFrame, store: BatchStore, outputs, checkpoint: str, trigger: dict | None = None,
+                  output_mode: str = "append", partition_by: dict[str, str] | None = None):
+    """Publish what ``outputs(batch, batch_id)`` makes of each micro-batch."""
+    require_own_store(stream.sparkSession, store, checkpoint)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         store.publish(batch, batch_id, lambda df: outputs(df, batch_id), partition_by, read_once=output_mode == "update")
 
@@ -141,57 +143,48 @@ def resume_ingest_after_stop(spark: SparkSession, root: str, files: int = 4) ->
 
 # Candles ----------------------------------------------------------------------------
 
-def _candle_stream(ticks: DataFrame, width_minutes: int) -> DataFrame:
-    point = F.struct("event_time", "id", "price")
-    w = F.window("event_time", f"{int(width_minutes)} minutes")
-    return (ticks.withWatermark("event_time", WATERMARK)
-            .groupBy("symbol", w.alias("w"))
-            .agg(F.min(point).alias("first_tick"), F.max(point).alias("last_tick"),
-                 F.max("price").alias("high_price"), F.min("price").alias("low_price"),
-                 F.sum("price").alias("price_sum"), F.count(F.lit(1)).alias("trade_count"),
-                 F.sum("volume").alias("volume_sum")))
-
-
-def _finish_stream_candles(states: DataFrame, width_minutes: int) -> DataFrame:
-    return states.select(
-        F.lit(int(width_minutes)).alias("width_minutes"), "symbol",
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-        F.col("first_tick.price").alias("open_price"), F.col("last_tick.price").alias("close_price"),
-        "high_price", "low_price", mean_half_up(F.col("price_sum"), F.col("trade_count")).alias("avg_price"),
-        F.col("volume_sum").cast("decimal(30,8)").alias("total_volume"),
-        F.col("trade_count").cast("bigint").alias("trade_count"))
-
-
-def candle_stream_job(ticks: DataFrame, out: str, checkpoint: str, widths=(1, 5), trigger=None):
-    """Tumbling candles kept current from the tick stream.
-
-    One streaming aggregation per width, each with a 10-minute watermark on
-    event time and update output mode: every micro-batch emits the candles it
-    changed, which are appended to ``out/candles_<w>m`` tagged with the batch
-    id; the current table takes the newest write per key (see
-    ``current_stream_candles``).  A tick later than the watermark is left out
-    of its candle; it stays in the tick table for backfill.
+def candle_stream_job(ticks: DataFrame, out: str, checkpoint: str, widths: tuple[int, ...] = (1, 5), trigger=None):
+    """Tumbling candles of all widths kept current from one reading of the tick stream.
+
+    The stream keeps one state per symbol and minute, and drops it when the 10-minute watermark has
+    passed.  Every micro-batch publishes the states that it changed under ``out/changes`` and upserts
+    them into ``out/states``; the candles around them are then rolled up and upserted into
+    ``out/candles_<width>m``.  All these tables are kept by day and hold one row per key.  A repeated batch
+    upserts the same rows again.  A tick later than the watermark is left out of its candle; it stays
+    in the tick table for backfill.
     """
-    return [store_batches(_candle_stream(ticks, w), BatchStore(f"{out}/candles_{w}m"),
-                          lambda batch, _, w=w: {"candles": _finish_stream_candles(batch, w)},
-                          f"{checkpoint}/{w}m", trigger, output_mode="update")
-            for w in widths]
-
-
-def current_stream_candles(spark: SparkSession, out: str, widths=(1, 5)) -> DataFrame:
-    """The upserted candle tables: newest batch's row per (width, symbol, window)."""
-    parts = []
-    for w in widths:
-        log = BatchStore(f"{out}/candles_{w}m").read(spark, "candles")
-        cols = [c for c in log.columns if c != "batch"]
-        cur = (log.groupBy("width_minutes", "symbol", "window_start")
-               .agg(F.max_by(F.struct(*cols), F.col("batch")).alias("r"))
-               .select(*[F.col(f"r.{c}").alias(c) for c in cols]))
-        parts.append(cur)
-    out_df = parts[0]
-    for p in parts[1:]:
-        out_df = out_df.unionByName(p)
-    return out_df
+    minute = F.window("event_time", "1 minute")
+    states = (ticks.withWatermark("event_time", WATERMARK).groupBy("symbol", minute.alias("w")).agg(*state_measures())
+              .withColumn("window_start", F.col("w.start")).drop("w"))
+    changes = BatchStore(f"{out}/changes")
+    require_own_store(ticks.sparkSession, changes, checkpoint)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        changes.publish(batch, batch_id, lambda df: {"states": df}, read_once=True)
+        changed = changes.read(spark, "states", batch_id)
+        days = {r.day for r in changed.select(F.to_date("window_start").alias("day")).distinct().collect()}  # calendar days
+        upsert_days(changed, f"{out}/states")
+        stored = read_days(spark, f"{out}/states", days)
+        if stored is None:
+            return
+        near = bucket_start(F.col("window_start"), max(widths) * MINUTE_MICROS)
+        around = stored.withColumn("near", near).join(changed.select("symbol", near.alias("near")).distinct(), ["symbol", "near"], "left_semi")
+        fresh = candles_of_states(around.drop("near"), list(widths))
+        for width in widths:
+            upsert_days(fresh.where(F.col("width_minutes") == width).drop("width_minutes"), f"{out}/candles_{width}m")
+
+    return run(states, handle, checkpoint, trigger, output_mode="update")
+
+
+def current_stream_candles(spark: SparkSession, out: str, widths: tuple[int, ...] = (1, 5)) -> DataFrame:
+    """The stored candle tables of all widths."""
+    found = spark.createDataFrame([], CANDLES).withColumn("width_minutes", F.lit(0))
+    for width in widths:
+        stored = read_days(spark, f"{out}/candles_{width}m")
+        if stored is not None:
+            found = found.unionByName(stored.withColumn("width_minutes", F.lit(width)))
+    return found.select("width_minutes", *CANDLES.names)
 
 
 def stream_candles(spark: SparkSession, root: str) -> DataFrame:
@@ -302,5 +295,5 @@ def run_metrics(spark: SparkSession, root: str) -> DataFrame:
     ingest_job(file_stream(spark, table_path(root, "topic_records")), f"{out}/ingest", f"{out}/ingest-checkpoint")
     BatchStore(f"{out}/batch").publish(read_table(spark, root, "ticks"), 0, lambda df: {"candles": candles(df, 1)})
     return batch_metrics(spark, {
-        "stream_candles_1m": f"{out}/candles/candles_1m", "stream_candles_5m": f"{out}/candles/candles_5m",
+        "stream_candles": f"{out}/candles/changes",
         "stream_ingest": f"{out}/ingest", "batch_candles_1m": f"{out}/batch"})
