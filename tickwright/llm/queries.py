@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwright.llm import (
-    bpe, language, licences, mixing, near_duplicates, nearest, phrases, quality,
+    bpe, language, licence_report, licences, mixing, near_duplicates, nearest, phrases, quality,
     repeated_lines, repeated_passages, search, secrets, token_files,
 )
 from tickwright.session import fresh_folder
@@ -51,6 +51,12 @@ def document_licences(spark: SparkSession, store: str) -> DataFrame:
     return licences.find_licences(read_table(spark, store, "documents", ["doc_id", "text"]))
 
 
+def source_license_report(spark: SparkSession, store: str, notices: dict[str, str] | None = None) -> DataFrame:
+    """Documents and words per source and licence, to decide which sources a mix may use."""
+    return licence_report.words_per_licence(read_table(spark, store, "documents", ["source", "text"]),
+                                            notices or licence_report.NOTICES)
+
+
 def byte_pair_round_trip(spark: SparkSession, store: str) -> DataFrame:
     """Encode every document with a byte-level vocabulary and decode it again."""
     return bpe.round_trip(read_table(spark, store, "documents", ["doc_id", "text"]), tokenizer_file("byte_bpe_50k.json"))
