@@ -33,6 +33,7 @@ from tickwright.session import fresh_folder
 PASSAGE_WORDS = 13
 BLOCK_WORDS = 7  # two blocks less a word, so that a passage always holds a whole block
 TASK_BYTES = 12 << 20
+RANGE_BYTES = 48 << 20  # of text whose runs a hash range holds; they take about twice that in memory
 ALIGNED = np.uint32(1 << 31)  # marks the runs that are blocks; the other bits hold a word's number
 
 PACKED = "bucket int, known boolean, docs binary, first binary, prints binary, places binary"
@@ -157,7 +158,9 @@ def meet(packed: DataFrame, buckets: int, exact: bool) -> DataFrame:
 def repeated_passages(documents: DataFrame) -> DataFrame:
     """For each document (doc, text), the first words of passages that a smaller key's document has."""
     spark = documents.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # As many ranges as the texts' size asks for, so that a task's memory doesn't grow with the corpus.
+    size = documents.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // RANGE_BYTES))
     folder = fresh_folder(spark, "met-blocks")
     meet(pack_runs(documents, BLOCK_WORDS, buckets, exact=False), buckets, exact=False).write.parquet(folder)
     return meet(pack_runs(documents.join(spark.read.parquet(folder), "doc"), PASSAGE_WORDS, buckets, exact=True),
