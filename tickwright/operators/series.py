@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tickwright.functions.columns import bucket_start, from_units, pct_change_half_up, round_half_up_ratio, units
 
 MINUTE = 60_000_000
+RUN = 1440  # windows of a gap that are filled at a time
 
 
 def _by_time() -> WindowSpec:
@@ -35,8 +36,11 @@ def candle_gaps(log: DataFrame, width_minutes: int = 1) -> DataFrame:
 def filled_candles(current: DataFrame, width_minutes: int = 1) -> DataFrame:
     """One candle per window from a symbol's first to its last; quiet windows repeat the last close."""
     follows = F.coalesce(_minutes_to(F.lead("window_start").over(_by_time()), width_minutes), F.lit(1))
-    steps = current.withColumn("steps", follows)
-    steps = steps.select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("steps") - 1)).alias("step"))
+    # Long gaps are filled in runs, so that no row holds all windows of many years.
+    runs = current.withColumn("steps", follows).withColumn(
+        "run", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("steps") - 1) / RUN))))
+    first = F.col("run") * RUN
+    steps = runs.select("*", F.explode(F.sequence(first, F.least(first + RUN, F.col("steps")) - 1)).alias("step"))
     filled, width = F.col("step") > 0, F.lit(width_minutes * MINUTE)
     start = F.timestamp_micros(F.unix_micros("window_start") + F.col("step") * width)
     prices = [F.when(filled, F.col("close_price")).otherwise(F.col(c)).alias(c)
