@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from tickwright.llm import bpe, token_files
 
 PARTS = ["a", "B", "the", " ", "  ", "\n", "\t", "'s", "'ll", "1", "23", "é", "ß", " ", "　", "\x1c", "\x85",
-         "!", "##", "|", "^", "<|endoftext|>", "漢字", "\U0001f44d\U0001f3fd", "aaaa", "́", "ſ", "Σ", "_"]
+         "!", ". ", ", ", "The", "##", "|", "^", "<|endoftext|>", "漢字", "\U0001f44d\U0001f3fd", "aaaa", "́", "ſ", "Σ", "_"]
 
 
 def mixtures(n):
@@ -38,6 +38,8 @@ def test_word_encoder_matches_the_library(tokenizers):
     texts = mixtures(5000)
     want = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
     assert [numbers(x) for x in own.encode(pa.array(texts))] == [x.ids for x in want]
+    # Each text alone too, as a special token in one changes how all beside it are read.
+    assert [numbers(own.encode(pa.array([text]))[0]) for text in texts] == [x.ids for x in want]
 
 
 def test_packed_numbers_come_back():

@@ -15,6 +15,7 @@ repeat a key all stay, in any order.  An empty table gives empty files.
 
 from __future__ import annotations
 
+import string
 import zlib
 from collections.abc import Iterator
 from itertools import chain
@@ -26,12 +27,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tickwright.llm.words import offsets_and_bytes, pieces
+from tickwright.llm.words import IS_SPACE, TO_LOWER, offsets_and_bytes, pieces
 
 CACHED_WORDS = 1_500_000
 WORDS_PER_CALL = 100
 BLOCK_TOKENS = 1 << 20
 SEPARATORS = "|^~`"
+MARKS = ".,;:!?"
+IS_MARK, IS_PLAIN = np.zeros(256, bool), np.zeros(256, bool)
+IS_MARK[list(MARKS.encode())] = True
+IS_PLAIN[list((string.ascii_letters + string.digits).encode())] = True
 # For each control byte, the sizes of its four numbers.
 SIZES = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 PLACE = np.arange(4)
@@ -55,6 +60,12 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
     return out.view("<u4").reshape(-1)
 
 
+def simpler(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The texts in lower case, with a blank before a mark that ends a word, so that fewer words differ."""
+    places = np.flatnonzero(IS_PLAIN[data[:-2]] & IS_MARK[data[1:-1]] & IS_SPACE[data[2:]]) + 1
+    return offsets + np.searchsorted(places, offsets), np.insert(TO_LOWER[data], places, ord(" "))
+
+
 class WordEncoder:
     """A tokenizer whose tokens never span white space, asked once for each distinct word."""
 
@@ -69,6 +80,10 @@ class WordEncoder:
         # A character that is one token when it stands alone separates words encoded together.
         self.mark = next((c for c in SEPARATORS if len(self._ids(c)) == 1), None)
         self.mark_id = self._ids(self.mark)[0] if self.mark else None
+        # Whether words may be encoded in lower case and apart from the mark behind them.
+        small = string.ascii_lowercase
+        self.simplifies = np.array_equal(self._ids(small.upper()), self._ids(small)) and all(
+            np.array_equal(self._ids(f"a{m}"), np.append(self._ids("a"), self._ids(m))) for m in MARKS)
         self.cache: dict[bytes, bytes] = {}
 
     def __getstate__(self) -> dict:
@@ -91,7 +106,7 @@ class WordEncoder:
         plain, between = [w for w in words if mark not in w], b" " + mark + b" "
         for i in range(0, len(plain), WORDS_PER_CALL):
             own = plain[i:i + WORDS_PER_CALL]
-            ids = self._ids(between.join(own).decode())
+            ids = np.array(self.tokenizer.encode_batch_fast([between.join(own).decode()], add_special_tokens=False)[0].ids, "<u4")
             cuts = np.flatnonzero(ids == self.mark_id)
             raw, starts, ends = ids.tobytes(), [0, *((cuts + 1) * 4).tolist()], [*(cuts * 4).tolist(), len(ids) * 4]
             self.cache.update(zip(own, [raw[a:b] for a, b in zip(starts, ends)], strict=True))
@@ -101,7 +116,11 @@ class WordEncoder:
         if len(self.cache) > CACHED_WORDS:
             self.cache.clear()
         offsets, data = offsets_and_bytes(texts)
-        raw, bounds = data.tobytes(), offsets.tolist()
+        raw = data.tobytes()
+        if self.simplifies and b"<|" not in raw:  # special tokens are told by their case
+            offsets, data = simpler(offsets, data)
+            raw = data.tobytes()
+        bounds = offsets.tolist()
         cut = [raw[a:b].split() for a, b in zip(bounds, bounds[1:])]
         fresh = set(chain.from_iterable(cut)).difference(self.cache)
         if fresh:
