@@ -115,9 +115,9 @@ def test_run_metrics_reports_batches(spark, odd):
     assert m.columns == ["job", "batch_id", "input_rows", "rows_written", "rejects", "duration_ms"]
     rows = {r["job"]: r for r in m.groupBy("job").agg(F.sum("rows_written").alias("rows_written"),
                                                       F.sum("input_rows").alias("input_rows")).collect()}
-    assert set(rows) == {"stream_candles_1m", "stream_candles_5m", "stream_ingest", "batch_candles_1m"}
+    assert set(rows) == {"stream_candles", "stream_ingest", "batch_candles_1m"}
     ticks = spark.read.parquet(f"{odd}/ticks.parquet")
-    for job, width in (("stream_candles_1m", 1), ("stream_candles_5m", 5), ("batch_candles_1m", 1)):
-        assert rows[job]["rows_written"] == C.candles(ticks, width).count()
+    for job in ("stream_candles", "batch_candles_1m"):  # the stream publishes one state per changed minute
+        assert rows[job]["rows_written"] == C.candles(ticks, 1).count()
     assert rows["batch_candles_1m"]["input_rows"] == ticks.count()
     assert m.where("duration_ms < 0").count() == 0
