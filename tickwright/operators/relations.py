@@ -76,7 +76,9 @@ def symbol_correlations(current: DataFrame, as_of: dt.datetime, span: dt.timedel
                .select("symbol", "t", (F.col("price") / F.col("before") - 1).alias("change")))
     other = changes.select("t", F.col("symbol").alias("symbol_b"), F.col("change").alias("change_b"))
     moved = [F.min(c) < F.max(c) for c in ("change", "change_b")]
+    # Spark's own correlation fails where one side never changes.
+    together = F.try_divide(F.covar_pop("change", "change_b"), F.stddev_pop("change") * F.stddev_pop("change_b"))
     return (changes.withColumnRenamed("symbol", "symbol_a").join(other, "t").where("symbol_a < symbol_b")
             .groupBy("symbol_a", "symbol_b")
-            .agg(F.count("*").alias("hours"), F.when(moved[0] & moved[1], F.corr("change", "change_b")).alias("correlation"))
+            .agg(F.count("*").alias("hours"), F.when(moved[0] & moved[1], together).alias("correlation"))
             .where("hours >= 2"))
