@@ -1,14 +1,15 @@
-"""Exact top-k search by inner product with vector approximations.
+"""Exact top-k search by inner product with a vector-approximation table.
 
-Each batch of vectors read is also cut into one small cell number per component.  The cells
-bound a vector's score with a query from above and below, which rules out nearly all vectors;
-the rest are scored exactly from the highest upper bound down, until no bound left can reach
-the k-th best score.  This saves exact scores, not reading: each block of queries reads all vectors.
+Every vector is first stored as one small cell number per component, an eighth of its size as
+doubles.  Queries scan these cells only: they bound each score from below and above, and a vector
+whose upper bound is under a query's k-th greatest lower bound can't be among its k best.  The
+exact vectors are then read once, for the few pairs that are left, whose scores decide.
 
 Components are scaled and rounded down to whole numbers, so scores are exact and ties are
 real; they go to the smaller key.  Vectors that are null or empty, or hold null or
 non-finite components, take no part.  Vectors are compared with queries of their own length
 only.  A query is never its own neighbour.  With fewer than k candidates, all are returned.
+Each row of a repeated key takes part by its own vector.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ CELLS = 256
 QUERIES_AT_ONCE = 8_192
 COMPARED_AT_ONCE = 512
 VECTORS_AT_ONCE = 4_096
-READ_AT_ONCE = 64
+PAIRS_AT_ONCE = 1_000_000
 
 
 def whole_vectors(keys: pa.Array, vectors: pa.Array, scale: int) -> dict[int, tuple[np.ndarray, np.ndarray]]:
@@ -43,83 +45,146 @@ def whole_vectors(keys: pa.Array, vectors: pa.Array, scale: int) -> dict[int, tu
     return out
 
 
-class Best:
-    """The k best neighbours found so far for a group of queries of one length."""
+def few_copies(keys: np.ndarray, vectors: np.ndarray, most: int) -> np.ndarray:
+    """Positions of the vectors without those equal to ``most`` others of smaller keys."""
+    _, kind = np.unique(vectors, axis=0, return_inverse=True)
+    kind = kind.reshape(-1)
+    order = np.lexsort((keys, kind))
+    fresh = np.ones(len(order), bool)
+    fresh[1:] = (np.diff(kind[order]) != 0) | (np.diff(keys[order]) != 0)
+    order = order[fresh]
+    kind = kind[order]
+    return order[np.arange(len(order)) - np.searchsorted(kind, kind) < most]
+
+
+def approximate(vectors: DataFrame, k: int, scale: int, key: str, vector: str) -> DataFrame:
+    """Each usable vector's cells: component j lies ``cells[j]`` steps of ``width`` above ``low``.
+
+    Ties go to smaller keys, so of equal vectors in a batch only the k + 1 of the smallest keys
+    can be anyone's neighbours, and the others are left out.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for size, (keys, whole) in whole_vectors(batch.column(0), batch.column(1), scale).items():
+                stay = few_copies(keys, whole, k + 1)
+                keys, whole = keys[stay], whole[stay]
+                low = whole.min(axis=1)
+                width = (whole.max(axis=1) - low) // CELLS + 1
+                cells = ((whole - low[:, None]) // width[:, None]).astype(np.uint8)
+                ends = pa.array(np.arange(len(keys) + 1) * size, pa.int32())
+                packed = pa.Array.from_buffers(pa.binary(), len(keys), [None, ends.buffers()[1], pa.py_buffer(cells.tobytes())])
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(low), pa.array(width), packed],
+                                                 ["vec_id", "low", "width", "cells"])
+
+    return vectors.select(key, vector).mapInArrow(run, "vec_id long, low long, width long, cells binary")
+
+
+class Contest:
+    """What a scan of cells leaves of the vectors for a group of queries of one length."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int):
-        self.ids, self.vectors, self.k = ids, vectors, k
-        self.found = [(np.zeros(0, np.int64), np.zeros(0, np.int64)) for _ in ids]  # keys and scores, best first
+        self.ids, self.vectors = ids, vectors
+        # The greatest lower bounds of each query; one of them may be its own.
+        self.best = np.full((len(ids), k + 1), -np.inf)
+        self.left, self.pairs = [], 0
 
-    def add(self, keys: np.ndarray, vectors: np.ndarray) -> None:
+    def add(self, keys: np.ndarray, low: np.ndarray, width: np.ndarray, cells: np.ndarray) -> None:
         """Let more vectors compete."""
-        low = vectors.min(axis=0).astype(np.float64)
-        width = np.maximum((vectors.max(axis=0) - low) / CELLS, 1e-9)
-        cells = np.minimum((vectors - low) / width, CELLS - 1).astype(np.uint8)
-        middles = low + (cells + 0.5) * width
+        middles = low[:, None] + cells * width[:, None].astype(np.float64) + (width[:, None] - 1) / 2
+        half = (width - 1) / 2 + 1e-9 * (np.abs(low) + CELLS * width)  # the second part is for rounding
         for first in range(0, len(self.ids), COMPARED_AT_ONCE):
             queries = self.vectors[first:first + COMPARED_AT_ONCE].astype(np.float64)
-            # The score lies within this distance of the score with the cells' middles; the rest is for rounding.
-            reach = np.abs(queries) @ (width / 2) * (1 + 1e-9) + 1e-9 * np.abs(queries) @ np.abs(middles).max(axis=0) + 1e-6
-            upper = queries @ middles.T + reach[:, None]
-            for q in range(len(queries)):
-                self._search(first + q, upper[q], keys, vectors, 2 * reach[q])
-
-    def _search(self, q: int, upper: np.ndarray, keys: np.ndarray, vectors: np.ndarray, spread: float) -> None:
-        own, scores = self.found[q]
-        floor = float(scores[-1]) if len(own) == self.k else -np.inf
-        if len(upper) > self.k:  # k others, besides the query itself, have at least this score
-            floor = max(floor, np.partition(upper, -self.k - 1)[-self.k - 1] - spread)
-        left = np.flatnonzero(upper >= floor)
-        left = left[np.argsort(-upper[left], kind="stable")]
-        for at in range(0, len(left), READ_AT_ONCE):
-            if len(own) == self.k and upper[left[at]] < scores[-1]:
-                return
-            read = left[at:at + READ_AT_ONCE]
-            read = read[keys[read] != self.ids[q]]
-            own = np.concatenate([own, keys[read]])
-            scores = np.concatenate([scores, vectors[read] @ self.vectors[q]])
-            order = np.lexsort((own, -scores))[:self.k]
-            own, scores = own[order], scores[order]
-            self.found[q] = own, scores
-
-
-def search_block(vectors: DataFrame, queries: DataFrame, k: int, scale: int, key: str, vector: str) -> DataFrame:
-    """The best neighbours of a bounded number of queries within each input partition."""
+            best = self.best[first:first + COMPARED_AT_ONCE]
+            scores, reach = queries @ middles.T, np.outer(np.abs(queries).sum(axis=1), half)
+            lower, upper = scores - reach, scores + reach
+            better = np.flatnonzero((lower > best.min(axis=1)[:, None]).any(axis=1))
+            if len(better):
+                kept = best.shape[1]
+                best[better] = np.partition(np.hstack([best[better], lower[better]]), -kept, axis=1)[:, -kept:]
+            q, v = np.nonzero(upper >= best.min(axis=1)[:, None])
+            others = self.ids[first + q] != keys[v]
+            q, v = q[others], v[others]
+            self.left.append((first + q, keys[v], lower[q, v], upper[q, v]))
+            self.pairs += len(q)
+
+    def take(self) -> pa.RecordBatch:
+        """The pairs still open since the last call, with the bounds of their scores."""
+        q, keys, lower, upper = (np.concatenate(side) for side in zip(*self.left))
+        self.left, self.pairs = [], 0
+        stay = upper >= self.best.min(axis=1)[q]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(self.ids[q[stay]]), *(pa.array(side[stay]) for side in (keys, lower, upper))],
+            ["query_id", "vec_id", "lower", "upper"])
+
+
+def scan_cells(cells: DataFrame, queries: DataFrame, k: int, scale: int, key: str, vector: str) -> DataFrame:
+    """Pairs of a bounded number of queries with vectors that each input partition can't rule out."""
     asked = queries.select(key, vector).toArrow().combine_chunks()
-    shared = vectors.sparkSession.sparkContext.broadcast(
+    shared = cells.sparkSession.sparkContext.broadcast(
         {} if not asked.num_rows else whole_vectors(asked[key].combine_chunks(), asked[vector].combine_chunks(), scale))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best = {size: Best(*group, k) for size, group in shared.value.items()}
+        contests = {size: Contest(*group, k) for size, group in shared.value.items()}
         for batch in batches:
-            for at in range(0, batch.num_rows, VECTORS_AT_ONCE):
-                part = batch.slice(at, VECTORS_AT_ONCE)
-                for size, group in whole_vectors(part.column(0), part.column(1), scale).items():
-                    if size in best:
-                        best[size].add(*group)
-        for group in best.values():
-            counts = [len(own) for own, _ in group.found]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(group.ids, counts)), *(pa.array(np.concatenate(side)) for side in zip(*group.found))],
-                ["query_id", "vec_id", "score"])
-
-    return vectors.select(key, vector).mapInArrow(run, "query_id long, vec_id long, score long")
+            sizes = pc.binary_length(batch.column(3)).to_numpy()
+            for size in np.unique(sizes).tolist():
+                if size not in contests:
+                    continue
+                rows = np.flatnonzero(sizes == size)
+                for at in range(0, len(rows), VECTORS_AT_ONCE):
+                    part = batch.take(pa.array(rows[at:at + VECTORS_AT_ONCE]))
+                    packed = np.frombuffer(b"".join(part.column(3).to_pylist()), np.uint8).reshape(-1, size)
+                    contests[size].add(*(part.column(i).to_numpy() for i in range(3)), packed)
+                    if contests[size].pairs > PAIRS_AT_ONCE:
+                        yield contests[size].take()
+        yield from (contest.take() for contest in contests.values() if contest.left)
+
+    return cells.select("vec_id", "low", "width", "cells").mapInArrow(
+        run, "query_id long, vec_id long, lower double, upper double")
+
+
+def open_pairs(bounds: DataFrame, k: int) -> DataFrame:
+    """The pairs (query_id, vec_id) whose upper bound reaches the query's k-th greatest lower bound."""
+    surest = Window.partitionBy("query_id").orderBy(F.desc("lower"))
+    floors = (bounds.select("query_id", "lower", F.row_number().over(surest).alias("rank"))
+              .where(F.col("rank") == k).select("query_id", F.col("lower").alias("floor")))
+    return (bounds.join(floors, "query_id", "left").where(F.col("floor").isNull() | (F.col("upper") >= F.col("floor")))
+            .select("query_id", "vec_id").distinct())
+
+
+def exact_scores(pairs: DataFrame, vectors: DataFrame, queries: DataFrame, scale: int, key: str, vector: str) -> DataFrame:
+    """The pairs with the inner product of their whole-number vectors."""
+    product = F.aggregate(F.zip_with("asked", "own", lambda a, b: F.floor(a.cast("double") * scale) * F.floor(b.cast("double") * scale)),
+                          F.lit(0).cast("long"), lambda total, x: total + x)
+
+    def usable(name: str) -> Column:
+        return F.forall(name, lambda x: F.abs(x) < float("inf"))  # NaN counts as greater
+
+    return (pairs.join(vectors.select(F.col(key).alias("vec_id"), F.col(vector).alias("own")), "vec_id")
+            .join(queries.select(F.col(key).alias("query_id"), F.col(vector).alias("asked")), "query_id")
+            .where((F.size("own") == F.size("asked")) & usable("own") & usable("asked"))
+            .select("query_id", "vec_id", product.alias("score")))
 
 
 def top_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024, key: str = "vec_id",
                    vector: str = "embedding") -> DataFrame:
     """The k highest-scoring other vectors of each query, over all vectors.
 
-    Queries are taken in blocks of bounded size, each sent to all tasks; the blocks'
-    results gather in a table.
+    Queries are taken in blocks of bounded size, each sent to all tasks; the pairs that the scans
+    leave gather in a table.
     """
     spark = vectors.sparkSession
+    folder = fresh_folder(spark, "neighbours")
+    approximate(vectors, k, scale, key, vector).write.parquet(f"{folder}/cells")
+    cells = spark.read.parquet(f"{folder}/cells")
     queries = vectors.where(is_query & F.col(key).isNotNull())
     n_blocks = max(1, -(-queries.count() // QUERIES_AT_ONCE))
-    folder = fresh_folder(spark, "neighbours")
     for block in range(n_blocks):
         own = queries.where(F.pmod(F.xxhash64(key), F.lit(n_blocks)) == block)
-        search_block(vectors, own, k, scale, key, vector).write.mode("append").parquet(folder)
+        scan_cells(cells, own, k, scale, key, vector).write.mode("append").parquet(f"{folder}/bounds")
+    pairs = open_pairs(spark.read.parquet(f"{folder}/bounds"), k)
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (spark.read.parquet(folder).withColumn("rank", F.row_number().over(best_first))
+    return (exact_scores(pairs, vectors, queries, scale, key, vector)
+            .withColumn("rank", F.row_number().over(best_first))
             .where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))
