@@ -131,7 +131,8 @@ def test_failure_inside_a_batch_shows_nothing_and_loses_nothing(spark, odd, monk
             if step == "first write":
                 def outputs(df, plain=outputs):
                     made = plain(df)
-                    return {"snapshot": made["snapshot"], "firing": made["firing"].select(F.raise_error(F.lit("stop")))}
+                    return {"snapshot": made["snapshot"],
+                            "firing": lambda stored: made["firing"](stored).select(F.raise_error(F.lit("stop")))}
             else:
                 monkeypatch.setattr(streams.time, "monotonic", _fail_at_second_call(streams.time.monotonic))
         return write(self, batch, batch_id, outputs, *rest, **named)
@@ -180,3 +181,28 @@ def test_metrics_cover_more_batches_than_spark_reports(spark, odd):
     assert sum(r.input_rows for r in found) == records.count()
     assert sum(r.rows_written for r in found) == M.decode_messages(records).count()
     assert sum(r.rejects for r in found) == M.message_rejects(records).count()
+
+
+def test_outputs_of_a_batch_are_written_in_one_pass(spark):
+    """Rows are split over the outputs and counted while the batch is read once; an output without rows stays readable."""
+    store, reads = BatchStore(tempfile.mkdtemp(prefix="split-test-")), spark.sparkContext.accumulator(0)
+
+    def count_reads(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    rows = spark.createDataFrame([(1, "a", None, "good"), (2, None, "bad", "rejects"), (3, None, None, None)],
+                                 "n long, x string, reason string, output string").coalesce(1)
+    columns = {"good": ["n", "x"], "rejects": ["n", "reason"], "none": ["x"]}
+    for _ in range(2):  # the second attempt is skipped
+        store.publish_rows(rows.mapInArrow(count_reads, rows.schema), 0, columns)
+    assert reads.value == 3
+    assert [tuple(r) for r in store.read(spark, "good", 0).select("n", "x", "reason").collect()] == [(1, "a", None)]
+    assert [tuple(r) for r in store.read(spark, "rejects", 0).select("n", "reason").collect()] == [(2, "bad")]
+    assert store.read(spark, "none", 0).count() == 0
+    metrics = store.read(spark, "metrics", 0).first()
+    assert (metrics.input_rows, metrics.rows_written, metrics.rejects) == (3, 1, 1)
+    store.publish_rows(rows.limit(0), 1, columns)
+    store.publish(rows.limit(0), 2, lambda df: {"copy": df, "again": lambda stored: stored("copy")})
+    assert [r.input_rows for r in store.read(spark, "metrics").orderBy("batch").collect()] == [3, 0, 0]

@@ -158,6 +158,14 @@ def message_value() -> Column:
     return F.encode(F.to_json(body, {"ignoreNullFields": "false"}), "UTF-8")
 
 
+def published_messages(frames: DataFrame, output: str) -> DataFrame:
+    """Every frame with its message as JSON ``value``, and the ``output`` that it belongs to: the named one when
+    accepted, ``rejects``, or null for frames without a symbol."""
+    reason = F.col("reason")
+    return (classify_frames(frames).withColumn("value", F.when(reason.isNull(), message_value()))
+            .withColumn("output", F.when(reason.isNull(), output).when(reason != "skipped", "rejects")))
+
+
 def tick_message_json(messages: DataFrame) -> DataFrame:
     """Messages as the ``key`` and ``value`` published to the topic."""
     return messages.select(F.col("symbol").cast("binary").alias("key"), message_value().alias("value"))

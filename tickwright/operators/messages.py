@@ -130,3 +130,12 @@ def tick_id(offset: str, partition: Column) -> Column:
 def stamp_ticks(decoded: DataFrame) -> DataFrame:
     """Add the stored tick columns ``id`` and ``created_at``, the batch's write time."""
     return decoded.withColumns({"id": tick_id("offset", F.col("partition")), "created_at": F.current_timestamp()})
+
+
+STORED_COLUMNS = {"ticks": [*ACCEPTED_COLUMNS, "id", "created_at"], "rejects": ["partition", "offset", "reason"]}
+
+
+def stored_ticks(records: DataFrame) -> DataFrame:
+    """Every record with the columns of a stored tick, and the ``output`` that it belongs to: ``ticks`` or ``rejects``."""
+    output = F.when(F.col("reason").isNull(), "ticks").otherwise("rejects")
+    return stamp_ticks(classify_messages(records)).withColumn("output", output)

@@ -16,9 +16,11 @@ import time
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+Output = DataFrame | Callable[[Callable[[str], DataFrame]], DataFrame]
+
 
 def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
                 schema: str | None = None) -> DataFrame:
@@ -76,36 +78,68 @@ class BatchStore:
         found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{self.path}/batch=*")) or []
         return sorted(int(status.getPath().getName().removeprefix("batch=")) for status in found)
 
-    def publish(self, batch: DataFrame, batch_id: int, outputs: Callable[[DataFrame], dict[str, DataFrame]],
-                partition_by: dict[str, str] | None = None, read_once: bool = False) -> None:
+    def publish(self, batch: DataFrame, batch_id: int, outputs: Callable[[DataFrame], dict[str, Output]],
+                partition_by: dict[str, str] | None = None, updates: bool = False) -> None:
         """Store what ``outputs`` makes of the batch, unless an earlier attempt did.
 
-        A batch of several outputs is kept while they are written, so that it is decoded once.
-        ``read_once`` is for updates of a streaming aggregation, which must not run twice: they
-        have a single output, and their ``input_rows`` stay null.
+        An output is a DataFrame, or a function that makes one from the outputs before it, which
+        it reads by name as they are stored; so none is computed twice.  ``updates`` says that the batch
+        holds changed results of a streaming aggregation: their number isn't that of the rows
+        read, so ``input_rows`` stay null.
         """
-        spark = batch.sparkSession
+        def write(staged: str) -> tuple[int | None, dict[str, int]]:
+            spark, seen, rows = batch.sparkSession, Observation(), {}
+
+            def stored(name: str) -> DataFrame:
+                return spark.read.parquet(f"{staged}/output={name}")
+
+            for name, output in outputs(batch if updates else batch.observe(seen, F.count("*").alias("input_rows"))).items():
+                writer = (output if isinstance(output, DataFrame) else output(stored)).write
+                if name in (partition_by or {}):
+                    writer = writer.partitionBy(partition_by[name])
+                writer.parquet(f"{staged}/output={name}")
+                rows[name] = stored(name).count()  # from the files' footers
+            return None if updates else seen.get["input_rows"], rows
+
+        self._publish(batch.sparkSession, batch_id, write)
+
+    def publish_rows(self, rows: DataFrame, batch_id: int, columns: dict[str, list[str]],
+                     deliver: Callable[[Callable[[str], DataFrame]], None] | None = None) -> None:
+        """Store each row in the output that its column ``output`` names, unless an earlier attempt did.
+
+        All outputs are written in one pass, which also counts the rows.  ``columns`` lists the columns of each
+        output; where outputs differ, the columns of the others are null.  Rows that name no output
+        are only counted.  ``deliver`` may send the stored outputs, read by name, elsewhere before
+        the batch is published; a failure repeats that.
+        """
+        def write(staged: str) -> tuple[int, dict[str, int]]:
+            spark, seen = rows.sparkSession, Observation()
+            counts = [F.count_if(F.col("output") == name).alias(name) for name in columns]
+            owners = {c: [name for name in columns if c in columns[name]] for name in columns for c in columns[name]}
+            split = rows.observe(seen, F.count("*").alias("input_rows"), *counts).where(F.col("output").isNotNull()).select(
+                "output", *(F.when(F.col("output").isin(names), F.col(c)).alias(c) for c, names in owners.items()))
+            split.write.partitionBy("output").parquet(staged)
+            found = {name: seen.get[name] for name in columns}
+            for name in columns:
+                if not found[name]:  # a folder that readers find
+                    spark.createDataFrame([], split.drop("output").schema).write.parquet(f"{staged}/output={name}")
+            if deliver:
+                deliver(lambda name: spark.read.parquet(f"{staged}/output={name}"))
+            return seen.get["input_rows"], found
+
+        self._publish(rows.sparkSession, batch_id, write)
+
+    def _publish(self, spark: SparkSession, batch_id: int, write: Callable[[str], tuple[int | None, dict[str, int]]]) -> None:
+        """Let ``write`` fill a hidden folder, add the metrics of the rows it counted, and rename the folder."""
         fs, jvm = file_system(spark, self.path)
         target = jvm.org.apache.hadoop.fs.Path(f"{self.path}/batch={int(batch_id)}")
         if fs.exists(target):
             return
-        began, staged, rows = time.monotonic(), f"{self.path}/_staged-{uuid.uuid4().hex}", {}
-        if not read_once:
-            batch = batch.persist()
-        try:
-            for name, df in outputs(batch).items():
-                writer = df.write
-                if name in (partition_by or {}):
-                    writer = writer.partitionBy(partition_by[name])
-                writer.parquet(f"{staged}/output={name}")
-                rows[name] = spark.read.parquet(f"{staged}/output={name}").count()  # from the files' footers
-            written = sum(n for name, n in rows.items() if name != "rejects")
-            metrics = (int(batch_id), None if read_once else batch.count(), written, rows.get("rejects", 0),
-                       int((time.monotonic() - began) * 1000))
-            spark.createDataFrame([metrics], self.METRICS).coalesce(1).write.parquet(f"{staged}/output=metrics")
-        finally:
-            if not read_once:
-                batch.unpersist()
+        began, staged = time.monotonic(), f"{self.path}/_staged-{uuid.uuid4().hex}"
+        input_rows, rows = write(staged)
+        written = sum(n for name, n in rows.items() if name != "rejects")
+        metrics = (int(batch_id), input_rows, written, rows.get("rejects", 0), int((time.monotonic() - began) * 1000))
+        spark.createDataFrame([metrics], self.METRICS).coalesce(1).write.parquet(f"{staged}/output=metrics")
         if not fs.rename(jvm.org.apache.hadoop.fs.Path(staged), target):
             raise OSError(f"could not publish {target}")
 

@@ -44,21 +44,13 @@ class LiveChain:
 
     def publish_messages(self, frames: DataFrame, batch: int) -> None:
         """The frame's number is the message's offset, so it also orders ticks of the same instant."""
-        def outputs(classified: DataFrame) -> dict[str, DataFrame]:
-            accepted = classified.where("reason is null")
-            return {"messages": accepted.select(F.lit(0).alias("partition"), F.col("frame_id").alias("offset"),
-                                                FR.message_value().alias("value")),
-                    "rejects": classified.where("reason <> 'skipped'").select("frame_id", "reason")}
-
-        self.topic.publish(FR.classify_frames(frames), batch, outputs)
+        rows = FR.published_messages(frames, "messages").withColumns({"partition": F.lit(0), "offset": F.col("frame_id")})
+        self.topic.publish_rows(rows, batch, {"messages": ["partition", "offset", "value"], "rejects": ["frame_id", "reason"]})
 
     def store_ticks(self, batch: int) -> None:
-        def outputs(decoded: DataFrame) -> dict[str, DataFrame]:
-            return {"ticks": M.stamp_ticks(decoded.where("reason is null").select(*M.ACCEPTED_COLUMNS)),
-                    "rejects": decoded.where("reason is not null").select("partition", "offset", "reason")}
-
-        self.ingest.publish(M.classify_messages(self.topic.read(self.spark, "messages", batch)), batch, outputs)
-        self.ticks.append(self.ingest.read(self.spark, "ticks", batch), batch)
+        records = self.topic.read(self.spark, "messages", batch)
+        self.ingest.publish_rows(M.stored_ticks(records), batch, M.STORED_COLUMNS)
+        self.ticks.append(self.ingest.read(self.spark, "ticks", batch).select(*M.STORED_COLUMNS["ticks"]), batch)
 
     def update_candles(self, batch: int) -> None:
         minutes = touched_minutes(self.ingest.read(self.spark, "ticks", batch))

@@ -43,14 +43,21 @@ def require_own_store(spark: SparkSession, store: BatchStore, checkpoint: str) -
 
 
 def store_batches(stream: DataFrame, store: BatchStore, outputs, checkpoint: str, trigger: dict | None = None,
-                  output_mode: str = "append", partition_by: dict[str, str] | None = None):
+                  partition_by: dict[str, str] | None = None):
     """Publish what ``outputs(batch, batch_id)`` makes of each micro-batch."""
     require_own_store(stream.sparkSession, store, checkpoint)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.publish(batch, batch_id, lambda df: outputs(df, batch_id), partition_by, read_once=output_mode == "update")
+        store.publish(batch, batch_id, lambda df: outputs(df, batch_id), partition_by)
 
-    return run(stream, handle, checkpoint, trigger, output_mode)
+    return run(stream, handle, checkpoint, trigger)
+
+
+def store_rows(rows: DataFrame, store: BatchStore, columns: dict[str, list[str]], checkpoint: str,
+               trigger: dict | None = None, deliver=None):
+    """Publish each row of each micro-batch in the output that its column ``output`` names."""
+    require_own_store(rows.sparkSession, store, checkpoint)
+    return run(rows, lambda batch, batch_id: store.publish_rows(batch, batch_id, columns, deliver), checkpoint, trigger)
 
 
 def run(stream: DataFrame, handler, checkpoint: str, trigger: dict | None = None,
@@ -77,15 +84,12 @@ def normalize_frames_job(frames: DataFrame, out: str, checkpoint: str, trigger=N
     same messages.  With ``kafka`` (servers, topic) the messages also go to the
     broker, at least once, before the batch is published."""
 
-    def outputs(batch: DataFrame, _: int) -> dict[str, DataFrame]:
-        accepted = batch.where(F.col("reason").isNull()).select(*FR.MESSAGE_COLUMNS)
-        if kafka:
-            publish_kafka(FR.tick_message_json(accepted), *kafka)
-        return {"topic": accepted.select("*", FR.message_value().alias("value")),
-                "rejects": batch.where(F.col("reason").isNotNull() & (F.col("reason") != "skipped"))
-                .select("frame_id", "reason")}
+    def send(stored) -> None:
+        publish_kafka(FR.tick_message_json(stored("topic")), *kafka)
 
-    return store_batches(FR.classify_frames(frames), BatchStore(out), outputs, checkpoint, trigger)
+    return store_rows(FR.published_messages(frames, "topic"), BatchStore(out),
+                      {"topic": [*FR.MESSAGE_COLUMNS, "value"], "rejects": ["frame_id", "reason"]},
+                      checkpoint, trigger, send if kafka else None)
 
 
 def stream_normalize_frames(spark: SparkSession, root: str) -> DataFrame:
@@ -103,11 +107,7 @@ def ingest_job(records: DataFrame, out: str, checkpoint: str, trigger=None):
     ticks (output ``ticks``, with ids made of partition and offset) together
     with its ``rejects``."""
 
-    def outputs(batch: DataFrame, _: int) -> dict[str, DataFrame]:
-        return {"ticks": M.stamp_ticks(batch.where(F.col("reason").isNull()).select(*M.ACCEPTED_COLUMNS)),
-                "rejects": batch.where(F.col("reason").isNotNull()).select("partition", "offset", "reason")}
-
-    return store_batches(M.classify_messages(records), BatchStore(out), outputs, checkpoint, trigger)
+    return store_rows(M.stored_ticks(records), BatchStore(out), M.STORED_COLUMNS, checkpoint, trigger)
 
 
 def read_ingested(spark: SparkSession, out: str) -> DataFrame:
@@ -161,7 +161,7 @@ def candle_stream_job(ticks: DataFrame, out: str, checkpoint: str, widths: tuple
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        changes.publish(batch, batch_id, lambda df: {"states": df}, read_once=True)
+        changes.publish(batch, batch_id, lambda df: {"states": df}, updates=True)
         changed = changes.read(spark, "states", batch_id)
         days = {r.day for r in changed.select(F.to_date("window_start").alias("day")).distinct().collect()}  # calendar days
         upsert_days(changed, f"{out}/states")
@@ -262,11 +262,16 @@ def alert_stream_job(ticks: DataFrame, rules: DataFrame, out: str, checkpoint: s
         earlier = [b for b in store.batches(spark) if b < batch_id]
         if earlier:
             snapshot = L.refresh_snapshot(store.read(spark, "snapshot", earlier[-1]), snapshot)
-        firing = analytics.price_alerts(snapshot, rules)
-        before = store.read(spark, "firing", earlier[-1]) if earlier else firing.limit(0)
-        started = firing.join(before.select("rule_id"), "rule_id", "left_anti").withColumn("change", F.lit("start"))
-        stopped = before.join(firing.select("rule_id"), "rule_id", "left_anti").withColumn("change", F.lit("stop"))
-        return {"snapshot": snapshot, "firing": firing, "changes": started.unionByName(stopped)}
+
+        def changes(stored) -> DataFrame:
+            firing = stored("firing")
+            before = store.read(spark, "firing", earlier[-1]) if earlier else firing.limit(0)
+            started = firing.join(before.select("rule_id"), "rule_id", "left_anti").withColumn("change", F.lit("start"))
+            stopped = before.join(firing.select("rule_id"), "rule_id", "left_anti").withColumn("change", F.lit("stop"))
+            return started.unionByName(stopped)
+
+        return {"snapshot": snapshot, "firing": lambda stored: analytics.price_alerts(stored("snapshot"), rules),
+                "changes": changes}
 
     return store_batches(ticks, store, outputs, checkpoint, trigger)
 
