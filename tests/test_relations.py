@@ -1,10 +1,11 @@
-"""Symbols' price changes side by side, on candles made up for the test."""
+"""Symbols' price changes side by side, and ticks of selected cells, on rows made up for the test."""
 
 from __future__ import annotations
 
 import datetime as dt
 
 from tickwright.operators import relations
+from tickwright.sources.by_day import DayTable
 
 START = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
 
@@ -17,3 +18,18 @@ def test_steady_symbols_have_no_correlation(spark):
     found = relations.symbol_correlations(candles, START + dt.timedelta(hours=4), dt.timedelta(hours=4)).collect()
     got = {(r.symbol_a, r.symbol_b): (r.hours, r.correlation and round(r.correlation, 9)) for r in found}
     assert got == {("ALSO", "FLAT"): (3, None), ("ALSO", "UP"): (3, 1.0), ("FLAT", "UP"): (3, None)}
+
+
+def test_selected_cells_choose_the_days_that_are_read(spark, tmp_path):
+    """The cells come from another table, so only a filter made at run time can keep other days' files unread."""
+    start = dt.datetime(2024, 3, 4, 10, tzinfo=dt.timezone.utc)
+    ticks = spark.createDataFrame([(i, "A", i, start + dt.timedelta(days=i)) for i in range(6)],
+                                  "id long, symbol string, price long, event_time timestamp")
+    table = DayTable(spark, str(tmp_path / "ticks"))
+    table.append(ticks, 0)
+    spark.createDataFrame([("A", start + dt.timedelta(days=2), 5)], "symbol string, hour_start timestamp, trade_count long").write.parquet(
+        str(tmp_path / "cells"))
+    cells = spark.read.parquet(str(tmp_path / "cells")).where("trade_count > 1")
+    found = relations.ticks_of_cells(table.read(), cells)
+    assert [r.id for r in found.collect()] == [2]
+    assert "dynamicpruning" in found._jdf.queryExecution().executedPlan().toString()
