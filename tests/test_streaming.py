@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -109,6 +110,20 @@ def test_catalogue_streams_equal_batch(spark, odd):
     assert sorted(got.collect()) == sorted(queries.ingest_messages(spark, odd).collect())
 
 
+@pytest.mark.parametrize("count", [400, 3, 0])
+def test_all_cores_decode_each_batch_of_a_resumed_ingest(spark, count):
+    root = tempfile.mkdtemp(prefix="resume-test-")
+    # Made-up messages, one per offset.
+    message = F.format_string('{"symbol": "AAA", "price": %d, "timestamp": 0, "event_time": "2024-01-01", "volume": null}', "id")
+    spark.range(count).select(F.lit("ticks").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"),
+                              F.lit(dt.datetime(2024, 1, 1)).alias("record_ts"), F.lit(None).cast("binary").alias("key"),
+                              message.cast("binary").alias("value")).write.parquet(f"{root}/topic_records.parquet")
+    got = S.resume_ingest_after_stop(spark, root)
+    assert sorted((r.offset, int(r.price)) for r in got.collect()) == [(i, i) for i in range(count)]
+    writers = Counter(f.split("/batch=")[1].split("/")[0] for f in got.inputFiles())
+    assert sorted(writers.values()) == {400: [4] * 4, 3: [1] * 3, 0: [1]}[count]  # the session has four cores
+
+
 class Stopped(Exception):
     """A failure made for the test."""
 

@@ -15,6 +15,7 @@ keep the job running.
 
 from __future__ import annotations
 
+import math
 import time
 from functools import reduce
 
@@ -121,17 +122,19 @@ def stream_ingest_messages(spark: SparkSession, root: str) -> DataFrame:
     return read_ingested(spark, out)
 
 
-def resume_ingest_after_stop(spark: SparkSession, root: str, files: int = 4) -> DataFrame:
+def resume_ingest_after_stop(spark: SparkSession, root: str, batches: int = 4) -> DataFrame:
     """Stop a running ingest after its first micro-batch, then resume it until drained.
 
-    The topic is first landed as several files in offset order, which makes as many
-    micro-batches.  The stop may well fall inside the second one.
+    The topic is first landed in offset ranges, one file per core and micro-batch, so that all
+    cores decode each micro-batch.  The stop may well fall inside the second one.
     """
     out = fresh_folder(spark, "ingest_resume")
-    read_table(spark, root, "topic_records").repartitionByRange(files, "offset").write.parquet(f"{out}-landed")
+    ranges = batches * spark.sparkContext.defaultParallelism
+    read_table(spark, root, "topic_records").repartitionByRange(ranges, "offset").write.parquet(f"{out}-landed")
+    landed = len(spark.read.schema(TOPIC_RECORDS).parquet(f"{out}-landed").inputFiles())  # a short topic fills fewer ranges
 
     def records() -> DataFrame:
-        return file_stream(spark, f"{out}-landed", max_files_per_trigger=1, schema=TOPIC_RECORDS)
+        return file_stream(spark, f"{out}-landed", max_files_per_trigger=math.ceil(landed / batches), schema=TOPIC_RECORDS)
 
     running = ingest_job(records(), out, f"{out}-checkpoint", trigger={"processingTime": "0 seconds"})
     while running.isActive and not BatchStore(out).batches(spark):
